@@ -124,3 +124,35 @@ def initial_current(snapshot: DataFrame, spec: TableSpec) -> DataFrame:
     if CONFLICT in snapshot.columns:
         rows = rows.where(~F.col(CONFLICT)).drop(CONFLICT)
     return rows
+
+
+def apply_feed(current: DataFrame, feed: DataFrame, keys, columns) -> DataFrame:
+    """Apply a change feed of many versions to a current table.
+
+    Per key, the last change in version order decides: an insert or after
+    image sets the key's row to that image (whether or not the key exists),
+    a delete removes the key; before images are ignored.  Keys without a
+    change keep their row.  The last change per key comes from one
+    aggregation (``max_by``), combined map-side, and is joined with the table
+    once.
+    """
+    from tidemark.operators.changes import CHANGE_TYPE, POST, PRE, VERSION
+
+    keys = list(keys)
+    columns = list(columns)
+    t = F.col(CHANGE_TYPE)
+    image = row_struct(columns)
+    order = F.struct(F.col(VERSION), F.when(t == DELETE, 1).when(t == INSERT, 2).otherwise(3), image)
+    last = (
+        feed.where(t != PRE)
+        .groupBy(*keys)
+        .agg(F.max_by(F.struct(t.alias("t"), image.alias("i")), order).alias("_last"))
+    )
+    old = current.select(*keys, row_struct(columns).alias(OLD))
+    j = old.join(last, keys, "full_outer")
+    sets = F.col("_last.t").isin(INSERT, POST)
+    removes = F.col("_last.t") == DELETE
+    image_out = F.when(sets, F.col("_last.i")).otherwise(F.col(OLD))
+    return j.where(sets | (~F.coalesce(removes, F.lit(False)) & F.col(OLD).isNotNull())).select(
+        *keys, *[image_out[c].alias(c) for c in columns]
+    )

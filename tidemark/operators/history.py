@@ -261,3 +261,55 @@ def spells(history: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.max_by(F.col(END), F.col(START)).alias("spell_end"),
         F.count(F.lit(1)).cast("bigint").alias("versions"),
     ).drop("_chain")
+
+
+def continue_history(history: DataFrame, feed: DataFrame, spec: TableSpec) -> DataFrame:
+    """Apply a feed of many versions to a history, one version after another.
+
+    Equivalent to :func:`merge_history` applied version by version, in one
+    pass: per key, a delete or counted update closes the open row at its
+    timestamp; a counted update then opens a row with the after image; an
+    insert opens a row only when the key has no open row.  Whether a key is
+    open before a change depends only on the change before it (open after an
+    insert or counted update, closed after a delete) or, for its first
+    change, on the history's open row, so a window per key resolves the
+    whole sequence.  Closed rows of ``history`` are kept as they are.
+    """
+    keys = list(spec.keys)
+    cols = history_columns(spec)
+    ts_type = history.schema[END].dataType
+    ev = version_events(feed, spec, by_version=True)
+    closes_kind = F.col("_del") | F.col("_counted")
+    ev = ev.where(closes_kind | F.col("_ins").isNotNull())
+    live = history.where(F.col(END).isNull())
+    live_keys = live.select(*keys, F.lit(True).alias("_was_open")).dropDuplicates(keys)
+    ev = ev.join(live_keys, keys, "left")
+    w = Window.partitionBy(*keys).orderBy(VERSION)
+    prev_open = F.coalesce(
+        F.lag(F.when(F.col("_del"), F.lit(False)).otherwise(F.lit(True))).over(w),
+        F.coalesce(F.col("_was_open"), F.lit(False)),
+    )
+    after = w.rowsBetween(1, Window.unboundedFollowing)
+    staged = ev.select(
+        "*",
+        prev_open.alias("_prev_open"),
+        F.first(F.when(closes_kind, F.col("_ts")), ignorenulls=True).over(after).alias("_next_close"),
+    )
+    opens = F.col("_counted") | (F.col("_ins").isNotNull() & ~F.col("_prev_open"))
+    image = F.when(F.col("_counted"), F.col("_post")).otherwise(F.col("_ins"))
+    opened = staged.where(opens).select(
+        *keys,
+        *[image[c].alias(c) for c in spec.tracked],
+        F.col("_ts").alias(START),
+        F.col("_next_close").cast(ts_type).alias(END),
+        F.col("_next_close").isNull().alias(CURRENT),
+    )
+    first_close = ev.where(closes_kind).groupBy(*keys).agg(F.min_by("_ts", VERSION).alias("_close"))
+    kept_open = live.join(first_close, keys, "left").select(
+        *keys,
+        *spec.tracked,
+        START,
+        F.col("_close").cast(ts_type).alias(END),
+        F.col("_close").isNull().alias(CURRENT),
+    )
+    return history.where(F.col(END).isNotNull()).select(*cols).unionByName(kept_open).unionByName(opened)

@@ -387,3 +387,279 @@ def history_between_times(spark: SparkSession, data_dir: str, t1: str = "2024-03
     return scd2.between_times(
         sync_history(spark, data_dir), EMPLOYEE, F.lit(t1).cast("timestamp_ntz"), F.lit(t2).cast("timestamp_ntz")
     )
+
+
+# ---- checks ---------------------------------------------------------------
+
+def feed_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys and versions where the change log breaks its own story."""
+    from tidemark.operators.checks import feed_consistency
+
+    columns = [c for c in LOG_IMAGE_COLUMNS if c not in EMPLOYEE_KEYS]
+    return feed_consistency(clean_log(spark, data_dir), EMPLOYEE_KEYS, columns)
+
+
+def legacy_history_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the retired system's history that break a history rule."""
+    from tidemark.operators.checks import history_rules
+
+    return history_rules(legacy_history(spark, data_dir), EMPLOYEE_KEYS)
+
+
+def legacy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retired system's open rows against the first extract."""
+    from tidemark.operators.checks import reconcile_open_rows
+
+    return reconcile_open_rows(legacy_history(spark, data_dir), extract_rows(spark, data_dir, FIRST_EXTRACT), EMPLOYEE)
+
+
+def history_snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The synced history as of each batch time against that batch's extract."""
+    from tidemark.operators.checks import reconcile_history_with_snapshots
+
+    engine = run_sync(spark, data_dir)
+    versions = [r["version"] for r in engine.committed()]
+    rows = extracts(spark, data_dir).where(F.col(ATTEMPT).isin(versions)).select(ATTEMPT, *EMPLOYEE_COLUMNS)
+    cleaned = snap.one_row_per_key(rows, EMPLOYEE_KEYS, [ATTEMPT])
+    times = spark.createDataFrame(
+        [(r["version"], r["timestamp"]) for r in engine.committed()], f"{ATTEMPT} bigint, at string"
+    ).select(ATTEMPT, F.col("at").cast("timestamp_ntz").alias("at"))
+    return reconcile_history_with_snapshots(engine.history(), cleaned, times, EMPLOYEE, ATTEMPT)
+
+
+# ---- analytics over the synced tables --------------------------------------
+
+def temporal_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each timesheet entry with the department and salary in force on the day worked."""
+    from tidemark.operators.analytics import temporal_join as tj
+
+    sheets = scan(spark, data_dir, "timesheets").dropDuplicates()
+    facts = sheets.select("entry_id", "emp_id", "work_date", "hours", "project_code")
+    return tj(facts, sync_history(spark, data_dir), ["emp_id"], ["emp_id"],
+              F.col("work_date").cast("timestamp_ntz"), ["dept_id", "salary"])
+
+
+def hours_by_department_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours per department and month, charged to the department in force on the day."""
+    joined = temporal_join(spark, data_dir)
+    return joined.groupBy("dept_id", F.trunc("work_date", "month").alias("month")).agg(
+        F.sum("hours").alias("hours"), F.count(F.lit(1)).cast("bigint").alias("entries")
+    )
+
+
+def department_totals(spark: SparkSession, data_dir: str):
+    """Per-department headcount and salary totals of the current table,
+    maintained batch by batch from the sync's feed.  Each batch's totals are
+    written to ``aggregates/department/version=<v>`` and recorded, so a rerun
+    resumes after the last recorded batch."""
+    from tidemark.operators.analytics import refresh_totals
+
+    engine = run_sync(spark, data_dir)
+    root = f"{engine.root}/aggregates/department"
+    done = {r["version"] for r in _records(spark, root)}
+    schema = "dept_id bigint, employees bigint, salary_total bigint, salary_count bigint"
+    previous = None
+    for record in engine.committed():
+        v = record["version"]
+        if v not in done:
+            totals = spark.createDataFrame([], schema) if previous is None else spark.read.schema(schema).parquet(f"{root}/version={previous}")
+            changes = engine.feed().where(F.col("_commit_version") == v)
+            refresh_totals(totals, changes, ["dept_id"], "salary").write.mode("overwrite").parquet(f"{root}/version={v}")
+            storage.write_json(spark, f"{root}/_commits/{v:012d}.json", {"version": v})
+        previous = v
+    versions = [r["version"] for r in engine.committed()]
+    return root, versions, schema
+
+
+def _records(spark: SparkSession, root: str) -> list[dict]:
+    names = [n for n in storage.list_names(spark, f"{root}/_commits") if n.endswith(".json")]
+    return [storage.read_json(spark, f"{root}/_commits/{n}") for n in names]
+
+
+def headcount_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Department totals of the current table after each usable extract."""
+    root, versions, schema = department_totals(spark, data_dir)
+    paths = [f"{root}/version={v}" for v in versions]
+    df = spark.read.schema(schema + ", version bigint").option("basePath", root).parquet(*paths)
+    return df.select(F.col("version").alias(ATTEMPT), "dept_id", "employees", "salary_total", "salary_count")
+
+
+def incremental_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Department totals after the last usable extract, kept up to date from
+    each batch's changes."""
+    root, versions, schema = department_totals(spark, data_dir)
+    return spark.read.schema(schema).parquet(f"{root}/version={versions[-1]}")
+
+
+def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile salary per department."""
+    from tidemark.operators.analytics import approx_quantiles
+
+    return approx_quantiles(incremental_sync(spark, data_dir), ["dept_id"], "salary", [0.5, 0.9], ["p50", "p90"])
+
+
+# ---- from extracts to the change log: the cutover --------------------------
+
+VERSIONS_PER_RANGE = 30
+
+
+def _log_versions(spark: SparkSession, data_dir: str) -> list[int]:
+    """The versions present in the change log (one value per commit)."""
+    return [r[0] for r in change_log(spark, data_dir).select(feedops.VERSION).distinct().orderBy(feedops.VERSION).collect()]
+
+
+def _apply_in_ranges(spark: SparkSession, root: str, versions: list[int], start: DataFrame, schema: str,
+                     apply) -> DataFrame:
+    """Apply the change log in ranges of versions, writing the state after
+    each range and recording the last applied version, so a restart resumes
+    after the last recorded range and no version is applied twice."""
+    state_path = None
+    record = storage.read_json(spark, f"{root}/_applied.json")
+    last = record["version"] if record else None
+    if last is not None:
+        state_path = record["path"]
+    pending = [v for v in versions if last is None or v > last]
+    for i in range(0, len(pending), VERSIONS_PER_RANGE):
+        chunk = pending[i:i + VERSIONS_PER_RANGE]
+        state = start if state_path is None else spark.read.schema(schema).parquet(state_path)
+        out = f"{root}/through={chunk[-1]}"
+        apply(state, chunk[0], chunk[-1]).write.mode("overwrite").parquet(out)
+        storage.write_json(spark, f"{root}/_applied.json", {"version": chunk[-1], "path": out})
+        state_path = out
+    if state_path is None:
+        return start
+    return spark.read.schema(schema).parquet(state_path)
+
+
+def cutover_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current table at the end of the change log: the state after the
+    last usable extract, then every change applied in version order."""
+    columns = [c for c in LOG_IMAGE_COLUMNS if c not in EMPLOYEE_KEYS]
+    engine = run_sync(spark, data_dir)
+    start = engine.current().select(*LOG_IMAGE_COLUMNS)
+    log = log_feed(spark, data_dir)
+    inputs = [table_path(data_dir, "employee_changes")]
+    root = f"{engine.root}/cutover-current-{storage.fingerprint(spark, inputs)}"
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in start.schema.fields)
+
+    def apply(state, lo, hi):
+        return scd1.apply_feed(state, feedops.version_range(log, lo, hi), EMPLOYEE_KEYS, columns)
+
+    return _apply_in_ranges(spark, root, _log_versions(spark, data_dir), start, schema, apply)
+
+
+def history_after_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2024 history continued with every version of the change log."""
+    engine = run_sync(spark, data_dir)
+    log = log_feed(spark, data_dir)
+    inputs = [table_path(data_dir, "employee_changes")]
+    root = f"{engine.root}/history-cutover-{storage.fingerprint(spark, inputs)}"
+    start = engine.history()
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in start.schema.fields)
+
+    def apply(state, lo, hi):
+        return scd2.continue_history(state, feedops.version_range(log, lo, hi), EMPLOYEE)
+
+    return _apply_in_ranges(spark, root, _log_versions(spark, data_dir), start, schema, apply)
+
+
+def salary_change_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary changes scored against changes in the same department."""
+    from tidemark.operators.analytics import salary_change_scores
+
+    return salary_change_scores(history_after_cutover(spark, data_dir), EMPLOYEE_KEYS, "salary", "dept_id")
+
+
+# ---- landing the extracts ---------------------------------------------------
+
+def land_attempt(spark: SparkSession, rows: DataFrame, root: str, extract_id: int, started_at, status: str) -> None:
+    """Land one extract attempt: its rows in ``root/extract_id=<id>`` (a rerun
+    replaces that folder) and its record in ``root/_runs``.  ``rows`` holds
+    the source columns as read; the attempt's start time is stamped on them."""
+    from tidemark.plans.sync import timestamp_literal
+
+    landed = rows.select(timestamp_literal(started_at).alias("extracted_at"), *EMPLOYEE_COLUMNS)
+    landed.write.mode("overwrite").parquet(f"{root}/{ATTEMPT}={extract_id}")
+    storage.write_json(spark, f"{root}/_runs/{extract_id:012d}.json",
+                       {ATTEMPT: extract_id, "started_at": str(started_at), "status": status})
+
+
+def extract_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every extract attempt's read of the source with a declared
+    schema, one folder per attempt, and return what was landed.
+
+    The stored extracts stand for what the source returned at each attempt;
+    each attempt's rows are read under the declared schema and landed with
+    its attempt number and start time, failed attempts included."""
+    from tidemark.sources.tables import EXTRACT_SCHEMA, read_declared
+
+    source = read_declared(spark, data_dir, "employee_extracts")
+    runs = extract_runs(spark, data_dir).select(ATTEMPT, "started_at", "status")
+    times = source.groupBy(ATTEMPT).agg(F.min("extracted_at").alias("at"))
+    attempts = times.join(runs, ATTEMPT, "left").orderBy(ATTEMPT).collect()
+    inputs = [table_path(data_dir, "employee_extracts"), table_path(data_dir, "extract_runs")]
+    root = f"{storage.checkpoint_root(spark)}/tidemark/landing-{storage.fingerprint(spark, inputs)}"
+    done = {r[ATTEMPT] for r in _records_in(spark, f"{root}/_runs")}
+    for a in attempts:
+        if a[ATTEMPT] in done:
+            continue
+        rows = source.where(F.col(ATTEMPT) == a[ATTEMPT]).select(*EMPLOYEE_COLUMNS)
+        land_attempt(spark, rows, root, a[ATTEMPT], a["at"], a["status"] or "unknown")
+    schema = EXTRACT_SCHEMA
+    return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
+
+
+def _records_in(spark: SparkSession, folder: str) -> list[dict]:
+    names = [n for n in storage.list_names(spark, folder) if n.endswith(".json")]
+    return [storage.read_json(spark, f"{folder}/{n}") for n in names]
+
+
+# ---- seeding from the retired system -----------------------------------------
+
+def clean_legacy_history(history: DataFrame) -> DataFrame:
+    """The retired system's history made valid: exact repeats dropped, rows
+    without a start or ending before they start dropped, each version cut
+    off at the next version's start so none overlap, and ``is_current``
+    set from the end date."""
+    from pyspark.sql import Window
+
+    rows = history.dropDuplicates().where(
+        F.col("start_date").isNotNull() & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date")))
+    )
+    w = Window.partitionBy(*EMPLOYEE_KEYS).orderBy("start_date", F.col("end_date").asc_nulls_last())
+    nxt = F.lead("start_date").over(w)
+    end = F.when(nxt.isNotNull() & (F.col("end_date").isNull() | (F.col("end_date") > nxt)), nxt).otherwise(F.col("end_date"))
+    fixed = rows.withColumn("end_date", end).where(F.col("end_date").isNull() | (F.col("end_date") > F.col("start_date")))
+    return fixed.withColumn("is_current", F.col("end_date").isNull())
+
+
+def history_continuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One history from the retired system's rows through the 2024 extracts
+    and the 2025 change log.
+
+    The cleaned legacy history is cut at the first extract's time.  A legacy
+    version still in force then, whose tracked values equal the key's first
+    synced version, is merged into it (the synced version keeps the legacy
+    start); other versions in force are closed at that time.  The synced
+    history then continues with the change log, version by version."""
+    engine = run_sync(spark, data_dir)
+    first_time = F.lit(engine.committed()[0]["timestamp"]).cast("timestamp_ntz")
+    legacy = clean_legacy_history(legacy_history(spark, data_dir)).where(F.col("start_date") < first_time)
+    synced = history_after_cutover(spark, data_dir)
+    opening = synced.where(F.col("start_date") == first_time)
+    in_force = legacy.where(F.col("end_date").isNull() | (F.col("end_date") > first_time))
+    tracked = EMPLOYEE_TRACKED
+    same = in_force.alias("l").join(opening.alias("s"), EMPLOYEE_KEYS, "inner").where(
+        ~scd1.images_differ(F.struct(*[F.col(f"l.{c}").alias(c) for c in tracked]),
+                            F.struct(*[F.col(f"s.{c}").alias(c) for c in tracked]), tracked)
+    ).select(*EMPLOYEE_KEYS, F.col("l.start_date").alias("_legacy_start"))
+    merged_synced = synced.join(same, EMPLOYEE_KEYS, "left").withColumn(
+        "start_date",
+        F.when((F.col("start_date") == first_time) & F.col("_legacy_start").isNotNull(), F.col("_legacy_start"))
+        .otherwise(F.col("start_date")),
+    ).drop("_legacy_start")
+    legacy_kept = legacy.join(same.select(*EMPLOYEE_KEYS, F.col("_legacy_start").alias("start_date")),
+                              [*EMPLOYEE_KEYS, "start_date"], "left_anti")
+    cut = F.when(F.col("end_date").isNull() | (F.col("end_date") > first_time), first_time).otherwise(F.col("end_date"))
+    legacy_closed = legacy_kept.withColumn("end_date", cut).withColumn("is_current", F.lit(False))
+    return legacy_closed.select(*merged_synced.columns).unionByName(merged_synced)
