@@ -25,10 +25,9 @@ TABLES = [
 @pytest.fixture(scope="session")
 def spark():
     session = get_session("tidemark-tests", master="local[8]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tidemark-tests-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
+    sc = session.sparkContext
+    if sc.getCheckpointDir() is None and not sc.getConf().get("spark.checkpoint.dir", None):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-tests-"))
     yield session
 
 

@@ -35,6 +35,10 @@ CASES = {
     "late_change_detection": hr_sql.LATE_CHANGE_DETECTION_SQL,
     "audit_trail": hr_sql.AUDIT_TRAIL_SQL,
     "scd2_rebuild": hr_sql.SCD2_REBUILD_SQL,
+    "sync_change_feed": hr_sql.SYNC_CHANGE_FEED_SQL,
+    "incremental_sync": hr_sql.INCREMENTAL_SYNC_SQL,
+    "sync_history": hr_sql.SYNC_HISTORY_SQL,
+    "initial_migration": hr_sql.INITIAL_MIGRATION_SQL,
 }
 
 

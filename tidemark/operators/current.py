@@ -20,7 +20,7 @@ from tidemark.functions.compare import images_differ, keys_not_null, row_struct
 from tidemark.operators.snapshot import CONFLICT
 from tidemark.spec import TableSpec
 
-OLD, NEW, ACTION = "_old", "_new", "_action"
+OLD, NEW, ACTION, CARRY = "_old", "_new", "_action", "_carry"
 INSERT, UPDATE, UNCHANGED, DELETE, SKIP = "insert", "update", "unchanged", "delete", "skip"
 
 
@@ -35,7 +35,7 @@ def _check_same_columns(current: DataFrame, snapshot: DataFrame, spec: TableSpec
     return values
 
 
-def compare(current: DataFrame, snapshot: DataFrame, spec: TableSpec) -> DataFrame:
+def compare(current: DataFrame, snapshot: DataFrame, spec: TableSpec, carry=()) -> DataFrame:
     """Pair current rows with snapshot rows by key and classify each key.
 
     ``snapshot`` may carry a ``_conflict`` flag (see
@@ -46,11 +46,17 @@ def compare(current: DataFrame, snapshot: DataFrame, spec: TableSpec) -> DataFra
     Output columns: the keys, ``_old`` (stored row, NULL when absent),
     ``_new`` (snapshot row, NULL when absent) and ``_action``, one of
     ``insert``, ``update``, ``unchanged``, ``delete`` and ``skip``.
+    ``carry`` names bookkeeping columns of ``current`` that are neither
+    compared nor expected in the snapshot; they come out packed in
+    ``_carry``.
     """
-    values = _check_same_columns(current, snapshot, spec)
+    carry = list(carry)
+    stored = current.drop(*carry) if carry else current
+    values = _check_same_columns(stored, snapshot, spec)
     keys = list(spec.keys)
     conflict = F.col(CONFLICT) if CONFLICT in snapshot.columns else F.lit(False)
-    old = current.select(*keys, row_struct(values).alias(OLD))
+    extra = [row_struct(carry).alias(CARRY)] if carry else []
+    old = current.select(*keys, row_struct(values).alias(OLD), *extra)
     new = snapshot.where(keys_not_null(keys)).select(
         *keys, row_struct(values).alias(NEW), conflict.alias("_skip")
     )
@@ -64,7 +70,7 @@ def compare(current: DataFrame, snapshot: DataFrame, spec: TableSpec) -> DataFra
         .when(images_differ(OLD, NEW, spec.tracked, spec.null_safe), F.lit(UPDATE))
         .otherwise(F.lit(UNCHANGED))
     )
-    return joined.select(*keys, OLD, NEW, action.alias(ACTION))
+    return joined.select(*keys, OLD, NEW, action.alias(ACTION), *([CARRY] if carry else []))
 
 
 def _image(compared: DataFrame, image: str, keys: list[str], values: list[str], where: Column) -> DataFrame:

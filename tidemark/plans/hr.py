@@ -17,7 +17,7 @@ from tidemark.operators import changes as feedops
 from tidemark.operators import current as scd1
 from tidemark.operators import history as scd2
 from tidemark.operators import snapshot as snap
-from tidemark.plans.sync import SnapshotSync
+from tidemark.plans.sync import LAYOUT, SnapshotSync
 from tidemark.sources import storage
 from tidemark.sources.tables import (
     EMPLOYEE_COLUMNS,
@@ -319,7 +319,7 @@ def employee_sync(spark: SparkSession, data_dir: str, on_output=None) -> Snapsho
     """The sync engine for the employee extracts, stored under the checkpoint
     folder in a place tied to the exact input files."""
     inputs = [table_path(data_dir, "employee_extracts"), table_path(data_dir, "extract_runs")]
-    root = f"{storage.checkpoint_root(spark)}/tidemark/employee-sync-{storage.fingerprint(spark, inputs)}"
+    root = f"{storage.checkpoint_root(spark)}/tidemark/{LAYOUT}/employee-sync-{storage.fingerprint(spark, inputs)}"
     return SnapshotSync(spark, root, EMPLOYEE, EMPLOYEE_SCHEMA, on_output=on_output)
 
 
@@ -334,16 +334,26 @@ def run_sync(spark: SparkSession, data_dir: str, through: int | None = None, eng
     engine = engine or employee_sync(spark, data_dir)
     attempts = usable_attempts(spark, data_dir)
     done = {r["version"] for r in engine.committed()}
-    for extract_id, at in attempts:
-        if through is not None and extract_id > through:
-            break
-        if extract_id in done:
-            continue
-        snapshot = snap.one_row_per_key(extract_rows(spark, data_dir, extract_id), EMPLOYEE_KEYS)
+    pending = [(e, at) for e, at in attempts if e not in done and (through is None or e <= through)]
+    if not pending:
+        return engine
+    staged = stage_snapshots(spark, data_dir, engine.root, [e for e, _ in pending])
+    for extract_id, at in pending:
+        snapshot = spark.read.schema(staged.schema).parquet(f"{engine.root}/snapshots/{ATTEMPT}={extract_id}")
         engine.sync(snapshot, extract_id, at)
     return engine
 
 
+def stage_snapshots(spark: SparkSession, data_dir: str, root: str, attempts: list[int]) -> DataFrame:
+    """Clean the pending attempts' snapshots in one pass and store them, one
+    folder per attempt, so each batch reads only its own snapshot instead of
+    scanning every attempt again.  Returns the staged rows' shape."""
+    rows = extracts(spark, data_dir).where(F.col(ATTEMPT).isin(attempts)).select(ATTEMPT, *EMPLOYEE_COLUMNS)
+    cleaned = snap.one_row_per_key(rows, EMPLOYEE_KEYS, [ATTEMPT])
+    cleaned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(ATTEMPT).parquet(f"{root}/snapshots")
+    return cleaned.drop(ATTEMPT)
+
+
 def require_usable(spark: SparkSession, data_dir: str, extract_id: int) -> None:
     """Raise unless ``extract_id`` passed validation (status ``succeeded``)."""
     v = extract_validation(spark, data_dir).where(F.col(ATTEMPT) == extract_id).select("usable").first()
@@ -598,7 +608,7 @@ def extract_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     times = source.groupBy(ATTEMPT).agg(F.min("extracted_at").alias("at"))
     attempts = times.join(runs, ATTEMPT, "left").orderBy(ATTEMPT).collect()
     inputs = [table_path(data_dir, "employee_extracts"), table_path(data_dir, "extract_runs")]
-    root = f"{storage.checkpoint_root(spark)}/tidemark/landing-{storage.fingerprint(spark, inputs)}"
+    root = f"{storage.checkpoint_root(spark)}/tidemark/{LAYOUT}/landing-{storage.fingerprint(spark, inputs)}"
     done = {r[ATTEMPT] for r in _records_in(spark, f"{root}/_runs")}
     for a in attempts:
         if a[ATTEMPT] in done:

@@ -257,3 +257,74 @@ SELECT emp_id, img.fname AS fname, img.lname AS lname, img.salary AS salary, img
   ts AS start_date, nxt AS end_date, nxt IS NULL AS is_current
 FROM b WHERE img IS NOT NULL
 """
+
+# ---- the sync over all usable extracts, stated without iteration ------------
+#
+# Per key, the usable extracts it appears in form runs of consecutive
+# extracts.  Before a run the key is absent.  In a run, the first extract
+# where the key has one distinct row inserts it; a later such extract
+# updates it when a tracked column differs from the previous one (which is
+# what the current table holds).  Extracts where the key is conflicting
+# change nothing.  The extract after a run deletes the key if the run
+# inserted it.  The current row is always the image of the latest insert
+# or update.
+_VALUES = ["fname", "lname", "email", "salary", "dept_id", "manager_id", "title", "hire_date", "row_updated_at", "notes"]
+_V = ", ".join(_VALUES)
+_PREV = ", ".join(f"lag({c}) OVER w AS p_{c}" for c in _VALUES)
+_LAST = ", ".join(f"last({c} ORDER BY seq) AS {c}" for c in _VALUES)
+
+_SYNC = f"""
+WITH ok AS (SELECT extract_id FROM extract_runs WHERE status = 'succeeded'),
+att AS (SELECT e.extract_id, min(e.extracted_at) AS ts FROM employee_extracts e JOIN ok USING (extract_id) GROUP BY 1),
+seqs AS (SELECT extract_id, ts, row_number() OVER (ORDER BY extract_id) AS seq FROM att),
+nmax AS (SELECT max(seq) AS n FROM seqs),
+d AS (SELECT DISTINCT e.* EXCLUDE (extracted_at) FROM employee_extracts e JOIN ok USING (extract_id)
+      WHERE emp_id IS NOT NULL),
+k AS (SELECT extract_id, emp_id, count(*) AS c FROM d GROUP BY ALL),
+obs AS (SELECT s.seq, k.emp_id, k.c > 1 AS conflict, r.* EXCLUDE (extract_id, emp_id)
+        FROM k JOIN seqs s USING (extract_id)
+        LEFT JOIN d r ON r.extract_id = k.extract_id AND r.emp_id = k.emp_id AND k.c = 1),
+g0 AS (SELECT *, lag(seq) OVER (PARTITION BY emp_id ORDER BY seq) AS lag_seq FROM obs),
+g AS (SELECT *, sum(CASE WHEN lag_seq IS NULL OR seq - lag_seq > 1 THEN 1 ELSE 0 END)
+               OVER (PARTITION BY emp_id ORDER BY seq) AS run FROM g0),
+runs AS (SELECT emp_id, run, max(seq) AS last_seq FROM g GROUP BY emp_id, run),
+cl AS (SELECT emp_id, run, seq, {_V},
+         lag(seq) OVER w AS pseq, lag(fname) OVER w AS pf, lag(lname) OVER w AS pl,
+         lag(salary) OVER w AS ps, lag(dept_id) OVER w AS pd
+       FROM g WHERE NOT conflict WINDOW w AS (PARTITION BY emp_id, run ORDER BY seq)),
+ch0 AS (SELECT *, CASE WHEN pseq IS NULL THEN 'insert'
+                  WHEN pf IS DISTINCT FROM fname OR pl IS DISTINCT FROM lname OR ps IS DISTINCT FROM salary
+                    OR pd IS DISTINCT FROM dept_id THEN 'update' END AS kind FROM cl),
+ch AS (SELECT emp_id, run, seq, kind, {_V}, {_PREV}, lead(seq) OVER w AS next_seq
+       FROM ch0 WHERE kind IS NOT NULL WINDOW w AS (PARTITION BY emp_id, run ORDER BY seq)),
+lastimg AS (SELECT emp_id, run, max(seq) AS seq, {_LAST} FROM ch GROUP BY emp_id, run),
+dels AS (SELECT l.*, r.last_seq + 1 AS del_seq FROM lastimg l JOIN runs r USING (emp_id, run), nmax
+         WHERE r.last_seq < nmax.n)
+"""
+
+SYNC_CHANGE_FEED_SQL = _SYNC + f"""
+SELECT emp_id, {_V}, 'insert' AS _change_type, s.extract_id AS _commit_version, s.ts AS _commit_timestamp
+  FROM ch JOIN seqs s USING (seq) WHERE kind = 'insert'
+UNION ALL
+SELECT emp_id, {", ".join("p_" + c for c in _VALUES)}, 'update_preimage', s.extract_id, s.ts
+  FROM ch JOIN seqs s USING (seq) WHERE kind = 'update'
+UNION ALL
+SELECT emp_id, {_V}, 'update_postimage', s.extract_id, s.ts FROM ch JOIN seqs s USING (seq) WHERE kind = 'update'
+UNION ALL
+SELECT emp_id, {_V}, 'delete', s.extract_id, s.ts FROM dels JOIN seqs s ON s.seq = dels.del_seq
+"""
+
+INCREMENTAL_SYNC_SQL = _SYNC + f"""
+SELECT emp_id, {_V} FROM lastimg JOIN runs r USING (emp_id, run), nmax WHERE r.last_seq = nmax.n
+"""
+
+SYNC_HISTORY_SQL = _SYNC + """
+SELECT ch.emp_id, ch.fname, ch.lname, ch.salary, ch.dept_id, s.ts AS start_date,
+  coalesce(sn.ts, sd.ts) AS end_date, coalesce(sn.ts, sd.ts) IS NULL AS is_current
+FROM ch JOIN seqs s ON s.seq = ch.seq
+LEFT JOIN seqs sn ON sn.seq = ch.next_seq
+LEFT JOIN dels ON dels.emp_id = ch.emp_id AND dels.run = ch.run AND ch.next_seq IS NULL
+LEFT JOIN seqs sd ON sd.seq = dels.del_seq
+"""
+
+INITIAL_MIGRATION_SQL = _FIRST + "SELECT * FROM e"

@@ -6,10 +6,12 @@ the stored outputs of the batch before it:
 1. diffs the snapshot against the stored current table (one full outer join
    on the keys) and writes the batch's feed partition
    ``feed/_commit_version=<v>``;
-2. writes the new current table ``current/version=<v>`` (SCD Type 1);
-3. applies the feed to the open history rows and writes the rows that stay
-   or become open (``history/open/version=<v>``) and the rows this batch
-   closed (``history/closed/version=<v>``) (SCD Type 2);
+2. writes the new current table ``current/version=<v>`` (SCD Type 1), each
+   row with the start of its open history version;
+3. writes the history rows this batch closed and the open rows, in one
+   write (``history/version=<v>/rows=closed`` and ``rows=open``) (SCD Type 2).  Because
+   the current table carries each open version's start, the history is a
+   projection of the same comparison: one join per batch;
 4. writes ``drift/version=<v>``: keys the batch kept although untracked
    columns differ from the snapshot;
 5. records the batch in ``_commits/<v>.json``.
@@ -38,11 +40,20 @@ from pyspark.sql import types as T
 from tidemark.functions.compare import changed_columns, images_differ
 from tidemark.operators import current as scd1
 from tidemark.operators.changes import TIMESTAMP, VERSION, feed_from_comparison
-from tidemark.operators.history import END, history_columns, merge_history
+from tidemark.operators.history import CURRENT, END, START
 from tidemark.sources import storage
 from tidemark.spec import TableSpec
 
 
+# Start of each live key's open history version, kept beside the current row.
+VALID_FROM = "_valid_from"
+# Version of the stored layout; part of every output folder's name, so
+# outputs written under an older layout are never read back.
+LAYOUT = "v2"
+# Partition column separating open and closed rows in a batch's history output.
+PART = "rows"
+
+
 def timestamp_literal(at):
     """A TIMESTAMP_NTZ literal for a batch time given as a datetime or text;
     built from text so no time zone is applied."""
@@ -109,18 +120,35 @@ class SnapshotSync:
         return self.spark.createDataFrame([], schema)
 
     # ---- readers --------------------------------------------------------
+    def _stored_schema(self) -> T.StructType:
+        return T.StructType(list(self.schema.fields) + [T.StructField(VALID_FROM, self._ts_type(), True)])
+
+    def _stored_current(self, version) -> DataFrame:
+        if version is None:
+            return self._empty(self._stored_schema())
+        return self.spark.read.schema(self._stored_schema()).parquet(self._path("current", f"version={version}"))
+
     def current(self, version=None) -> DataFrame:
         """The current table after ``version`` (default: the latest batch)."""
         version = self.last_version() if version is None else version
-        if version is None:
-            return self._empty(self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._path("current", f"version={version}"))
+        return self._stored_current(version).select(*self.schema.fieldNames())
+
+    def _history_rows(self, versions: list, part: str) -> DataFrame:
+        """History rows of the given batches, ``open`` or ``closed``, read
+        through partition pruning (a batch that closed nothing has no
+        ``closed`` folder)."""
+        if not versions:
+            return self._empty(self.history_schema())
+        schema = T.StructType(list(self.history_schema().fields) + [
+            T.StructField("version", T.LongType(), True), T.StructField(PART, T.StringType(), True)
+        ])
+        df = self.spark.read.schema(schema).parquet(self._path("history"))
+        df = df.where(F.col("version").isin(versions) & (F.col(PART) == part))
+        return df.select(*self.history_schema().fieldNames())
 
     def open_history(self, version=None) -> DataFrame:
         version = self.last_version() if version is None else version
-        if version is None:
-            return self._empty(self.history_schema())
-        return self.spark.read.schema(self.history_schema()).parquet(self._path("history", "open", f"version={version}"))
+        return self._history_rows([] if version is None else [version], "open")
 
     def _versions_under(self, *parts) -> tuple[str, list]:
         done = [r["version"] for r in self.committed()]
@@ -141,9 +169,10 @@ class SnapshotSync:
 
     def history(self) -> DataFrame:
         """Full history: open rows of the latest batch plus all closed rows."""
-        folder, versions = self._versions_under("history", "closed")
-        closed = self._read_partitions(folder, self.history_schema().add("version", T.LongType()), "version", versions)
-        return self.open_history().unionByName(closed.drop("version"))
+        versions = [r["version"] for r in self.committed()]
+        if not versions:
+            return self._empty(self.history_schema())
+        return self.open_history(versions[-1]).unionByName(self._history_rows(versions, "closed"))
 
     def drift(self) -> DataFrame:
         folder, versions = self._versions_under("drift")
@@ -176,35 +205,51 @@ class SnapshotSync:
         untracked = [c for c in values if c not in spec.tracked]
         at_lit = timestamp_literal(at)
 
-        current_prev = self.current(prev)
-        compared = scd1.compare(current_prev, snapshot, spec).persist(StorageLevel.MEMORY_AND_DISK)
+        tracked = list(spec.tracked)
+        current_prev = self._stored_current(prev)
+        compared = scd1.compare(current_prev, snapshot, spec, carry=[VALID_FROM])
+        compared = compared.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            act = F.col(scd1.ACTION)
             feed = feed_from_comparison(compared, keys, version, at_lit).select(*self.feed_schema().fieldNames())
             self._write(feed.drop(VERSION), "feed", "feed", f"{VERSION}={version}", version=version)
-            merged = scd1.merged(compared, keys).select(*self.schema.fieldNames())
-            self._write(merged, "current", "current", f"version={version}", version=version)
+
+            valid_from = F.when(act.isin(scd1.INSERT, scd1.UPDATE), at_lit).otherwise(F.col(scd1.CARRY)[VALID_FROM])
+            stored = compared.where(act.isin(scd1.INSERT, scd1.UPDATE) | (act.isin(scd1.UNCHANGED, scd1.SKIP) & F.col(scd1.OLD).isNotNull()))
+            image = F.when(act.isin(scd1.INSERT, scd1.UPDATE), F.col(scd1.NEW)).otherwise(F.col(scd1.OLD))
+            current_next = stored.select(*keys, *[image[c].alias(c) for c in values], valid_from.alias(VALID_FROM))
+            self._write(current_next, "current", "current", f"version={version}", version=version)
+
             if untracked:
-                kept = compared.where(F.col(scd1.ACTION) == scd1.UNCHANGED)
+                kept = compared.where(act == scd1.UNCHANGED)
                 drift = kept.where(images_differ(scd1.OLD, scd1.NEW, untracked)).select(
                     *keys, changed_columns(scd1.OLD, scd1.NEW, untracked).alias("columns")
                 )
             else:
                 drift = compared.limit(0).select(*keys, F.array().cast("array<string>").alias("columns"))
             self._write(drift, "drift", "drift", f"version={version}", version=version)
-        finally:
-            compared.unpersist()
 
-        batch_feed = self.spark.read.schema(T.StructType([f for f in self.feed_schema().fields if f.name != VERSION])).parquet(
-            self._path("feed", f"{VERSION}={version}")
-        )
-        hist = merge_history(self.open_history(prev), batch_feed, spec).select(*history_columns(spec))
-        hist = hist.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._write(hist.where(F.col(END).isNull()), "history_open", "history", "open", f"version={version}", version=version)
-            self._write(hist.where(F.col(END).isNotNull() & (F.col(END) == at_lit)), "history_closed",
-                        "history", "closed", f"version={version}", version=version)
+            closed = compared.where(act.isin(scd1.UPDATE, scd1.DELETE)).select(
+                *keys,
+                *[F.col(scd1.OLD)[c].alias(c) for c in tracked],
+                F.col(scd1.CARRY)[VALID_FROM].alias(START),
+                at_lit.alias(END),
+                F.lit(False).alias(CURRENT),
+            )
+            open_rows = stored.select(
+                *keys,
+                *[image[c].alias(c) for c in tracked],
+                valid_from.alias(START),
+                F.lit(None).cast(self._ts_type()).alias(END),
+                F.lit(True).alias(CURRENT),
+            )
+            # Open and closed rows go out in one write, one folder each.
+            both = open_rows.withColumn(PART, F.lit("open")).unionByName(closed.withColumn(PART, F.lit("closed")))
+            both.write.mode("overwrite").partitionBy(PART).parquet(self._path("history", f"version={version}"))
+            if self.on_output is not None:
+                self.on_output("history", version)
         finally:
-            hist.unpersist()
+            compared.unpersist()
         storage.write_json(self.spark, self._path("_commits", f"{version:012d}.json"),
                            {"version": version, "timestamp": str(at), "previous": prev})
         return True

@@ -35,20 +35,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     would not be visible to the executors.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="tidemark-")
     sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -101,14 +99,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the calling job created itself in this run (for
-    example the partial output of a batch it is about to redo)."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short hash of the names, sizes and modification times of ``paths``,
     used to tie stored outputs to the exact inputs they were built from."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.changes import INGESTED
 from tidemark.plans.hr import EMPLOYEE, EMPLOYEE_KEYS
+from tidemark.plans.sync import LAYOUT
 from tidemark.sources import storage
 from tidemark.sources.tables import CHANGE_LOG_SCHEMA, LOG_IMAGE_COLUMNS, table_path
 from tidemark.streaming import changes as streams
@@ -28,7 +29,7 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _home(spark: SparkSession, data_dir: str, name: str) -> str:
     fp = storage.fingerprint(spark, [table_path(data_dir, "employee_changes")])
-    return f"{storage.checkpoint_root(spark)}/tidemark/streams/{name}-{fp}"
+    return f"{storage.checkpoint_root(spark)}/tidemark/{LAYOUT}/streams/{name}-{fp}"
 
 
 def _run(query) -> None:
