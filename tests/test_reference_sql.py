@@ -46,3 +46,12 @@ CASES = {
 def test_job_matches_reference_sql(spark, sf001, duck, name):
     df = getattr(hr, name)(spark, sf001)
     assert_same_rows(df, duck, CASES[name])
+
+
+def test_backfill_equals_batch_sync(spark, sf001, duck):
+    from tidemark.plans.hr import employee_backfill
+
+    feed, current, history = employee_backfill(spark, sf001)
+    assert_same_rows(feed, duck, hr_sql.SYNC_CHANGE_FEED_SQL)
+    assert_same_rows(current, duck, hr_sql.INCREMENTAL_SYNC_SQL)
+    assert_same_rows(history, duck, hr_sql.SYNC_HISTORY_SQL)

@@ -673,3 +673,24 @@ def history_continuation(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = F.when(F.col("end_date").isNull() | (F.col("end_date") > first_time), first_time).otherwise(F.col("end_date"))
     legacy_closed = legacy_kept.withColumn("end_date", cut).withColumn("is_current", F.lit(False))
     return legacy_closed.select(*merged_synced.columns).unionByName(merged_synced)
+
+
+# ---- backfill -----------------------------------------------------------------
+
+def employee_backfill(spark: SparkSession, data_dir: str):
+    """Feed, current table and history of the sync over every usable
+    extract, computed in one pass instead of batch by batch."""
+    from tidemark.operators.replay import replay_snapshots
+
+    attempts = usable_attempts(spark, data_dir)
+    batches = spark.createDataFrame(
+        [(e, e, str(at)) for e, at in attempts], f"{ATTEMPT} bigint, version bigint, at string"
+    ).select(ATTEMPT, "version", F.col("at").cast("timestamp_ntz").alias("at"))
+    rows = extracts(spark, data_dir).where(F.col(ATTEMPT).isin([e for e, _ in attempts])).select(ATTEMPT, *EMPLOYEE_COLUMNS)
+    cleaned = snap.one_row_per_key(rows, EMPLOYEE_KEYS, [ATTEMPT])
+    return replay_snapshots(cleaned, batches, EMPLOYEE, batch=ATTEMPT)
+
+
+def employee_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history the sync would build, from all archived extracts at once."""
+    return employee_backfill(spark, data_dir)[2]
