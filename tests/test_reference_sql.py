@@ -39,6 +39,20 @@ CASES = {
     "incremental_sync": hr_sql.INCREMENTAL_SYNC_SQL,
     "sync_history": hr_sql.SYNC_HISTORY_SQL,
     "initial_migration": hr_sql.INITIAL_MIGRATION_SQL,
+    "net_changes": hr_sql.NET_CHANGES_SQL,
+    "feed_consistency_check": hr_sql.FEED_CONSISTENCY_CHECK_SQL,
+    "legacy_history_check": hr_sql.LEGACY_HISTORY_CHECK_SQL,
+    "legacy_reconciliation": hr_sql.LEGACY_RECONCILIATION_SQL,
+    "extract_landing": hr_sql.EXTRACT_LANDING_SQL,
+    "history_between_times": hr_sql.HISTORY_BETWEEN_TIMES_SQL,
+    "temporal_join": hr_sql.TEMPORAL_JOIN_SQL,
+    "hours_by_department_month": hr_sql.HOURS_BY_DEPARTMENT_MONTH_SQL,
+    "employment_spells": hr_sql.EMPLOYMENT_SPELLS_SQL,
+    "headcount_by_extract": hr_sql.HEADCOUNT_BY_EXTRACT_SQL,
+    "incremental_aggregate": hr_sql.INCREMENTAL_AGGREGATE_SQL,
+    "untracked_drift": hr_sql.UNTRACKED_DRIFT_SQL,
+    "history_snapshot_reconciliation": hr_sql.HISTORY_SNAPSHOT_RECONCILIATION_SQL,
+    "cutover_current": hr_sql.CUTOVER_CURRENT_SQL,
 }
 
 

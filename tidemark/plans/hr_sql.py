@@ -328,3 +328,226 @@ LEFT JOIN seqs sd ON sd.seq = dels.del_seq
 """
 
 INITIAL_MIGRATION_SQL = _FIRST + "SELECT * FROM e"
+
+# ---- the change log: per-key stories ----------------------------------------
+
+_NINE = ["fname", "lname", "email", "salary", "dept_id", "manager_id", "title", "hire_date", "notes"]
+_ORD = """CASE _change_type WHEN 'update_preimage' THEN 0 WHEN 'delete' THEN 1 WHEN 'insert' THEN 2 ELSE 3 END"""
+
+
+def _distinct(a: str, b: str, cols) -> str:
+    return "(" + " OR ".join(f"{a}.{c} IS DISTINCT FROM {b}.{c}" for c in cols) + ")"
+
+
+NET_CHANGES_SQL = _LOG + f"""
+, o AS (SELECT *, row_number() OVER (PARTITION BY emp_id ORDER BY _commit_version, {_ORD}) AS rf,
+              row_number() OVER (PARTITION BY emp_id ORDER BY _commit_version DESC, {_ORD} DESC) AS rl FROM log),
+f AS (SELECT * FROM o WHERE rf = 1), l AS (SELECT * FROM o WHERE rl = 1),
+j AS (SELECT f.emp_id, f._change_type <> 'insert' AS before, l._change_type IN ('insert', 'update_postimage') AS after,
+        {_distinct('f', 'l', ['fname', 'lname', 'salary', 'dept_id'])} AS differs,
+        {", ".join(f"f.{c} AS b_{c}" for c in _NINE)}, {", ".join(f"l.{c} AS a_{c}" for c in _NINE)}
+      FROM f JOIN l USING (emp_id))
+SELECT emp_id, {", ".join(f"CASE WHEN before AND NOT after THEN b_{c} ELSE a_{c} END AS {c}" for c in _NINE)},
+  CASE WHEN NOT before AND after THEN 'insert' WHEN before AND NOT after THEN 'delete' ELSE 'update' END AS net_change
+FROM j WHERE (NOT before AND after) OR (before AND NOT after) OR (before AND after AND differs)
+"""
+
+_IMG9 = "{" + ", ".join(f"'{c}': {c}" for c in _NINE) + "}"
+
+FEED_CONSISTENCY_CHECK_SQL = _LOG + f"""
+, ev AS (
+  SELECT emp_id, _commit_version AS v, count(*) > count(DISTINCT _change_type) AS conflicting,
+    max(CASE WHEN _change_type = 'update_preimage' THEN {_IMG9} END) AS pre,
+    max(CASE WHEN _change_type = 'update_postimage' THEN {_IMG9} END) AS post,
+    max(CASE WHEN _change_type = 'insert' THEN {_IMG9} END) AS ins,
+    max(CASE WHEN _change_type = 'delete' THEN {_IMG9} END) AS del
+  FROM log GROUP BY emp_id, _commit_version),
+st AS (
+  SELECT *, CASE WHEN post IS NOT NULL THEN 'update_postimage' WHEN ins IS NOT NULL THEN 'insert'
+                 WHEN del IS NOT NULL THEN 'delete' ELSE 'update_preimage' END AS last_type,
+    coalesce(post, ins) AS live FROM ev),
+w AS (
+  SELECT *, lag(last_type) OVER (PARTITION BY emp_id ORDER BY v) AS prev_type,
+    last_value(live IGNORE NULLS) OVER (PARTITION BY emp_id ORDER BY v ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM st)
+SELECT emp_id, v AS _commit_version, 'conflicting_rows' AS problem FROM w WHERE conflicting
+UNION ALL SELECT emp_id, v, 'unpaired_preimage' FROM w WHERE pre IS NOT NULL AND post IS NULL
+UNION ALL SELECT emp_id, v, 'unpaired_postimage' FROM w WHERE post IS NOT NULL AND pre IS NULL
+UNION ALL SELECT emp_id, v, 'insert_while_live' FROM w
+  WHERE prev_type IS NOT NULL AND ins IS NOT NULL AND prev_type IN ('insert', 'update_postimage')
+UNION ALL SELECT emp_id, v, 'change_while_absent' FROM w
+  WHERE prev_type IS NOT NULL AND (pre IS NOT NULL OR del IS NOT NULL) AND prev_type = 'delete'
+UNION ALL SELECT emp_id, v, 'preimage_mismatch' FROM w
+  WHERE prev_type IS NOT NULL AND prev IS NOT NULL AND (
+    (pre IS NOT NULL AND {_distinct('pre', 'prev', _NINE)}) OR (del IS NOT NULL AND {_distinct('del', 'prev', _NINE)}))
+"""
+
+# ---- the retired system's history -------------------------------------------
+
+LEGACY_HISTORY_CHECK_SQL = """
+WITH d AS (SELECT *, count(*) AS copies FROM legacy_history GROUP BY ALL),
+opens AS (SELECT emp_id, count(*) AS n FROM d WHERE end_date IS NULL GROUP BY emp_id),
+p AS (
+  SELECT emp_id, start_date, end_date, 'null_start' AS problem FROM d WHERE start_date IS NULL
+  UNION ALL SELECT emp_id, start_date, end_date, 'end_before_start' FROM d WHERE end_date < start_date
+  UNION ALL SELECT emp_id, start_date, end_date, 'flag_mismatch' FROM d
+    WHERE (is_current AND end_date IS NOT NULL) OR (NOT is_current AND end_date IS NULL)
+  UNION ALL SELECT d.emp_id, start_date, end_date, 'many_open' FROM d JOIN opens USING (emp_id)
+    WHERE end_date IS NULL AND opens.n > 1
+  UNION ALL SELECT r.emp_id, r.start_date, r.end_date, 'overlap' FROM d r
+    WHERE r.start_date IS NOT NULL AND EXISTS (
+      SELECT 1 FROM d o WHERE o.emp_id = r.emp_id AND o.start_date IS NOT NULL AND o.start_date <= r.start_date
+        AND (o.end_date IS NULL OR o.end_date > r.start_date)
+        AND (o.fname IS DISTINCT FROM r.fname OR o.lname IS DISTINCT FROM r.lname OR o.salary IS DISTINCT FROM r.salary
+             OR o.dept_id IS DISTINCT FROM r.dept_id OR o.start_date IS DISTINCT FROM r.start_date
+             OR o.end_date IS DISTINCT FROM r.end_date OR o.is_current IS DISTINCT FROM r.is_current))
+  UNION ALL SELECT emp_id, start_date, end_date, 'repeated' FROM d WHERE copies > 1)
+SELECT DISTINCT * FROM p
+"""
+
+LEGACY_RECONCILIATION_SQL = _FIRST.replace("WITH d AS", "WITH d AS").rstrip() + """,
+l AS (SELECT DISTINCT emp_id, fname, lname, salary, dept_id, start_date, end_date, is_current FROM legacy_history
+      WHERE end_date IS NULL),
+lk AS (SELECT emp_id, count(*) AS n, any_value(fname) AS fname, any_value(lname) AS lname,
+         any_value(salary) AS salary, any_value(dept_id) AS dept_id FROM l GROUP BY emp_id)
+SELECT coalesce(lk.emp_id, e.emp_id) AS emp_id,
+  CASE WHEN lk.n > 1 THEN 'many_open' WHEN e.emp_id IS NULL THEN 'only_legacy' WHEN lk.emp_id IS NULL THEN 'only_extract'
+       ELSE 'mismatch' END AS problem
+FROM lk FULL OUTER JOIN e ON lk.emp_id = e.emp_id
+WHERE lk.n > 1 OR e.emp_id IS NULL OR lk.emp_id IS NULL
+   OR lk.fname IS DISTINCT FROM e.fname OR lk.lname IS DISTINCT FROM e.lname
+   OR lk.salary IS DISTINCT FROM e.salary OR lk.dept_id IS DISTINCT FROM e.dept_id
+"""
+
+EXTRACT_LANDING_SQL = "SELECT * FROM employee_extracts"
+
+# ---- jobs over the synced history -------------------------------------------
+
+_HIST = _SYNC + """
+, hist AS (
+  SELECT ch.emp_id, ch.fname, ch.lname, ch.salary, ch.dept_id, s.ts AS start_date,
+    coalesce(sn.ts, sd.ts) AS end_date, coalesce(sn.ts, sd.ts) IS NULL AS is_current
+  FROM ch JOIN seqs s ON s.seq = ch.seq
+  LEFT JOIN seqs sn ON sn.seq = ch.next_seq
+  LEFT JOIN dels ON dels.emp_id = ch.emp_id AND dels.run = ch.run AND ch.next_seq IS NULL
+  LEFT JOIN seqs sd ON sd.seq = dels.del_seq)
+"""
+
+HISTORY_BETWEEN_TIMES_SQL = _HIST + """
+, s1 AS (SELECT * FROM hist WHERE start_date <= TIMESTAMP '2024-03-15 00:00:00'
+         AND (end_date IS NULL OR TIMESTAMP '2024-03-15 00:00:00' < end_date)),
+s2 AS (SELECT * FROM hist WHERE start_date <= TIMESTAMP '2024-10-15 00:00:00'
+         AND (end_date IS NULL OR TIMESTAMP '2024-10-15 00:00:00' < end_date))
+SELECT coalesce(s1.emp_id, s2.emp_id) AS emp_id,
+  CASE WHEN s1.emp_id IS NULL THEN 'insert' WHEN s2.emp_id IS NULL THEN 'delete' ELSE 'update' END AS change,
+  s1.fname AS fname_before, s2.fname AS fname_after, s1.lname AS lname_before, s2.lname AS lname_after,
+  s1.salary AS salary_before, s2.salary AS salary_after, s1.dept_id AS dept_id_before, s2.dept_id AS dept_id_after
+FROM s1 FULL OUTER JOIN s2 ON s1.emp_id = s2.emp_id
+WHERE s1.emp_id IS NULL OR s2.emp_id IS NULL OR s1.fname IS DISTINCT FROM s2.fname OR s1.lname IS DISTINCT FROM s2.lname
+   OR s1.salary IS DISTINCT FROM s2.salary OR s1.dept_id IS DISTINCT FROM s2.dept_id
+"""
+
+TEMPORAL_JOIN_SQL = _HIST + """
+, ts AS (SELECT DISTINCT * FROM timesheets)
+SELECT t.entry_id, t.emp_id, t.work_date, t.hours, t.project_code, h.dept_id, h.salary
+FROM ts t LEFT JOIN hist h ON h.emp_id = t.emp_id AND h.start_date <= t.work_date::TIMESTAMP
+  AND (h.end_date IS NULL OR t.work_date::TIMESTAMP < h.end_date)
+"""
+
+HOURS_BY_DEPARTMENT_MONTH_SQL = _HIST + """
+, ts AS (SELECT DISTINCT * FROM timesheets),
+j AS (SELECT t.work_date, t.hours, h.dept_id FROM ts t LEFT JOIN hist h ON h.emp_id = t.emp_id
+      AND h.start_date <= t.work_date::TIMESTAMP AND (h.end_date IS NULL OR t.work_date::TIMESTAMP < h.end_date))
+SELECT dept_id, date_trunc('month', work_date)::DATE AS month, sum(hours) AS hours, count(*)::BIGINT AS entries
+FROM j GROUP BY ALL
+"""
+
+EMPLOYMENT_SPELLS_SQL = _HIST + """
+, c AS (SELECT *, CASE WHEN lag(end_date) OVER w IS NULL OR lag(end_date) OVER w <> start_date THEN 1 ELSE 0 END AS brk
+        FROM hist WINDOW w AS (PARTITION BY emp_id ORDER BY start_date, end_date)),
+c2 AS (SELECT *, sum(brk) OVER (PARTITION BY emp_id ORDER BY start_date, end_date ROWS UNBOUNDED PRECEDING) AS chain FROM c)
+SELECT emp_id, min(start_date) AS spell_start,
+  CASE WHEN bool_or(end_date IS NULL) THEN NULL ELSE max(end_date) END AS spell_end, count(*)::BIGINT AS versions
+FROM c2 GROUP BY emp_id, chain
+"""
+
+# The current table after each usable extract: an insert or update's row is
+# current from its extract until the next change of the key's run, or the
+# run's end.
+_STATES = _SYNC + """
+, states AS (
+  SELECT s.extract_id, ch.emp_id, ch.salary, ch.dept_id
+  FROM ch JOIN runs r USING (emp_id, run)
+  JOIN seqs s ON s.seq >= ch.seq AND s.seq <= coalesce(ch.next_seq - 1, r.last_seq))
+"""
+
+HEADCOUNT_BY_EXTRACT_SQL = _STATES + """
+SELECT extract_id, dept_id, count(*)::BIGINT AS employees, sum(salary)::BIGINT AS salary_total,
+  count(salary)::BIGINT AS salary_count
+FROM states GROUP BY extract_id, dept_id
+"""
+
+INCREMENTAL_AGGREGATE_SQL = _STATES + """
+SELECT dept_id, count(*)::BIGINT AS employees, sum(salary)::BIGINT AS salary_total, count(salary)::BIGINT AS salary_count
+FROM states WHERE extract_id = (SELECT max(extract_id) FROM seqs) GROUP BY dept_id
+"""
+
+_UNTRACKED = ["email", "manager_id", "title", "hire_date", "row_updated_at", "notes"]
+
+UNTRACKED_DRIFT_SQL = _SYNC + f"""
+, kept AS (SELECT c.emp_id, c.seq, {", ".join(f"c.{x} AS n_{x}" for x in _UNTRACKED)},
+             {", ".join(f"e.{x} AS o_{x}" for x in _UNTRACKED)}
+           FROM ch0 c JOIN ch e ON e.emp_id = c.emp_id AND e.run = c.run AND e.seq < c.seq
+             AND (e.next_seq IS NULL OR e.next_seq > c.seq)
+           WHERE c.kind IS NULL),
+lists AS (SELECT emp_id, seq, list_filter([{", ".join(f"CASE WHEN o_{x} IS DISTINCT FROM n_{x} THEN '{x}' END" for x in _UNTRACKED)}],
+            lambda x: x IS NOT NULL) AS columns FROM kept)
+SELECT s.extract_id, emp_id, columns FROM lists JOIN seqs s USING (seq) WHERE len(columns) > 0
+"""
+
+HISTORY_SNAPSHOT_RECONCILIATION_SQL = _HIST + """
+, cleanobs AS (SELECT s.extract_id, s.ts, g.emp_id, g.fname, g.lname, g.salary, g.dept_id
+               FROM g JOIN seqs s USING (seq) WHERE NOT g.conflict),
+conf AS (SELECT s.extract_id, g.emp_id FROM g JOIN seqs s USING (seq) WHERE g.conflict),
+inforce AS (SELECT s.extract_id, h.* FROM hist h JOIN seqs s
+            ON h.start_date <= s.ts AND (h.end_date IS NULL OR s.ts < h.end_date)),
+j AS (SELECT coalesce(i.extract_id, c.extract_id) AS extract_id, coalesce(i.emp_id, c.emp_id) AS emp_id,
+        CASE WHEN i.emp_id IS NULL THEN 'missing' WHEN c.emp_id IS NULL THEN 'extra'
+             WHEN i.fname IS DISTINCT FROM c.fname OR i.lname IS DISTINCT FROM c.lname
+               OR i.salary IS DISTINCT FROM c.salary OR i.dept_id IS DISTINCT FROM c.dept_id THEN 'mismatch' END AS problem
+      FROM inforce i FULL OUTER JOIN cleanobs c ON i.extract_id = c.extract_id AND i.emp_id = c.emp_id)
+SELECT j.* FROM j WHERE problem IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM conf WHERE conf.extract_id = j.extract_id AND conf.emp_id = j.emp_id)
+"""
+
+CUTOVER_CURRENT_SQL = _SYNC + f"""
+, start AS (SELECT emp_id, {", ".join(_NINE)} FROM lastimg JOIN runs r USING (emp_id, run), nmax WHERE r.last_seq = nmax.n),
+log AS (SELECT * EXCLUDE (_ingested_at) FROM employee_changes GROUP BY ALL),
+lastev AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY emp_id ORDER BY _commit_version DESC,
+             CASE _change_type WHEN 'delete' THEN 1 WHEN 'insert' THEN 2 ELSE 3 END DESC) AS rn
+           FROM log WHERE _change_type <> 'update_preimage') WHERE rn = 1)
+SELECT emp_id, {", ".join(_NINE)} FROM start WHERE emp_id NOT IN (SELECT emp_id FROM lastev)
+UNION ALL
+SELECT emp_id, {", ".join(_NINE)} FROM lastev WHERE _change_type IN ('insert', 'update_postimage')
+"""
+
+# ---- streams: their final results equal batch statements ---------------------
+
+PUBLISH_CHANGES_SQL = FEED_WITHOUT_PREIMAGES_SQL.replace("WHERE _change_type <> 'update_preimage'", "")
+
+STREAM_HISTORY_SQL = SCD2_REBUILD_SQL
+
+STREAM_CURRENT_STATE_SQL = _LOG + f"""
+, lastev AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY emp_id ORDER BY _commit_version DESC,
+             CASE _change_type WHEN 'delete' THEN 1 WHEN 'insert' THEN 2 ELSE 3 END DESC) AS rn
+           FROM log WHERE _change_type <> 'update_preimage') WHERE rn = 1)
+SELECT emp_id, {", ".join(_NINE)} FROM lastev WHERE _change_type IN ('insert', 'update_postimage')
+"""
+
+STREAM_DEPARTMENT_NET_CHANGE_SQL = _LOG + """
+SELECT dept_id,
+  sum(CASE WHEN _change_type IN ('insert', 'update_postimage') THEN 1 ELSE -1 END)::BIGINT AS net_employees,
+  coalesce(sum(CASE WHEN salary IS NULL THEN NULL
+                    WHEN _change_type IN ('insert', 'update_postimage') THEN salary ELSE -salary END), 0)::BIGINT AS net_salary
+FROM log GROUP BY dept_id
+"""
