@@ -583,13 +583,10 @@ def salary_change_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- landing the extracts ---------------------------------------------------
 
 def land_attempt(spark: SparkSession, rows: DataFrame, root: str, extract_id: int, started_at, status: str) -> None:
-    """Land one extract attempt: its rows in ``root/extract_id=<id>`` (a rerun
-    replaces that folder) and its record in ``root/_runs``.  ``rows`` holds
-    the source columns as read; the attempt's start time is stamped on them."""
-    from tidemark.plans.sync import timestamp_literal
-
-    landed = rows.select(timestamp_literal(started_at).alias("extracted_at"), *EMPLOYEE_COLUMNS)
-    landed.write.mode("overwrite").parquet(f"{root}/{ATTEMPT}={extract_id}")
+    """Land one extract attempt: its rows (``extracted_at`` and the source
+    columns, as read) in ``root/extract_id=<id>`` (a rerun replaces that
+    folder) and its record, with start time and status, in ``root/_runs``."""
+    rows.select("extracted_at", *EMPLOYEE_COLUMNS).write.mode("overwrite").parquet(f"{root}/{ATTEMPT}={extract_id}")
     storage.write_json(spark, f"{root}/_runs/{extract_id:012d}.json",
                        {ATTEMPT: extract_id, "started_at": str(started_at), "status": status})
 
@@ -599,8 +596,8 @@ def extract_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     schema, one folder per attempt, and return what was landed.
 
     The stored extracts stand for what the source returned at each attempt;
-    each attempt's rows are read under the declared schema and landed with
-    its attempt number and start time, failed attempts included."""
+    each attempt's rows are read under the declared schema and landed
+    unchanged with their attempt number, failed attempts included."""
     from tidemark.sources.tables import EXTRACT_SCHEMA, read_declared
 
     source = read_declared(spark, data_dir, "employee_extracts")
@@ -613,8 +610,8 @@ def extract_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     for a in attempts:
         if a[ATTEMPT] in done:
             continue
-        rows = source.where(F.col(ATTEMPT) == a[ATTEMPT]).select(*EMPLOYEE_COLUMNS)
-        land_attempt(spark, rows, root, a[ATTEMPT], a["at"], a["status"] or "unknown")
+        rows = source.where(F.col(ATTEMPT) == a[ATTEMPT])
+        land_attempt(spark, rows, root, a[ATTEMPT], a["started_at"] or a["at"], a["status"] or "unknown")
     schema = EXTRACT_SCHEMA
     return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
 
