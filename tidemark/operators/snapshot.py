@@ -151,7 +151,12 @@ def quarantine(rows: DataFrame, runs: DataFrame, keys: Sequence[str], attempt: s
     for k in keys:
         c = F.col(k).isNull()
         key_null = c if key_null is None else (key_null | c)
-    tagged = rows.join(status, attempt, "left").join(conflicts, [attempt, *keys], "left")
+    # Rows with a NULL key never match a conflict; keeping them out of that
+    # join stops them from all hashing to one task.
+    with_status = rows.join(status, attempt, "left")
+    keyed = with_status.where(~key_null).join(conflicts, [attempt, *keys], "left")
+    unkeyed = with_status.where(key_null).withColumn("_conflicting", F.lit(None).cast("boolean"))
+    tagged = keyed.unionByName(unkeyed)
     reason = (
         F.when(F.coalesce(F.col("_status") != F.lit("succeeded"), F.lit(True)), F.lit("failed_extract"))
         .when(key_null, F.lit("null_key"))

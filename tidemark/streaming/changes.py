@@ -76,14 +76,6 @@ def _without_copies(batch: DataFrame) -> DataFrame:
     return batch.groupBy(*others).agg(F.min(INGESTED).alias(INGESTED)).select(*batch.columns)
 
 
-def _same_row(left: DataFrame, right: DataFrame, cols: Sequence[str]):
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else (cond & e)
-    return cond
-
-
 # ---- forwarding -------------------------------------------------------------
 
 def publish(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
