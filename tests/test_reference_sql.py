@@ -53,6 +53,12 @@ CASES = {
     "untracked_drift": hr_sql.UNTRACKED_DRIFT_SQL,
     "history_snapshot_reconciliation": hr_sql.HISTORY_SNAPSHOT_RECONCILIATION_SQL,
     "cutover_current": hr_sql.CUTOVER_CURRENT_SQL,
+    "scd2_merge": hr_sql.SCD2_MERGE_SQL,
+    "scd2_close_deleted": hr_sql.SCD2_CLOSE_DELETED_SQL,
+    "scd2_close_updated": hr_sql.SCD2_CLOSE_UPDATED_SQL,
+    "scd2_open_inserted": hr_sql.SCD2_OPEN_INSERTED_SQL,
+    "scd2_open_versions": hr_sql.SCD2_OPEN_VERSIONS_SQL,
+    "history_after_cutover": hr_sql.HISTORY_AFTER_CUTOVER_SQL,
 }
 
 

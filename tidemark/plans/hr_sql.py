@@ -551,3 +551,88 @@ SELECT dept_id,
                     WHEN _change_type IN ('insert', 'update_postimage') THEN salary ELSE -salary END), 0)::BIGINT AS net_salary
 FROM log GROUP BY dept_id
 """
+
+# ---- one version of the log applied to a history ------------------------------
+
+_EV_BODY = """
+clog AS (SELECT * EXCLUDE (_ingested_at), min(_ingested_at) AS _ingested_at FROM employee_changes GROUP BY ALL),
+cev AS (
+  SELECT emp_id, _commit_version AS v, max(_commit_timestamp) AS ts,
+    max(CASE WHEN _change_type = 'insert' THEN {'fname': fname, 'lname': lname, 'salary': salary, 'dept_id': dept_id} END) AS ins,
+    coalesce(bool_or(_change_type = 'delete'), FALSE) AS del,
+    max(CASE WHEN _change_type = 'update_preimage' THEN {'fname': fname, 'lname': lname, 'salary': salary, 'dept_id': dept_id} END) AS pre,
+    max(CASE WHEN _change_type = 'update_postimage' THEN {'fname': fname, 'lname': lname, 'salary': salary, 'dept_id': dept_id} END) AS post
+  FROM clog GROUP BY emp_id, _commit_version),
+cev2 AS (
+  SELECT *, (pre IS NOT NULL AND post IS NOT NULL AND (pre.fname IS DISTINCT FROM post.fname
+     OR pre.lname IS DISTINCT FROM post.lname OR pre.salary IS DISTINCT FROM post.salary
+     OR pre.dept_id IS DISTINCT FROM post.dept_id)) AS counted
+  FROM cev)
+"""
+
+# H0: one open row per clean key of extract 13; F: the busiest version.
+_ONE_VERSION = """
+WITH d AS (SELECT DISTINCT * EXCLUDE (extract_id, extracted_at) FROM employee_extracts
+           WHERE extract_id = 13 AND emp_id IS NOT NULL),
+e AS (SELECT * FROM d WHERE emp_id IN (SELECT emp_id FROM d GROUP BY emp_id HAVING count(*) = 1)),
+h0 AS (SELECT emp_id, fname, lname, salary, dept_id,
+         (SELECT min(extracted_at) FROM employee_extracts WHERE extract_id = 13) AS start_date,
+         NULL::TIMESTAMP AS end_date, TRUE AS is_current FROM e),
+""" + _EV_BODY + """
+, top AS (SELECT _commit_version AS v FROM clog GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
+f AS (SELECT cev2.* FROM cev2 JOIN top USING (v))
+"""
+
+SCD2_CLOSE_DELETED_SQL = _ONE_VERSION + """
+SELECT h.emp_id, h.fname, h.lname, h.salary, h.dept_id, h.start_date, f.ts AS end_date, FALSE AS is_current
+FROM h0 h JOIN f ON f.emp_id = h.emp_id WHERE f.del
+"""
+
+SCD2_CLOSE_UPDATED_SQL = _ONE_VERSION + """
+SELECT h.emp_id, h.fname, h.lname, h.salary, h.dept_id, h.start_date, f.ts AS end_date, FALSE AS is_current
+FROM h0 h JOIN f ON f.emp_id = h.emp_id WHERE f.counted
+"""
+
+SCD2_OPEN_INSERTED_SQL = _ONE_VERSION + """
+SELECT f.emp_id, f.ins.fname, f.ins.lname, f.ins.salary, f.ins.dept_id, f.ts AS start_date,
+  NULL::TIMESTAMP AS end_date, TRUE AS is_current
+FROM f WHERE f.ins IS NOT NULL AND f.emp_id NOT IN (SELECT emp_id FROM h0)
+"""
+
+SCD2_OPEN_VERSIONS_SQL = _ONE_VERSION + """
+SELECT f.emp_id, f.post.fname, f.post.lname, f.post.salary, f.post.dept_id, f.ts AS start_date,
+  NULL::TIMESTAMP AS end_date, TRUE AS is_current
+FROM f WHERE f.counted
+"""
+
+SCD2_MERGE_SQL = _ONE_VERSION + """
+SELECT h.emp_id, h.fname, h.lname, h.salary, h.dept_id, h.start_date,
+  CASE WHEN f.del OR f.counted THEN f.ts END AS end_date, NOT coalesce(f.del OR f.counted, FALSE) AS is_current
+FROM h0 h LEFT JOIN f ON f.emp_id = h.emp_id
+UNION ALL
+SELECT f.emp_id, f.post.fname, f.post.lname, f.post.salary, f.post.dept_id, f.ts, NULL::TIMESTAMP, TRUE FROM f WHERE f.counted
+UNION ALL
+SELECT f.emp_id, f.ins.fname, f.ins.lname, f.ins.salary, f.ins.dept_id, f.ts, NULL::TIMESTAMP, TRUE
+FROM f WHERE NOT f.counted AND f.ins IS NOT NULL AND f.emp_id NOT IN (SELECT emp_id FROM h0)
+"""
+
+HISTORY_AFTER_CUTOVER_SQL = _HIST + "," + _EV_BODY + """
+, opened0 AS (SELECT emp_id FROM hist WHERE end_date IS NULL),
+x AS (SELECT cev2.*, o.emp_id IS NOT NULL AS was_open FROM cev2 LEFT JOIN opened0 o USING (emp_id)
+      WHERE counted OR ins IS NOT NULL OR del),
+y AS (SELECT *,
+        coalesce(lag(NOT del) OVER (PARTITION BY emp_id ORDER BY v), was_open) AS prev_open,
+        min(CASE WHEN del OR counted THEN ts END) OVER (PARTITION BY emp_id ORDER BY v
+          ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_close
+      FROM x),
+firstclose AS (SELECT emp_id, min(ts) AS c FROM x WHERE del OR counted GROUP BY emp_id)
+SELECT * FROM hist WHERE end_date IS NOT NULL
+UNION ALL
+SELECT h.emp_id, h.fname, h.lname, h.salary, h.dept_id, h.start_date, fc.c, fc.c IS NULL
+FROM hist h LEFT JOIN firstclose fc USING (emp_id) WHERE h.end_date IS NULL
+UNION ALL
+SELECT emp_id, CASE WHEN counted THEN post.fname ELSE ins.fname END, CASE WHEN counted THEN post.lname ELSE ins.lname END,
+  CASE WHEN counted THEN post.salary ELSE ins.salary END, CASE WHEN counted THEN post.dept_id ELSE ins.dept_id END,
+  ts, next_close, next_close IS NULL
+FROM y WHERE counted OR (ins IS NOT NULL AND NOT prev_open)
+"""
