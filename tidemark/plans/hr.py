@@ -34,6 +34,7 @@ EMPLOYEE = TableSpec(EMPLOYEE_KEYS, EMPLOYEE_TRACKED)
 EMPLOYEE_SQL_NULLS = TableSpec(EMPLOYEE_KEYS, EMPLOYEE_TRACKED, null_safe=False)
 ATTEMPT = "extract_id"
 SUCCEEDED = "succeeded"
+SOURCE_TABLE = "hr.employee"
 
 # The two consecutive extracts compared by the two-snapshot jobs, and the
 # single extract used to seed a first load.
@@ -115,10 +116,26 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- two snapshots (SCD Type 1) -------------------------------------------
 
+def _target(spark: SparkSession, data_dir: str, name: str) -> str:
+    inputs = [table_path(data_dir, "employee_extracts")]
+    return f"{storage.checkpoint_root(spark)}/tidemark/{LAYOUT}/{name}-{storage.fingerprint(spark, inputs)}"
+
+
+def create_table(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """Create a table at ``path`` from ``rows`` when no table exists there yet
+    (a finished write leaves a ``_SUCCESS`` marker), and return the table as
+    stored.  An existing table is left as it is."""
+    if not storage.exists(spark, f"{path}/_SUCCESS"):
+        rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def scd1_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current table created from the first extract."""
+    """The current table created from the first extract, with the source's
+    schema, when no target exists yet."""
     cleaned = snap.one_row_per_key(extract_rows(spark, data_dir, FIRST_EXTRACT), EMPLOYEE_KEYS)
-    return scd1.initial_current(cleaned, EMPLOYEE).select(*EMPLOYEE_COLUMNS)
+    rows = scd1.initial_current(cleaned, EMPLOYEE).select(*EMPLOYEE_COLUMNS)
+    return create_table(spark, _target(spark, data_dir, "scd1-initial-load"), rows)
 
 
 def scd1_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,7 +279,9 @@ def busiest_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seed_history(spark, data_dir, FIRST_EXTRACT)
+    """The history table created from the first extract: keys, tracked
+    columns and the three validity columns, one open version per key."""
+    return create_table(spark, _target(spark, data_dir, "scd2-initial-load"), seed_history(spark, data_dir, FIRST_EXTRACT))
 
 
 def scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -586,9 +605,34 @@ def land_attempt(spark: SparkSession, rows: DataFrame, root: str, extract_id: in
     """Land one extract attempt: its rows (``extracted_at`` and the source
     columns, as read) in ``root/extract_id=<id>`` (a rerun replaces that
     folder) and its record, with start time and status, in ``root/_runs``."""
+    from tidemark.plans.sync import timestamp_literal
+
     rows.select("extracted_at", *EMPLOYEE_COLUMNS).write.mode("overwrite").parquet(f"{root}/{ATTEMPT}={extract_id}")
-    storage.write_json(spark, f"{root}/_runs/{extract_id:012d}.json",
-                       {ATTEMPT: extract_id, "started_at": str(started_at), "status": status})
+    run = spark.range(1).select(
+        F.lit(extract_id).cast("bigint").alias(ATTEMPT), F.lit(SOURCE_TABLE).alias("source_table"),
+        timestamp_literal(started_at).alias("started_at"), F.lit(status).alias("status"),
+    )
+    run.write.mode("overwrite").parquet(f"{root}/_runs/{ATTEMPT}={extract_id}")
+
+
+def land_from_database(spark: SparkSession, url: str, table: str, parts: int, properties, root: str,
+                       extract_id: int, started_at, status: str = SUCCEEDED) -> None:
+    """Read the source table once over ``parts`` parallel connections (ranges
+    of ``emp_id`` plus the NULL keys), with declared types, and land it as
+    attempt ``extract_id``."""
+    from tidemark.plans.sync import timestamp_literal
+    from tidemark.sources.jdbc import read_partitioned
+
+    rows = read_partitioned(spark, url, table, "emp_id", parts, EMPLOYEE_SCHEMA, properties)
+    land_attempt(spark, rows.withColumn("extracted_at", timestamp_literal(started_at)), root, extract_id, started_at, status)
+
+
+def landed_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The attempts recorded by :func:`land_attempt`, one row each."""
+    schema = "extract_id bigint, source_table string, started_at timestamp_ntz, status string"
+    if not storage.exists(spark, f"{root}/_runs"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/_runs")
 
 
 def extract_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -606,7 +650,7 @@ def extract_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     attempts = times.join(runs, ATTEMPT, "left").orderBy(ATTEMPT).collect()
     inputs = [table_path(data_dir, "employee_extracts"), table_path(data_dir, "extract_runs")]
     root = f"{storage.checkpoint_root(spark)}/tidemark/{LAYOUT}/landing-{storage.fingerprint(spark, inputs)}"
-    done = {r[ATTEMPT] for r in _records_in(spark, f"{root}/_runs")}
+    done = {r[ATTEMPT] for r in landed_runs(spark, root).select(ATTEMPT).collect()}
     for a in attempts:
         if a[ATTEMPT] in done:
             continue
@@ -616,11 +660,6 @@ def extract_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
 
 
-def _records_in(spark: SparkSession, folder: str) -> list[dict]:
-    names = [n for n in storage.list_names(spark, folder) if n.endswith(".json")]
-    return [storage.read_json(spark, f"{folder}/{n}") for n in names]
-
-
 # ---- seeding from the retired system -----------------------------------------
 
 def clean_legacy_history(history: DataFrame) -> DataFrame:
