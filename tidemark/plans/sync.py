@@ -196,8 +196,11 @@ class SnapshotSync:
         return self._read_partitions(folder, schema, "version", versions)
 
     # ---- writing --------------------------------------------------------
-    def _write(self, df: DataFrame, name: str, *parts, version) -> None:
-        df.write.mode("overwrite").parquet(self._path(*parts))
+    def _write(self, df: DataFrame, name: str, *parts, version, partition_by: str | None = None) -> None:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(self._path(*parts))
         if self.on_output is not None:
             self.on_output(name, version)
 
@@ -224,14 +227,13 @@ class SnapshotSync:
         compared = compared.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             act = F.col(scd1.ACTION)
+            changed = act.isin(scd1.INSERT, scd1.UPDATE)
             feed = feed_from_comparison(compared, keys, version, at_lit).select(*self.feed_schema().fieldNames())
-            self._write(feed.drop(VERSION), "feed", "feed", f"{VERSION}={version}", version=version)
 
-            valid_from = F.when(act.isin(scd1.INSERT, scd1.UPDATE), at_lit).otherwise(F.col(scd1.CARRY)[VALID_FROM])
-            stored = compared.where(act.isin(scd1.INSERT, scd1.UPDATE) | (act.isin(scd1.UNCHANGED, scd1.SKIP) & F.col(scd1.OLD).isNotNull()))
-            image = F.when(act.isin(scd1.INSERT, scd1.UPDATE), F.col(scd1.NEW)).otherwise(F.col(scd1.OLD))
+            valid_from = F.when(changed, at_lit).otherwise(F.col(scd1.CARRY)[VALID_FROM])
+            stored = compared.where(changed | (act.isin(scd1.UNCHANGED, scd1.SKIP) & F.col(scd1.OLD).isNotNull()))
+            image = F.when(changed, F.col(scd1.NEW)).otherwise(F.col(scd1.OLD))
             current_next = stored.select(*keys, *[image[c].alias(c) for c in values], valid_from.alias(VALID_FROM))
-            self._write(current_next, "current", "current", f"version={version}", version=version)
 
             if untracked:
                 kept = compared.where(act == scd1.UNCHANGED)
@@ -240,7 +242,6 @@ class SnapshotSync:
                 )
             else:
                 drift = compared.limit(0).select(*keys, F.array().cast("array<string>").alias("columns"))
-            self._write(drift, "drift", "drift", f"version={version}", version=version)
 
             closed = compared.where(act.isin(scd1.UPDATE, scd1.DELETE)).select(
                 *keys,
@@ -258,9 +259,13 @@ class SnapshotSync:
             )
             # Open and closed rows go out in one write, one folder each.
             both = open_rows.withColumn(PART, F.lit("open")).unionByName(closed.withColumn(PART, F.lit("closed")))
-            both.write.mode("overwrite").partitionBy(PART).parquet(self._path("history", f"version={version}"))
-            if self.on_output is not None:
-                self.on_output("history", version)
+
+            # The feed write computes the comparison and fills the cache; the
+            # other outputs only project the cached rows.
+            self._write(feed.drop(VERSION), "feed", "feed", f"{VERSION}={version}", version=version)
+            self._write(current_next, "current", "current", f"version={version}", version=version)
+            self._write(drift, "drift", "drift", f"version={version}", version=version)
+            self._write(both, "history", "history", f"version={version}", version=version, partition_by=PART)
         finally:
             compared.unpersist()
         storage.write_json(self.spark, self._path("_commits", f"{version:012d}.json"),
