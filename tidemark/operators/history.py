@@ -8,9 +8,9 @@ A deleted key keeps its closed rows and leaves no tombstone.
 Two ways to maintain one:
 
 * :func:`merge_history` applies one version of a change feed to an existing
-  history, touching only the open rows: the reference behaviour, with the
-  fixes that only open rows are closed and a returning key matches only an
-  open row.
+  history, touching only the open rows: only a key's open row is closed, and
+  a key that returns after a delete matches no closed row and gets a new
+  version.
 * :func:`build_history` builds the whole history from a feed of many
   versions at once, in version order, whatever order the rows arrived in.
 """

@@ -10,21 +10,36 @@ recorded there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.compare import changed_columns
+from tidemark.operators import analytics, edits
 from tidemark.operators import changes as feedops
 from tidemark.operators import current as scd1
 from tidemark.operators import history as scd2
 from tidemark.operators import snapshot as snap
-from tidemark.plans.sync import LAYOUT, SnapshotSync
+from tidemark.operators.analytics import approx_quantiles, refresh_totals, salary_change_scores
+from tidemark.operators.checks import (
+    feed_consistency,
+    history_rules,
+    reconcile_history_with_snapshots,
+    reconcile_open_rows,
+)
+from tidemark.operators.replay import replay_snapshots
+from tidemark.plans.sync import LAYOUT, SnapshotSync, timestamp_literal
 from tidemark.sources import storage
+from tidemark.sources.jdbc import read_partitioned
 from tidemark.sources.tables import (
+    CHANGE_LOG_SCHEMA,
+    EXTRACT_SCHEMA,
     EMPLOYEE_COLUMNS,
     EMPLOYEE_KEYS,
     EMPLOYEE_SCHEMA,
     EMPLOYEE_TRACKED,
     LOG_IMAGE_COLUMNS,
+    load_typed,
+    read_declared,
     scan,
     table_path,
 )
@@ -159,8 +174,6 @@ def scd1_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _changed(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    from tidemark.functions.compare import changed_columns
-
     a, b = snapshot_pair(spark, data_dir)
     c = scd1.compare(a, b, spec).where(F.col(scd1.ACTION) == scd1.UPDATE)
     return c.select(*EMPLOYEE_KEYS, changed_columns(scd1.OLD, scd1.NEW, spec.tracked, spec.null_safe).alias("changed"))
@@ -180,8 +193,6 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change feed of syncing extract 12 to extract 13."""
     a, b = snapshot_pair(spark, data_dir)
     at = extract_time(spark, data_dir, NEXT_EXTRACT)
-    from tidemark.plans.sync import timestamp_literal
-
     return feedops.diff(a, b, EMPLOYEE, NEXT_EXTRACT, timestamp_literal(at))
 
 
@@ -189,25 +200,19 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move every row of department 2070 to department 2080."""
-    from tidemark.operators.edits import update_where as edit
-
     rows = extract_rows(spark, data_dir, NEXT_EXTRACT)
-    return edit(rows, {"dept_id": F.lit(2080)}, F.col("dept_id") == 2070)
+    return edits.update_where(rows, {"dept_id": F.lit(2080)}, F.col("dept_id") == 2070)
 
 
 def delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete rows with a salary below 40000; NULL salaries stay."""
-    from tidemark.operators.edits import delete_where as edit
-
-    return edit(extract_rows(spark, data_dir, NEXT_EXTRACT), F.col("salary") < 40000)
+    return edits.delete_where(extract_rows(spark, data_dir, NEXT_EXTRACT), F.col("salary") < 40000)
 
 
 # ---- change log -----------------------------------------------------------
 
 def typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log loaded under its declared schema; a disagreeing file fails."""
-    from tidemark.sources.tables import CHANGE_LOG_SCHEMA, load_typed
-
     return load_typed(spark, table_path(data_dir, "employee_changes"), CHANGE_LOG_SCHEMA)
 
 
@@ -265,8 +270,6 @@ def scd2_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_history(spark: SparkSession, data_dir: str, extract_id: int = NEXT_EXTRACT) -> DataFrame:
     """One open history row per clean key of an extract, opened at its time."""
     at = extract_time(spark, data_dir, extract_id)
-    from tidemark.plans.sync import timestamp_literal
-
     return scd2.initial_history(clean_extract(spark, data_dir, extract_id), EMPLOYEE, timestamp_literal(at))
 
 
@@ -422,30 +425,22 @@ def history_between_times(spark: SparkSession, data_dir: str, t1: str = "2024-03
 
 def feed_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys and versions where the change log breaks its own story."""
-    from tidemark.operators.checks import feed_consistency
-
     columns = [c for c in LOG_IMAGE_COLUMNS if c not in EMPLOYEE_KEYS]
     return feed_consistency(clean_log(spark, data_dir), EMPLOYEE_KEYS, columns)
 
 
 def legacy_history_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the retired system's history that break a history rule."""
-    from tidemark.operators.checks import history_rules
-
     return history_rules(legacy_history(spark, data_dir), EMPLOYEE_KEYS)
 
 
 def legacy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retired system's open rows against the first extract."""
-    from tidemark.operators.checks import reconcile_open_rows
-
     return reconcile_open_rows(legacy_history(spark, data_dir), extract_rows(spark, data_dir, FIRST_EXTRACT), EMPLOYEE)
 
 
 def history_snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The synced history as of each batch time against that batch's extract."""
-    from tidemark.operators.checks import reconcile_history_with_snapshots
-
     engine = run_sync(spark, data_dir)
     versions = [r["version"] for r in engine.committed()]
     rows = extracts(spark, data_dir).where(F.col(ATTEMPT).isin(versions)).select(ATTEMPT, *EMPLOYEE_COLUMNS)
@@ -460,11 +455,9 @@ def history_snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataF
 
 def temporal_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timesheet entry with the department and salary in force on the day worked."""
-    from tidemark.operators.analytics import temporal_join as tj
-
     sheets = scan(spark, data_dir, "timesheets").dropDuplicates()
     facts = sheets.select("entry_id", "emp_id", "work_date", "hours", "project_code")
-    return tj(facts, sync_history(spark, data_dir), ["emp_id"], ["emp_id"],
+    return analytics.temporal_join(facts, sync_history(spark, data_dir), ["emp_id"], ["emp_id"],
               F.col("work_date").cast("timestamp_ntz"), ["dept_id", "salary"])
 
 
@@ -481,8 +474,6 @@ def department_totals(spark: SparkSession, data_dir: str):
     maintained batch by batch from the sync's feed.  Each batch's totals are
     written to ``aggregates/department/version=<v>`` and recorded, so a rerun
     resumes after the last recorded batch."""
-    from tidemark.operators.analytics import refresh_totals
-
     engine = run_sync(spark, data_dir)
     root = f"{engine.root}/aggregates/department"
     done = {r["version"] for r in _records(spark, root)}
@@ -522,8 +513,6 @@ def incremental_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile salary per department."""
-    from tidemark.operators.analytics import approx_quantiles
-
     return approx_quantiles(incremental_sync(spark, data_dir), ["dept_id"], "salary", [0.5, 0.9], ["p50", "p90"])
 
 
@@ -594,8 +583,6 @@ def history_after_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_change_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary changes scored against changes in the same department."""
-    from tidemark.operators.analytics import salary_change_scores
-
     return salary_change_scores(history_after_cutover(spark, data_dir), EMPLOYEE_KEYS, "salary", "dept_id")
 
 
@@ -605,8 +592,6 @@ def land_attempt(spark: SparkSession, rows: DataFrame, root: str, extract_id: in
     """Land one extract attempt: its rows (``extracted_at`` and the source
     columns, as read) in ``root/extract_id=<id>`` (a rerun replaces that
     folder) and its record, with start time and status, in ``root/_runs``."""
-    from tidemark.plans.sync import timestamp_literal
-
     rows.select("extracted_at", *EMPLOYEE_COLUMNS).write.mode("overwrite").parquet(f"{root}/{ATTEMPT}={extract_id}")
     run = spark.range(1).select(
         F.lit(extract_id).cast("bigint").alias(ATTEMPT), F.lit(SOURCE_TABLE).alias("source_table"),
@@ -620,9 +605,6 @@ def land_from_database(spark: SparkSession, url: str, table: str, parts: int, pr
     """Read the source table once over ``parts`` parallel connections (ranges
     of ``emp_id`` plus the NULL keys), with declared types, and land it as
     attempt ``extract_id``."""
-    from tidemark.plans.sync import timestamp_literal
-    from tidemark.sources.jdbc import read_partitioned
-
     rows = read_partitioned(spark, url, table, "emp_id", parts, EMPLOYEE_SCHEMA, properties)
     land_attempt(spark, rows.withColumn("extracted_at", timestamp_literal(started_at)), root, extract_id, started_at, status)
 
@@ -642,8 +624,6 @@ def extract_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     The stored extracts stand for what the source returned at each attempt;
     each attempt's rows are read under the declared schema and landed
     unchanged with their attempt number, failed attempts included."""
-    from tidemark.sources.tables import EXTRACT_SCHEMA, read_declared
-
     source = read_declared(spark, data_dir, "employee_extracts")
     runs = extract_runs(spark, data_dir).select(ATTEMPT, "started_at", "status")
     times = source.groupBy(ATTEMPT).agg(F.min("extracted_at").alias("at"))
@@ -667,8 +647,6 @@ def clean_legacy_history(history: DataFrame) -> DataFrame:
     without a start or ending before they start dropped, each version cut
     off at the next version's start so none overlap, and ``is_current``
     set from the end date."""
-    from pyspark.sql import Window
-
     rows = history.dropDuplicates().where(
         F.col("start_date").isNotNull() & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date")))
     )
@@ -716,8 +694,6 @@ def history_continuation(spark: SparkSession, data_dir: str) -> DataFrame:
 def employee_backfill(spark: SparkSession, data_dir: str):
     """Feed, current table and history of the sync over every usable
     extract, computed in one pass instead of batch by batch."""
-    from tidemark.operators.replay import replay_snapshots
-
     attempts = usable_attempts(spark, data_dir)
     batches = spark.createDataFrame(
         [(e, e, str(at)) for e, at in attempts], f"{ATTEMPT} bigint, version bigint, at string"
