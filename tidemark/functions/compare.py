@@ -79,3 +79,11 @@ def keys_not_null(keys: Sequence[str]) -> Column:
         c = F.col(k).isNotNull()
         cond = c if cond is None else (cond & c)
     return cond
+
+
+def epoch_micros(value: Column, data_type: T.DataType) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a timestamp, as a number for
+    ordering and range frames.  A timestamp without zone is measured without
+    any zone conversion, so the result does not depend on the session's zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast(data_type)
+    return F.timestamp_diff("MICROSECOND", epoch, value)

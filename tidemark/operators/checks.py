@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.compare import images_differ, row_struct
+from tidemark.functions.compare import epoch_micros, images_differ, row_struct
 from tidemark.operators.changes import CHANGE_TYPE, DELETE, INSERT, POST, PRE, VERSION
 from tidemark.operators.history import CURRENT, END, START
 from tidemark.operators.snapshot import CONFLICT, one_row_per_key
@@ -106,11 +106,12 @@ def history_rules(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     counted = history.groupBy(*history.columns).agg(F.count(F.lit(1)).alias("_copies"))
     open_row = F.col(END).isNull()
     by_key = Window.partitionBy(*keys)
-    start_us = F.unix_micros(F.col(START).cast("timestamp"))
+    ts_type = history.schema[START].dataType
+    start_us = epoch_micros(F.col(START), ts_type)
     by_start = by_key.orderBy(start_us).rangeBetween(Window.unboundedPreceding, -1)
     peers = Window.partitionBy(*keys, START)
     far = F.lit(1 << 62)
-    end_us = F.coalesce(F.unix_micros(F.col(END).cast("timestamp")), far)
+    end_us = F.coalesce(epoch_micros(F.col(END), ts_type), far)
     valid_start = F.col(START).isNotNull()
     reaches = F.when(valid_start & (end_us > start_us), 1).otherwise(0)
     staged = counted.select(
