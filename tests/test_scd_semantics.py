@@ -137,6 +137,8 @@ def test_replaying_a_batch_changes_nothing(spark):
     assert s.sync(snap2, 1, T1) is False
     with pytest.raises(ValueError):
         s.sync(snap2, 0, T1)
+    with pytest.raises(ValueError):
+        s.sync(snap2, -3, T1)
 
 
 def test_interrupted_batch_is_redone(spark):
@@ -154,7 +156,7 @@ def test_interrupted_batch_is_redone(spark):
     first.sync(_clean(spark.createDataFrame(snaps[0], KV), KV_SPEC), 1, T1)
     with pytest.raises(Stop):
         first.sync(_clean(spark.createDataFrame(snaps[1], KV), KV_SPEC), 2, T2)
-    assert [r["version"] for r in first.committed()] == [1]
+    assert [r["version"] for r in first.batches()] == [1]
     again = SnapshotSync(spark, root, KV_SPEC, schema)
     again.sync(_clean(spark.createDataFrame(snaps[1], KV), KV_SPEC), 2, T2)
     clean = _run(spark, snaps)

@@ -355,7 +355,8 @@ def run_sync(spark: SparkSession, data_dir: str, through: int | None = None, eng
     """
     engine = engine or employee_sync(spark, data_dir)
     attempts = usable_attempts(spark, data_dir)
-    done = {r["version"] for r in engine.committed()}
+    engine.create_tables()
+    done = {r["version"] for r in engine.batches()}
     pending = [(e, at) for e, at in attempts if e not in done and (through is None or e <= through)]
     if not pending:
         return engine
@@ -442,11 +443,11 @@ def legacy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The synced history as of each batch time against that batch's extract."""
     engine = run_sync(spark, data_dir)
-    versions = [r["version"] for r in engine.committed()]
+    versions = [r["version"] for r in engine.batches()]
     rows = extracts(spark, data_dir).where(F.col(ATTEMPT).isin(versions)).select(ATTEMPT, *EMPLOYEE_COLUMNS)
     cleaned = snap.one_row_per_key(rows, EMPLOYEE_KEYS, [ATTEMPT])
     times = spark.createDataFrame(
-        [(r["version"], r["timestamp"]) for r in engine.committed()], f"{ATTEMPT} bigint, at string"
+        [(r["version"], r["timestamp"]) for r in engine.batches()], f"{ATTEMPT} bigint, at string"
     ).select(ATTEMPT, F.col("at").cast("timestamp_ntz").alias("at"))
     return reconcile_history_with_snapshots(engine.history(), cleaned, times, EMPLOYEE, ATTEMPT)
 
@@ -479,7 +480,7 @@ def department_totals(spark: SparkSession, data_dir: str):
     done = {r["version"] for r in _records(spark, root)}
     schema = "dept_id bigint, employees bigint, salary_total bigint, salary_count bigint"
     previous = None
-    for record in engine.committed():
+    for record in engine.batches():
         v = record["version"]
         if v not in done:
             totals = spark.createDataFrame([], schema) if previous is None else spark.read.schema(schema).parquet(f"{root}/version={previous}")
@@ -487,7 +488,7 @@ def department_totals(spark: SparkSession, data_dir: str):
             refresh_totals(totals, changes, ["dept_id"], "salary").write.mode("overwrite").parquet(f"{root}/version={v}")
             storage.write_json(spark, f"{root}/_commits/{v:012d}.json", {"version": v})
         previous = v
-    versions = [r["version"] for r in engine.committed()]
+    versions = [r["version"] for r in engine.batches()]
     return root, versions, schema
 
 
@@ -667,7 +668,7 @@ def history_continuation(spark: SparkSession, data_dir: str) -> DataFrame:
     start); other versions in force are closed at that time.  The synced
     history then continues with the change log, version by version."""
     engine = run_sync(spark, data_dir)
-    first_time = F.lit(engine.committed()[0]["timestamp"]).cast("timestamp_ntz")
+    first_time = F.lit(engine.batches()[0]["timestamp"]).cast("timestamp_ntz")
     legacy = clean_legacy_history(legacy_history(spark, data_dir)).where(F.col("start_date") < first_time)
     synced = history_after_cutover(spark, data_dir)
     opening = synced.where(F.col("start_date") == first_time)

@@ -63,6 +63,8 @@ def _code_digest() -> str:
 # Tag of the stored layout and the code that wrote it; part of every output
 # folder's name, so outputs written by other code are never read back.
 LAYOUT = f"v3-{_code_digest()}"
+# Version recorded for the creation of the empty tables, before the first batch.
+INITIAL = 0
 # Partition column separating open and closed rows in a batch's history output.
 PART = "rows"
 
@@ -104,10 +106,33 @@ class SnapshotSync:
         records = [storage.read_json(self.spark, self._path("_commits", n)) for n in names]
         return sorted(records, key=lambda r: r["version"])
 
+    def batches(self) -> list[dict]:
+        """Records of finished batches, without the creation of the empty tables."""
+        return [r for r in self.committed() if r["version"] != INITIAL]
+
     def last_version(self):
         done = self.committed()
         return done[-1]["version"] if done else None
 
+    def create_tables(self) -> bool:
+        """Create the empty current table, feed, drift and history (recorded
+        as version 0) unless they exist.  Returns False when they did."""
+        if storage.exists(self.spark, self._path("_commits", f"{INITIAL:012d}.json")):
+            return False
+        self._empty(self._stored_schema()).write.mode("overwrite").parquet(self._path("current", f"version={INITIAL}"))
+        feed = self._empty(T.StructType([f for f in self.feed_schema().fields if f.name != VERSION]))
+        feed.write.mode("overwrite").parquet(self._path("feed", f"{VERSION}={INITIAL}"))
+        drift_schema = T.StructType(
+            [T.StructField(k, self.schema[k].dataType, True) for k in self.spec.keys]
+            + [T.StructField("columns", T.ArrayType(T.StringType()), True)]
+        )
+        self._empty(drift_schema).write.mode("overwrite").parquet(self._path("drift", f"version={INITIAL}"))
+        history = self._empty(self.history_schema()).withColumn(PART, F.lit("open"))
+        history.write.mode("overwrite").partitionBy(PART).parquet(self._path("history", f"version={INITIAL}"))
+        storage.write_json(self.spark, self._path("_commits", f"{INITIAL:012d}.json"),
+                           {"version": INITIAL, "timestamp": None, "previous": None})
+        return True
+
     # ---- schemas --------------------------------------------------------
     def _ts_type(self) -> T.DataType:
         return T.TimestampNTZType()
@@ -209,6 +234,9 @@ class SnapshotSync:
         reduced to one row per key (a ``_conflict`` column marks keys to skip,
         which keep their prior state).  Returns False when the batch was
         already recorded and nothing was done."""
+        if version <= INITIAL:
+            raise ValueError(f"batch versions must be positive, got {version}")
+        self.create_tables()
         done = self.committed()
         if any(r["version"] == version for r in done):
             return False
