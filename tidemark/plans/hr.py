@@ -59,10 +59,12 @@ PREVIOUS_EXTRACT, NEXT_EXTRACT, FIRST_EXTRACT = 12, 13, 1
 # ---- inputs ---------------------------------------------------------------
 
 def extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed row of every extract attempt."""
     return scan(spark, data_dir, "employee_extracts")
 
 
 def extract_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per extract attempt with its status."""
     return scan(spark, data_dir, "extract_runs")
 
 
@@ -106,6 +108,7 @@ def snapshot_pair(spark: SparkSession, data_dir: str, a: int = PREVIOUS_EXTRACT,
 
 
 def extract_time(spark: SparkSession, data_dir: str, extract_id: int):
+    """The batch time of an extract attempt: when it started."""
     row = extracts(spark, data_dir).where(F.col(ATTEMPT) == extract_id).agg(F.min("extracted_at").alias("t")).first()
     return row["t"]
 
@@ -132,6 +135,7 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- two snapshots (SCD Type 1) -------------------------------------------
 
 def _target(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A target folder tied to the input files and the code version."""
     inputs = [table_path(data_dir, "employee_extracts")]
     return f"{storage.checkpoint_root(spark)}/tidemark/{LAYOUT}/{name}-{storage.fingerprint(spark, inputs)}"
 
@@ -154,26 +158,32 @@ def scd1_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd1_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract 12 as the current table synced to extract 13: new keys inserted, changed rows
+    overwritten, unchanged rows kept as stored, missing keys deleted."""
     a, b = snapshot_pair(spark, data_dir)
     return scd1.merge_current(a, b, EMPLOYEE)
 
 
 def scd1_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of extract 13 that overwrite a stored row of extract 12 because a tracked column changed."""
     a, b = snapshot_pair(spark, data_dir)
     return scd1.updated_rows(a, b, EMPLOYEE)
 
 
 def scd1_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of extract 13 whose keys extract 12 lacks."""
     a, b = snapshot_pair(spark, data_dir)
     return scd1.inserted_rows(a, b, EMPLOYEE)
 
 
 def scd1_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of extract 12 whose keys extract 13 lacks; a sync deletes them."""
     a, b = snapshot_pair(spark, data_dir)
     return scd1.deleted_rows(a, b, EMPLOYEE)
 
 
 def _changed(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """Keys of the two-extract comparison whose tracked values changed, with the changed columns."""
     a, b = snapshot_pair(spark, data_dir)
     c = scd1.compare(a, b, spec).where(F.col(scd1.ACTION) == scd1.UPDATE)
     return c.select(*EMPLOYEE_KEYS, changed_columns(scd1.OLD, scd1.NEW, spec.tracked, spec.null_safe).alias("changed"))
@@ -217,41 +227,50 @@ def typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_version_range(spark: SparkSession, data_dir: str, lo: int = 40, hi: int = 49) -> DataFrame:
+    """Changes of versions ``lo`` to ``hi`` (both included) of the clean change log."""
     return feedops.version_range(log_feed(spark, data_dir), lo, hi)
 
 
 def feed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of the latest version present in the clean change log."""
     return feedops.latest(log_feed(spark, data_dir))
 
 
 def feed_without_preimages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean change log without before-images."""
     return feedops.without_preimages(log_feed(spark, data_dir))
 
 
 def feed_by_type(spark: SparkSession, data_dir: str, types=("insert", "delete")) -> DataFrame:
+    """Changes of the given types from the clean change log."""
     return feedops.by_type(log_feed(spark, data_dir), types)
 
 
 def change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per version: inserts, deletes, updates, rows and distinct keys."""
     return feedops.summary(clean_log(spark, data_dir), EMPLOYEE_KEYS)
 
 
 def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per column changed by each update in the change log, with old and new value as text."""
     columns = [c for c in LOG_IMAGE_COLUMNS if c not in EMPLOYEE_KEYS]
     return feedops.audit_trail(clean_log(spark, data_dir), EMPLOYEE_KEYS, columns)
 
 
 def net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The net effect of the whole change log per key: insert, delete or update."""
     columns = [c for c in LOG_IMAGE_COLUMNS if c not in EMPLOYEE_KEYS]
     return feedops.net_changes(clean_log(spark, data_dir), EMPLOYEE_KEYS, columns, EMPLOYEE_TRACKED)
 
 
 def late_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered rows that landed after a row of a later version, with the version that overtook them."""
     late = feedops.late_rows(change_log(spark, data_dir))
     return late.select("emp_id", "_change_type", "_commit_version", "_ingested_at", "overtaken_by")
 
 
 def approx_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: exact change count and an estimate of the distinct employees changed."""
     return feedops.approx_changed_keys(change_log(spark, data_dir), EMPLOYEE_KEYS)
 
 
@@ -288,22 +307,27 @@ def scd2_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open rows of extract 13 after applying the busiest version of the change log."""
     return scd2.merge_history(seed_history(spark, data_dir), busiest_version(spark, data_dir), EMPLOYEE)
 
 
 def scd2_close_deleted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open rows of extract 13 that the busiest version closes by deleting their key."""
     return scd2.close_deleted(seed_history(spark, data_dir), busiest_version(spark, data_dir), EMPLOYEE)
 
 
 def scd2_close_updated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open rows of extract 13 that the busiest version closes by a tracked update."""
     return scd2.close_updated(seed_history(spark, data_dir), busiest_version(spark, data_dir), EMPLOYEE)
 
 
 def scd2_open_inserted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New open rows for keys the busiest version inserts while they have no open row."""
     return scd2.opened_by_inserts(seed_history(spark, data_dir), busiest_version(spark, data_dir), EMPLOYEE)
 
 
 def scd2_open_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New open rows for every tracked update of the busiest version."""
     h = seed_history(spark, data_dir)
     return scd2.opened_by_updates(busiest_version(spark, data_dir), EMPLOYEE, h.schema[scd2.END].dataType)
 
@@ -311,18 +335,22 @@ def scd2_open_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- the retired system's history -----------------------------------------
 
 def legacy_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retired system's history as stored."""
     return scan(spark, data_dir, "legacy_history")
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full scan of the retired system's history table."""
     return legacy_history(spark, data_dir)
 
 
 def scd2_current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows the retired system's history marks as current."""
     return scd2.current_rows(legacy_history(spark, data_dir))
 
 
 def history_as_of(spark: SparkSession, data_dir: str, at: str = "2021-07-01 00:00:00") -> DataFrame:
+    """The retired system's history as it stood at ``at``."""
     return scd2.as_of(legacy_history(spark, data_dir), F.lit(at).cast("timestamp_ntz"))
 
 
@@ -399,24 +427,29 @@ def incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed the sync wrote, all versions."""
     return run_sync(spark, data_dir).feed()
 
 
 def sync_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history (SCD Type 2) the sync maintains: closed rows of every batch plus the open rows."""
     return run_sync(spark, data_dir).history()
 
 
 def untracked_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch, keys kept as stored although untracked columns differ from the extract."""
     d = run_sync(spark, data_dir).drift()
     return d.select(F.col("version").alias(ATTEMPT), *EMPLOYEE_KEYS, "columns")
 
 
 def employment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of continuous presence per employee, from the synced history."""
     return scd2.spells(sync_history(spark, data_dir), EMPLOYEE_KEYS)
 
 
 def history_between_times(spark: SparkSession, data_dir: str, t1: str = "2024-03-15 00:00:00",
                           t2: str = "2024-10-15 00:00:00") -> DataFrame:
+    """Keys whose tracked values differ between the synced history at ``t1`` and at ``t2``."""
     return scd2.between_times(
         sync_history(spark, data_dir), EMPLOYEE, F.lit(t1).cast("timestamp_ntz"), F.lit(t2).cast("timestamp_ntz")
     )
@@ -493,6 +526,7 @@ def department_totals(spark: SparkSession, data_dir: str):
 
 
 def _records(spark: SparkSession, root: str) -> list[dict]:
+    """Records written under ``root/_commits``."""
     names = [n for n in storage.list_names(spark, f"{root}/_commits") if n.endswith(".json")]
     return [storage.read_json(spark, f"{root}/_commits/{n}") for n in names]
 
