@@ -74,8 +74,6 @@ def unpack(image: str, columns: Sequence[str]) -> list[Column]:
 
 
 def keys_not_null(keys: Sequence[str]) -> Column:
-
-
     """True when none of the key columns is NULL."""
     cond = None
     for k in keys:

@@ -83,8 +83,6 @@ def deduplicate_deliveries(log: DataFrame, ingested: str = INGESTED) -> DataFram
 
 
 def without_ingest_time(log: DataFrame) -> DataFrame:
-
-
     """The feed without its landing-time column."""
     return log.drop(INGESTED) if INGESTED in log.columns else log
 

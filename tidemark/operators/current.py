@@ -118,8 +118,6 @@ def deleted_rows(current: DataFrame, snapshot: DataFrame, spec: TableSpec) -> Da
 
 
 def snapshot_columns(current: DataFrame) -> list[str]:
-
-
     """Output columns of the row-level operators: those of the current table."""
     return list(current.columns)
 

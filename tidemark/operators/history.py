@@ -30,8 +30,6 @@ START, END, CURRENT = "start_date", "end_date", "is_current"
 
 
 def history_columns(spec: TableSpec) -> list[str]:
-
-
     """Columns of a history table in their stored order."""
     return [*spec.keys, *spec.tracked, START, END, CURRENT]
 
@@ -50,8 +48,6 @@ def open_rows(rows: DataFrame, spec: TableSpec, start) -> DataFrame:
 
 
 def start_col_type(rows: DataFrame, start_col: Column) -> str:
-
-
     """Type name of the start-date expression, used for the NULL end date."""
     return rows.select(start_col.alias("_s")).schema["_s"].dataType.simpleString()
 

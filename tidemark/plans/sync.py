@@ -111,7 +111,6 @@ class SnapshotSync:
         return [r for r in self.committed() if r["version"] != INITIAL]
 
     def last_version(self):
-
         """The latest recorded version, or None."""
         done = self.committed()
         return done[-1]["version"] if done else None
@@ -140,7 +139,6 @@ class SnapshotSync:
         return T.TimestampNTZType()
 
     def feed_schema(self) -> T.StructType:
-
         """Schema of the feed: source columns, change type, version and timestamp."""
         return T.StructType(list(self.schema.fields) + [
             T.StructField("_change_type", T.StringType(), True),
@@ -149,7 +147,6 @@ class SnapshotSync:
         ])
 
     def history_schema(self) -> T.StructType:
-
         """Schema of the history: keys, tracked columns and the validity columns."""
         types = {f.name: f.dataType for f in self.schema.fields}
         fields = [T.StructField(c, types[c], True) for c in (*self.spec.keys, *self.spec.tracked)]
@@ -191,7 +188,6 @@ class SnapshotSync:
         return df.select(*self.history_schema().fieldNames())
 
     def open_history(self, version=None) -> DataFrame:
-
         """Open history rows after ``version`` (default: the latest batch)."""
         version = self.last_version() if version is None else version
         return self._history_rows([] if version is None else [version], "open")
@@ -221,7 +217,6 @@ class SnapshotSync:
         return self.open_history(versions[-1]).unionByName(self._history_rows(versions, "closed"))
 
     def drift(self) -> DataFrame:
-
         """Per batch, keys kept although untracked columns differ from the snapshot."""
         folder, versions = self._versions_under("drift")
         schema = T.StructType(

@@ -50,8 +50,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-
-
     """True when ``path`` exists."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
@@ -68,8 +66,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-
-
     """A small text file, or None when it is absent."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -89,15 +85,11 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_json(spark: SparkSession, path: str, value) -> None:
-
-
     """Write a small JSON record."""
     write_text(spark, path, json.dumps(value, sort_keys=True, default=str))
 
 
 def read_json(spark: SparkSession, path: str):
-
-
     """A small JSON record, or None when it is absent."""
     text = read_text(spark, path)
     return None if text is None else json.loads(text)

@@ -287,8 +287,6 @@ def hourly_counts(stream: DataFrame, sink: str, checkpoint: str, lateness: str =
 
 
 def latest_counts(spark: SparkSession, sink: str) -> DataFrame:
-
-
     """The newest count of each hour written by :func:`hourly_counts`."""
     df = spark.read.parquet(sink)
     payload = F.struct("hour_end", "changes", "inserts", "deletes", "updates")
