@@ -356,13 +356,33 @@ def history_as_of(spark: SparkSession, data_dir: str, at: str = "2021-07-01 00:0
 
 # ---- the sync over the extracts -------------------------------------------
 
+def succeeded_attempts(spark: SparkSession, data_dir: str) -> list[int]:
+    """Attempt numbers recorded as succeeded, in order (one row per attempt)."""
+    runs = extract_runs(spark, data_dir).where(F.col("status") == SUCCEEDED).select(ATTEMPT).orderBy(ATTEMPT)
+    return [r[ATTEMPT] for r in runs.collect()]
+
+
+def attempt_times(spark: SparkSession, data_dir: str, attempts: list[int]) -> list[tuple[int, object]]:
+    """(extract_id, batch time) of the given attempts, in order.  The batch
+    time is the attempt's ``extracted_at``; an attempt that read no rows (an
+    empty snapshot) takes its recorded start time.  The attempt filter
+    reaches the scan, so only these attempts' rows are read."""
+    if not attempts:
+        return []
+    landed = (
+        extracts(spark, data_dir).where(F.col(ATTEMPT).isin(attempts))
+        .groupBy(ATTEMPT).agg(F.min("extracted_at").alias("at")).collect()
+    )
+    started = extract_runs(spark, data_dir).where(F.col(ATTEMPT).isin(attempts)).select(ATTEMPT, "started_at").collect()
+    times = {r[ATTEMPT]: r["started_at"] for r in started}
+    times.update({r[ATTEMPT]: r["at"] for r in landed})
+    return [(a, times[a]) for a in sorted(attempts) if times.get(a) is not None]
+
+
 def usable_attempts(spark: SparkSession, data_dir: str) -> list[tuple[int, object]]:
     """(extract_id, batch time) of every attempt recorded as succeeded, in
-    attempt order.  One row per attempt, so collecting it is cheap."""
-    runs = extract_runs(spark, data_dir).where(F.col("status") == SUCCEEDED).select(ATTEMPT)
-    times = extracts(spark, data_dir).groupBy(ATTEMPT).agg(F.min("extracted_at").alias("at"))
-    rows = runs.join(times, ATTEMPT, "inner").orderBy(ATTEMPT).collect()
-    return [(r[ATTEMPT], r["at"]) for r in rows]
+    attempt order."""
+    return attempt_times(spark, data_dir, succeeded_attempts(spark, data_dir))
 
 
 def employee_sync(spark: SparkSession, data_dir: str, on_output=None) -> SnapshotSync:
@@ -382,15 +402,20 @@ def run_sync(spark: SparkSession, data_dir: str, through: int | None = None, eng
     calling this again resumes after the last finished batch.
     """
     engine = engine or employee_sync(spark, data_dir)
-    attempts = usable_attempts(spark, data_dir)
     engine.create_tables()
     done = {r["version"] for r in engine.batches()}
-    pending = [(e, at) for e, at in attempts if e not in done and (through is None or e <= through)]
-    if not pending:
+    todo = [e for e in succeeded_attempts(spark, data_dir) if e not in done and (through is None or e <= through)]
+    if not todo:
         return engine
+    pending = attempt_times(spark, data_dir, todo)
     staged = stage_snapshots(spark, data_dir, engine.root, [e for e, _ in pending])
     for extract_id, at in pending:
-        snapshot = spark.read.schema(staged.schema).parquet(f"{engine.root}/snapshots/{ATTEMPT}={extract_id}")
+        folder = f"{engine.root}/snapshots/{ATTEMPT}={extract_id}"
+        if storage.exists(spark, folder):
+            snapshot = spark.read.schema(staged.schema).parquet(folder)
+        else:
+            # An attempt that read no rows is an empty snapshot: every key goes.
+            snapshot = spark.createDataFrame([], staged.schema)
         engine.sync(snapshot, extract_id, at)
     return engine
 
@@ -406,16 +431,15 @@ def stage_snapshots(spark: SparkSession, data_dir: str, root: str, attempts: lis
 
 
 def require_usable(spark: SparkSession, data_dir: str, extract_id: int) -> None:
-    """Raise unless ``extract_id`` passed validation (status ``succeeded``)."""
-    v = extract_validation(spark, data_dir).where(F.col(ATTEMPT) == extract_id).select("usable").first()
-    if v is None or not v["usable"]:
+    """Raise unless ``extract_id`` is usable, which by :func:`extract_validation`
+    means its recorded status is ``succeeded``."""
+    if extract_id not in succeeded_attempts(spark, data_dir):
         raise ValueError(f"extract attempt {extract_id} is not usable for a sync")
 
 
 def initial_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """First load: the current table built from the first usable extract."""
-    attempts = usable_attempts(spark, data_dir)
-    first = attempts[0][0]
+    first = attempt_times(spark, data_dir, succeeded_attempts(spark, data_dir))[0][0]
     require_usable(spark, data_dir, first)
     engine = run_sync(spark, data_dir, through=first)
     return engine.current(first)
