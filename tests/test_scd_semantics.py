@@ -264,3 +264,15 @@ def test_apply_feed_lets_the_latest_version_win(spark):
     )
     out = sorted(tuple(r) for r in current.apply_feed(cur, feed, ["k"], ["v", "note"]).collect())
     assert out == [(1, "newest", None)]
+
+
+def test_batch_time_defaults_to_one_reading_of_the_clock(spark):
+    s = _sync(spark, KV_SPEC, KV)
+    s.sync(_clean(spark.createDataFrame([(1, "a", None)], KV), KV_SPEC), 1)
+    s.sync(_clean(spark.createDataFrame([(1, "b", None), (2, "c", None)], KV), KV_SPEC), 2)
+    feed_times = {r._commit_timestamp for r in s.feed().where("_commit_version = 2").collect()}
+    assert len(feed_times) == 1
+    (t2,) = feed_times
+    h = s.history()
+    assert {r.start_date for r in h.where("is_current").collect()} == {t2}
+    assert {r.end_date for r in h.where("not is_current").collect()} == {t2}

@@ -31,6 +31,7 @@ distributed.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -234,11 +235,15 @@ class SnapshotSync:
         if self.on_output is not None:
             self.on_output(name, version)
 
-    def sync(self, snapshot: DataFrame, version: int, at) -> bool:
+    def sync(self, snapshot: DataFrame, version: int, at=None) -> bool:
         """Run one batch.  ``snapshot`` is the full source snapshot, already
         reduced to one row per key (a ``_conflict`` column marks keys to skip,
-        which keep their prior state).  Returns False when the batch was
-        already recorded and nothing was done."""
+        which keep their prior state).  ``at`` is the batch time stamped on
+        every change and version; when omitted, the current UTC time is read
+        once, so all outputs of the batch carry the same instant.  Returns
+        False when the batch was already recorded and nothing was done."""
+        if at is None:
+            at = datetime.now(timezone.utc).replace(tzinfo=None)
         if version <= INITIAL:
             raise ValueError(f"batch versions must be positive, got {version}")
         self.create_tables()
