@@ -1,8 +1,9 @@
 """Analytics over history tables and change feeds.
 
 * :func:`temporal_join`: attach to each fact the version in force at its time.
-* :func:`group_totals` / :func:`refresh_totals`: per-group counts and sums
-  of a current table, maintained from a change feed instead of recomputed.
+* :func:`group_totals` / :func:`refresh_totals` / :func:`refresh_totals_through`:
+  per-group counts and sums of a current table, maintained from a change
+  feed (one batch, or several in one pass) instead of recomputed.
 * :func:`approx_quantiles`: approximate percentiles per group.
 * :func:`salary_change_scores`: score changes of a numeric column against
   comparable changes, to flag likely data-entry errors.
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.changes import CHANGE_TYPE, DELETE, INSERT, POST, PRE
+from tidemark.operators.changes import CHANGE_TYPE, DELETE, INSERT, POST, PRE, VERSION
 from tidemark.operators.history import END, START
 
 
@@ -149,3 +150,47 @@ def salary_change_scores(history: DataFrame, keys: Sequence[str], value: str, gr
         F.round(F.exp("log_ratio") - 1, 6).alias("pct_change"), F.round("score", 4).alias("score"),
         flagged.alias("flagged"),
     )
+
+
+def refresh_totals_through(totals: DataFrame, changes: DataFrame, by: Sequence[str], value: str,
+                           versions: Sequence[int]) -> DataFrame:
+    """:func:`refresh_totals` applied batch after batch for several batches in
+    one pass.
+
+    ``totals`` are the stored totals before the first of ``versions``;
+    ``changes`` the feed rows of those versions.  Returns the totals after
+    each version, with a ``version`` column: per group, the stored totals
+    plus the running sum of the signed deltas of each version's feed.  A
+    group's totals are carried to the versions that do not change it; groups
+    that empty out disappear.  Only the changes are aggregated, and the
+    per-group window holds one row per version that touches the group.
+    """
+    by = list(by)
+    versions = sorted(int(v) for v in versions)
+    total, count = f"{value}_total", f"{value}_count"
+    order = F.array(*[F.lit(v).cast("bigint") for v in versions])
+    delta = totals_delta(changes, [*by, VERSION], value).select(
+        *by, (F.array_position(order, F.col(VERSION)) - 1).cast("int").alias("_pos"), "employees", total, count
+    )
+    base = totals.select(*by, F.lit(-1).alias("_pos"), "employees", F.coalesce(F.col(total), F.lit(0)).alias(total), count)
+    steps = base.unionByName(delta)
+    w = Window.partitionBy(*by).orderBy("_pos")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = steps.select(
+        *by, "_pos",
+        F.coalesce(F.lead("_pos").over(w), F.lit(len(versions))).alias("_next"),
+        F.sum("employees").over(upto).alias("employees"),
+        F.sum(total).over(upto).alias(total),
+        F.sum(count).over(upto).alias(count),
+    )
+    spans = running.where(F.col("_next") > F.greatest(F.col("_pos"), F.lit(0))).select(
+        *by, "employees", total, count,
+        F.explode(F.sequence(F.greatest(F.col("_pos"), F.lit(0)), F.col("_next") - 1)).alias("_p"),
+    )
+    return spans.where(F.col("employees") != 0).select(
+        F.element_at(order, F.col("_p") + 1).alias("version"),
+        *by,
+        F.col("employees").cast("bigint").alias("employees"),
+        F.when(F.col(count) > 0, F.col(total)).cast("bigint").alias(total),
+        F.col(count).cast("bigint").alias(count),
+    )

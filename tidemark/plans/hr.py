@@ -19,7 +19,7 @@ from tidemark.operators import changes as feedops
 from tidemark.operators import current as scd1
 from tidemark.operators import history as scd2
 from tidemark.operators import snapshot as snap
-from tidemark.operators.analytics import approx_quantiles, refresh_totals, salary_change_scores
+from tidemark.operators.analytics import approx_quantiles, refresh_totals_through, salary_change_scores
 from tidemark.operators.checks import (
     feed_consistency,
     history_rules,
@@ -529,26 +529,39 @@ def hours_by_department_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_totals(spark: SparkSession, data_dir: str):
     """Per-department headcount and salary totals of the current table,
-    maintained batch by batch from the sync's feed.  Each batch's totals are
-    written to ``aggregates/department/version=<v>`` and recorded, so a rerun
-    resumes after the last recorded batch."""
+    maintained from the sync's feed.  The totals after each batch are the
+    totals after the batch before plus that batch's signed changes; batches
+    not yet aggregated are brought up to date in one pass
+    (:func:`~tidemark.operators.analytics.refresh_totals_through`) and
+    written to ``aggregates/department/version=<v>``, each recorded, so a
+    rerun resumes after the last recorded batch."""
     engine = run_sync(spark, data_dir)
     root = f"{engine.root}/aggregates/department"
-    done = {r["version"] for r in _records(spark, root)}
     schema = "dept_id bigint, employees bigint, salary_total bigint, salary_count bigint"
-    previous = None
-    for record in engine.batches():
-        v = record["version"]
-        if v not in done:
-            totals = spark.createDataFrame([], schema) if previous is None else spark.read.schema(schema).parquet(f"{root}/version={previous}")
-            changes = engine.feed().where(F.col("_commit_version") == v)
-            refresh_totals(totals, changes, ["dept_id"], "salary").write.mode("overwrite").parquet(f"{root}/version={v}")
-            storage.write_json(spark, f"{root}/_commits/{v:012d}.json", {"version": v})
-        previous = v
     versions = [r["version"] for r in engine.batches()]
+    done = {r["version"] for r in _records(spark, root)}
+    pending = [v for v in versions if v not in done]
+    if pending:
+        before = [v for v in versions if v < pending[0]]
+        totals = _totals_at(spark, root, schema, before[-1]) if before else spark.createDataFrame([], schema)
+        changes = engine.feed().where(F.col("_commit_version").isin(pending))
+        out = refresh_totals_through(totals, changes, ["dept_id"], "salary", pending)
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(root)
+        for v in pending:
+            storage.write_json(spark, f"{root}/_commits/{v:012d}.json", {"version": v})
     return root, versions, schema
 
 
+def _totals_at(spark: SparkSession, root: str, schema: str, versions) -> DataFrame:
+    """Stored department totals after the given batch (or batches), read
+    through partition pruning; a batch that left no department has no rows."""
+    versions = versions if isinstance(versions, list) else [versions]
+    if not storage.exists(spark, root):
+        return spark.createDataFrame([], schema + ", version bigint").where(F.lit(False))
+    df = spark.read.schema(schema + ", version bigint").parquet(root)
+    return df.where(F.col("version").isin(versions))
+
+
 def _records(spark: SparkSession, root: str) -> list[dict]:
     """Records written under ``root/_commits``."""
     names = [n for n in storage.list_names(spark, f"{root}/_commits") if n.endswith(".json")]
@@ -558,8 +571,7 @@ def _records(spark: SparkSession, root: str) -> list[dict]:
 def headcount_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Department totals of the current table after each usable extract."""
     root, versions, schema = department_totals(spark, data_dir)
-    paths = [f"{root}/version={v}" for v in versions]
-    df = spark.read.schema(schema + ", version bigint").option("basePath", root).parquet(*paths)
+    df = _totals_at(spark, root, schema, versions)
     return df.select(F.col("version").alias(ATTEMPT), "dept_id", "employees", "salary_total", "salary_count")
 
 
@@ -567,7 +579,7 @@ def incremental_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Department totals after the last usable extract, kept up to date from
     each batch's changes."""
     root, versions, schema = department_totals(spark, data_dir)
-    return spark.read.schema(schema).parquet(f"{root}/version={versions[-1]}")
+    return _totals_at(spark, root, schema, versions[-1]).select("dept_id", "employees", "salary_total", "salary_count")
 
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
