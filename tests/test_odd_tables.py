@@ -1,8 +1,8 @@
 """Jobs on the small tables with NULLs, repeated rows and repeated keys.
 
-Where a key carries two different images of one change, any deterministic
-choice is valid, and Spark and DuckDB order NULL struct fields differently;
-jobs whose result depends on that choice are only run, not compared.
+Where a key carries two different images of one change, the jobs keep the
+greatest image (NULL fields lowest); the reference SQL breaks such ties the
+same way.  Jobs without a fixed result are only run.
 """
 
 from __future__ import annotations
@@ -34,9 +34,16 @@ COMPARED = {
     "temporal_join": hr_sql.TEMPORAL_JOIN_SQL,
     "headcount_by_extract": hr_sql.HEADCOUNT_BY_EXTRACT_SQL,
     "untracked_drift": hr_sql.UNTRACKED_DRIFT_SQL,
+    "audit_trail": hr_sql.AUDIT_TRAIL_SQL,
+    "net_changes": hr_sql.NET_CHANGES_SQL,
+    "scd2_rebuild": hr_sql.SCD2_REBUILD_SQL,
+    "cutover_current": hr_sql.CUTOVER_CURRENT_SQL,
+    "history_after_cutover": hr_sql.HISTORY_AFTER_CUTOVER_SQL,
+    "employment_spells": hr_sql.EMPLOYMENT_SPELLS_SQL,
+    "scd2_merge": hr_sql.SCD2_MERGE_SQL,
+    "extract_landing": hr_sql.EXTRACT_LANDING_SQL,
 }
-RUN_ONLY = ["audit_trail", "net_changes", "scd2_rebuild", "cutover_current", "history_after_cutover",
-            "history_continuation", "salary_change_anomalies", "employment_spells", "scd2_merge"]
+RUN_ONLY = ["history_continuation", "salary_change_anomalies", "approx_salary_quantiles", "approx_changed_keys"]
 
 
 @pytest.fixture(scope="module")

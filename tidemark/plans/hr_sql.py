@@ -198,12 +198,10 @@ WHERE EXISTS (SELECT 1 FROM employee_changes o
 _PAIRS = _LOG + """
 , img AS (
   SELECT emp_id, _commit_version, max(_commit_timestamp) AS ts,
-    max(CASE WHEN _change_type = 'update_preimage'
-        THEN {'fname': fname, 'lname': lname, 'email': email, 'salary': salary, 'dept_id': dept_id,
-              'manager_id': manager_id, 'title': title, 'hire_date': hire_date, 'notes': notes} END) AS pre,
-    max(CASE WHEN _change_type = 'update_postimage'
-        THEN {'fname': fname, 'lname': lname, 'email': email, 'salary': salary, 'dept_id': dept_id,
-              'manager_id': manager_id, 'title': title, 'hire_date': hire_date, 'notes': notes} END) AS post
+    arg_max({'fname': fname, 'lname': lname, 'email': email, 'salary': salary, 'dept_id': dept_id,
+              'manager_id': manager_id, 'title': title, 'hire_date': hire_date, 'notes': notes}, {'fname_n': fname IS NOT NULL, 'fname': fname, 'lname_n': lname IS NOT NULL, 'lname': lname, 'email_n': email IS NOT NULL, 'email': email, 'salary_n': salary IS NOT NULL, 'salary': salary, 'dept_id_n': dept_id IS NOT NULL, 'dept_id': dept_id, 'manager_id_n': manager_id IS NOT NULL, 'manager_id': manager_id, 'title_n': title IS NOT NULL, 'title': title, 'hire_date_n': hire_date IS NOT NULL, 'hire_date': hire_date, 'notes_n': notes IS NOT NULL, 'notes': notes}) FILTER (WHERE _change_type = 'update_preimage') AS pre,
+    arg_max({'fname': fname, 'lname': lname, 'email': email, 'salary': salary, 'dept_id': dept_id,
+              'manager_id': manager_id, 'title': title, 'hire_date': hire_date, 'notes': notes}, {'fname_n': fname IS NOT NULL, 'fname': fname, 'lname_n': lname IS NOT NULL, 'lname': lname, 'email_n': email IS NOT NULL, 'email': email, 'salary_n': salary IS NOT NULL, 'salary': salary, 'dept_id_n': dept_id IS NOT NULL, 'dept_id': dept_id, 'manager_id_n': manager_id IS NOT NULL, 'manager_id': manager_id, 'title_n': title IS NOT NULL, 'title': title, 'hire_date_n': hire_date IS NOT NULL, 'hire_date': hire_date, 'notes_n': notes IS NOT NULL, 'notes': notes}) FILTER (WHERE _change_type = 'update_postimage') AS post
   FROM log WHERE _change_type IN ('update_preimage', 'update_postimage')
   GROUP BY emp_id, _commit_version)
 """
@@ -236,10 +234,10 @@ WHERE pre IS NOT NULL AND post IS NOT NULL AND (
 _EVENTS = _PAIRS + """
 , ev AS (
   SELECT emp_id, _commit_version AS v, max(_commit_timestamp) AS ts,
-    max(CASE WHEN _change_type = 'insert' THEN {'fname': fname, 'lname': lname, 'salary': salary, 'dept_id': dept_id} END) AS ins,
+    arg_max({'fname': fname, 'lname': lname, 'salary': salary, 'dept_id': dept_id}, {'fname_n': fname IS NOT NULL, 'fname': fname, 'lname_n': lname IS NOT NULL, 'lname': lname, 'salary_n': salary IS NOT NULL, 'salary': salary, 'dept_id_n': dept_id IS NOT NULL, 'dept_id': dept_id}) FILTER (WHERE _change_type = 'insert') AS ins,
     coalesce(bool_or(_change_type = 'delete'), FALSE) AS del,
-    max(CASE WHEN _change_type = 'update_preimage' THEN {'fname': fname, 'lname': lname, 'salary': salary, 'dept_id': dept_id} END) AS pre,
-    max(CASE WHEN _change_type = 'update_postimage' THEN {'fname': fname, 'lname': lname, 'salary': salary, 'dept_id': dept_id} END) AS post
+    arg_max({'fname': fname, 'lname': lname, 'salary': salary, 'dept_id': dept_id}, {'fname_n': fname IS NOT NULL, 'fname': fname, 'lname_n': lname IS NOT NULL, 'lname': lname, 'salary_n': salary IS NOT NULL, 'salary': salary, 'dept_id_n': dept_id IS NOT NULL, 'dept_id': dept_id}) FILTER (WHERE _change_type = 'update_preimage') AS pre,
+    arg_max({'fname': fname, 'lname': lname, 'salary': salary, 'dept_id': dept_id}, {'fname_n': fname IS NOT NULL, 'fname': fname, 'lname_n': lname IS NOT NULL, 'lname': lname, 'salary_n': salary IS NOT NULL, 'salary': salary, 'dept_id_n': dept_id IS NOT NULL, 'dept_id': dept_id}) FILTER (WHERE _change_type = 'update_postimage') AS post
   FROM log GROUP BY emp_id, _commit_version),
 ev2 AS (
   SELECT *, (pre IS NOT NULL AND post IS NOT NULL AND (pre.fname IS DISTINCT FROM post.fname
@@ -340,8 +338,8 @@ def _distinct(a: str, b: str, cols) -> str:
 
 
 NET_CHANGES_SQL = _LOG + f"""
-, o AS (SELECT *, row_number() OVER (PARTITION BY emp_id ORDER BY _commit_version, {_ORD}) AS rf,
-              row_number() OVER (PARTITION BY emp_id ORDER BY _commit_version DESC, {_ORD} DESC) AS rl FROM log),
+, o AS (SELECT *, row_number() OVER (PARTITION BY emp_id ORDER BY _commit_version, {_ORD}, fname ASC NULLS FIRST, lname ASC NULLS FIRST, email ASC NULLS FIRST, salary ASC NULLS FIRST, dept_id ASC NULLS FIRST, manager_id ASC NULLS FIRST, title ASC NULLS FIRST, hire_date ASC NULLS FIRST, notes ASC NULLS FIRST) AS rf,
+              row_number() OVER (PARTITION BY emp_id ORDER BY _commit_version DESC, {_ORD} DESC, fname DESC NULLS LAST, lname DESC NULLS LAST, email DESC NULLS LAST, salary DESC NULLS LAST, dept_id DESC NULLS LAST, manager_id DESC NULLS LAST, title DESC NULLS LAST, hire_date DESC NULLS LAST, notes DESC NULLS LAST) AS rl FROM log),
 f AS (SELECT * FROM o WHERE rf = 1), l AS (SELECT * FROM o WHERE rl = 1),
 j AS (SELECT f.emp_id, f._change_type <> 'insert' AS before, l._change_type IN ('insert', 'update_postimage') AS after,
         {_distinct('f', 'l', ['fname', 'lname', 'salary', 'dept_id'])} AS differs,
@@ -353,14 +351,17 @@ FROM j WHERE (NOT before AND after) OR (before AND NOT after) OR (before AND aft
 """
 
 _IMG9 = "{" + ", ".join(f"'{c}': {c}" for c in _NINE) + "}"
+# Sort key of an image: a NULL field sorts below any value, so the greatest
+# image is the one Spark's struct ordering picks.
+_KEY9 = "{" + ", ".join(f"'{c}_n': {c} IS NOT NULL, '{c}': {c}" for c in _NINE) + "}"
 
 FEED_CONSISTENCY_CHECK_SQL = _LOG + f"""
 , ev AS (
   SELECT emp_id, _commit_version AS v, count(*) > count(DISTINCT _change_type) AS conflicting,
-    max(CASE WHEN _change_type = 'update_preimage' THEN {_IMG9} END) AS pre,
-    max(CASE WHEN _change_type = 'update_postimage' THEN {_IMG9} END) AS post,
-    max(CASE WHEN _change_type = 'insert' THEN {_IMG9} END) AS ins,
-    max(CASE WHEN _change_type = 'delete' THEN {_IMG9} END) AS del
+    arg_max({_IMG9}, {_KEY9}) FILTER (WHERE _change_type = 'update_preimage') AS pre,
+    arg_max({_IMG9}, {_KEY9}) FILTER (WHERE _change_type = 'update_postimage') AS post,
+    arg_max({_IMG9}, {_KEY9}) FILTER (WHERE _change_type = 'insert') AS ins,
+    arg_max({_IMG9}, {_KEY9}) FILTER (WHERE _change_type = 'delete') AS del
   FROM log GROUP BY emp_id, _commit_version),
 st AS (
   SELECT *, CASE WHEN post IS NOT NULL THEN 'update_postimage' WHEN ins IS NOT NULL THEN 'insert'
@@ -524,7 +525,7 @@ CUTOVER_CURRENT_SQL = _SYNC + f"""
 , start AS (SELECT emp_id, {", ".join(_NINE)} FROM lastimg JOIN runs r USING (emp_id, run), nmax WHERE r.last_seq = nmax.n),
 log AS (SELECT * EXCLUDE (_ingested_at) FROM employee_changes GROUP BY ALL),
 lastev AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY emp_id ORDER BY _commit_version DESC,
-             CASE _change_type WHEN 'delete' THEN 1 WHEN 'insert' THEN 2 ELSE 3 END DESC) AS rn
+             CASE _change_type WHEN 'delete' THEN 1 WHEN 'insert' THEN 2 ELSE 3 END DESC, fname DESC NULLS LAST, lname DESC NULLS LAST, email DESC NULLS LAST, salary DESC NULLS LAST, dept_id DESC NULLS LAST, manager_id DESC NULLS LAST, title DESC NULLS LAST, hire_date DESC NULLS LAST, notes DESC NULLS LAST) AS rn
            FROM log WHERE _change_type <> 'update_preimage') WHERE rn = 1)
 SELECT emp_id, {", ".join(_NINE)} FROM start WHERE emp_id NOT IN (SELECT emp_id FROM lastev)
 UNION ALL
@@ -539,7 +540,7 @@ STREAM_HISTORY_SQL = SCD2_REBUILD_SQL
 
 STREAM_CURRENT_STATE_SQL = _LOG + f"""
 , lastev AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY emp_id ORDER BY _commit_version DESC,
-             CASE _change_type WHEN 'delete' THEN 1 WHEN 'insert' THEN 2 ELSE 3 END DESC) AS rn
+             CASE _change_type WHEN 'delete' THEN 1 WHEN 'insert' THEN 2 ELSE 3 END DESC, fname DESC NULLS LAST, lname DESC NULLS LAST, email DESC NULLS LAST, salary DESC NULLS LAST, dept_id DESC NULLS LAST, manager_id DESC NULLS LAST, title DESC NULLS LAST, hire_date DESC NULLS LAST, notes DESC NULLS LAST) AS rn
            FROM log WHERE _change_type <> 'update_preimage') WHERE rn = 1)
 SELECT emp_id, {", ".join(_NINE)} FROM lastev WHERE _change_type IN ('insert', 'update_postimage')
 """
@@ -558,10 +559,10 @@ _EV_BODY = """
 clog AS (SELECT * EXCLUDE (_ingested_at), min(_ingested_at) AS _ingested_at FROM employee_changes GROUP BY ALL),
 cev AS (
   SELECT emp_id, _commit_version AS v, max(_commit_timestamp) AS ts,
-    max(CASE WHEN _change_type = 'insert' THEN {'fname': fname, 'lname': lname, 'salary': salary, 'dept_id': dept_id} END) AS ins,
+    arg_max({'fname': fname, 'lname': lname, 'salary': salary, 'dept_id': dept_id}, {'fname_n': fname IS NOT NULL, 'fname': fname, 'lname_n': lname IS NOT NULL, 'lname': lname, 'salary_n': salary IS NOT NULL, 'salary': salary, 'dept_id_n': dept_id IS NOT NULL, 'dept_id': dept_id}) FILTER (WHERE _change_type = 'insert') AS ins,
     coalesce(bool_or(_change_type = 'delete'), FALSE) AS del,
-    max(CASE WHEN _change_type = 'update_preimage' THEN {'fname': fname, 'lname': lname, 'salary': salary, 'dept_id': dept_id} END) AS pre,
-    max(CASE WHEN _change_type = 'update_postimage' THEN {'fname': fname, 'lname': lname, 'salary': salary, 'dept_id': dept_id} END) AS post
+    arg_max({'fname': fname, 'lname': lname, 'salary': salary, 'dept_id': dept_id}, {'fname_n': fname IS NOT NULL, 'fname': fname, 'lname_n': lname IS NOT NULL, 'lname': lname, 'salary_n': salary IS NOT NULL, 'salary': salary, 'dept_id_n': dept_id IS NOT NULL, 'dept_id': dept_id}) FILTER (WHERE _change_type = 'update_preimage') AS pre,
+    arg_max({'fname': fname, 'lname': lname, 'salary': salary, 'dept_id': dept_id}, {'fname_n': fname IS NOT NULL, 'fname': fname, 'lname_n': lname IS NOT NULL, 'lname': lname, 'salary_n': salary IS NOT NULL, 'salary': salary, 'dept_id_n': dept_id IS NOT NULL, 'dept_id': dept_id}) FILTER (WHERE _change_type = 'update_postimage') AS post
   FROM clog GROUP BY emp_id, _commit_version),
 cev2 AS (
   SELECT *, (pre IS NOT NULL AND post IS NOT NULL AND (pre.fname IS DISTINCT FROM post.fname
