@@ -14,7 +14,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from tidemark.session import get_session  # noqa: E402
+from tidemark.session import get_session
 
 TABLES = [
     "employee_extracts", "extract_runs", "employee_changes", "legacy_history", "timesheets",
