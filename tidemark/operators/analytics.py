@@ -194,3 +194,35 @@ def refresh_totals_through(totals: DataFrame, changes: DataFrame, by: Sequence[s
         F.when(F.col(count) > 0, F.col(total)).cast("bigint").alias(total),
         F.col(count).cast("bigint").alias(count),
     )
+
+
+def group_flows(feed: DataFrame, keys: Sequence[str], group: str) -> DataFrame:
+    """Per version and group value: keys that joined and keys that left.
+
+    An insert joins its group and a delete leaves it; an update whose group
+    value changed (NULL equal to NULL) leaves the old group and joins the
+    new one, while an update inside one group moves nobody.  ``net`` is
+    joiners minus leavers.  One aggregation per (key, version) pairs the
+    update images; the flows are then summed per (version, group).
+    """
+    keys = list(keys)
+    t = F.col(CHANGE_TYPE)
+    per_change = feed.groupBy(*keys, VERSION).agg(
+        F.max(F.when(t == INSERT, F.struct(F.col(group).alias("g")))).alias("_ins"),
+        F.max(F.when(t == DELETE, F.struct(F.col(group).alias("g")))).alias("_del"),
+        F.max(F.when(t == PRE, F.struct(F.col(group).alias("g")))).alias("_pre"),
+        F.max(F.when(t == POST, F.struct(F.col(group).alias("g")))).alias("_post"),
+    )
+    moved = F.col("_pre").isNotNull() & F.col("_post").isNotNull() & ~F.col("_pre.g").eqNullSafe(F.col("_post.g"))
+    moves = F.array_compact(F.array(
+        F.when(F.col("_ins").isNotNull(), F.struct(F.col("_ins.g").alias("g"), F.lit(1).alias("d"))),
+        F.when(F.col("_del").isNotNull(), F.struct(F.col("_del.g").alias("g"), F.lit(-1).alias("d"))),
+        F.when(moved, F.struct(F.col("_post.g").alias("g"), F.lit(1).alias("d"))),
+        F.when(moved, F.struct(F.col("_pre.g").alias("g"), F.lit(-1).alias("d"))),
+    ))
+    flows = per_change.select(VERSION, F.explode(moves).alias("_m")).select(VERSION, F.col("_m.g").alias(group), F.col("_m.d").alias("d"))
+    return flows.groupBy(VERSION, group).agg(
+        F.count_if(F.col("d") > 0).cast("bigint").alias("joiners"),
+        F.count_if(F.col("d") < 0).cast("bigint").alias("leavers"),
+        F.sum("d").cast("bigint").alias("net"),
+    )

@@ -777,3 +777,11 @@ def employee_backfill(spark: SparkSession, data_dir: str):
 def employee_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history the sync would build, from all archived extracts at once."""
     return employee_backfill(spark, data_dir)[2]
+
+
+def department_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per usable extract and department: employees who joined (hired,
+    returned or moved in) and who left (gone or moved out), from the sync's
+    feed."""
+    flows = analytics.group_flows(sync_change_feed(spark, data_dir), EMPLOYEE_KEYS, "dept_id")
+    return flows.select(F.col("_commit_version").alias(ATTEMPT), "dept_id", "joiners", "leavers", "net")

@@ -637,3 +637,24 @@ SELECT emp_id, CASE WHEN counted THEN post.fname ELSE ins.fname END, CASE WHEN c
   ts, next_close, next_close IS NULL
 FROM y WHERE counted OR (ins IS NOT NULL AND NOT prev_open)
 """
+
+# Joiners and leavers per extract and department, from the sync's feed.
+DEPARTMENT_FLOWS_SQL = (
+    "WITH feed AS (" + SYNC_CHANGE_FEED_SQL.strip() + """),
+ch AS (
+  SELECT emp_id, _commit_version AS v,
+    max(CASE WHEN _change_type = 'insert' THEN 1 ELSE 0 END) AS ins,
+    max(CASE WHEN _change_type = 'delete' THEN 1 ELSE 0 END) AS del,
+    max(CASE WHEN _change_type = 'insert' OR _change_type = 'update_postimage' THEN dept_id END) AS new_dept,
+    max(CASE WHEN _change_type = 'delete' OR _change_type = 'update_preimage' THEN dept_id END) AS old_dept,
+    max(CASE WHEN _change_type = 'update_postimage' THEN 1 ELSE 0 END) AS upd
+  FROM feed GROUP BY emp_id, _commit_version),
+m AS (
+  SELECT v, new_dept AS dept_id, 1 AS d FROM ch WHERE ins = 1
+  UNION ALL SELECT v, old_dept, -1 FROM ch WHERE del = 1
+  UNION ALL SELECT v, new_dept, 1 FROM ch WHERE upd = 1 AND old_dept IS DISTINCT FROM new_dept
+  UNION ALL SELECT v, old_dept, -1 FROM ch WHERE upd = 1 AND old_dept IS DISTINCT FROM new_dept)
+SELECT v AS extract_id, dept_id, count(*) FILTER (WHERE d > 0)::BIGINT AS joiners,
+  count(*) FILTER (WHERE d < 0)::BIGINT AS leavers, sum(d)::BIGINT AS net
+FROM m GROUP BY v, dept_id
+""")
