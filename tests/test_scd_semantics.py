@@ -19,10 +19,6 @@ EMP_SPEC = TableSpec(["emp_id"], ["fname", "lname", "salary", "dept_id"])
 KV = "k int, v string, note string"
 KV_SPEC = TableSpec(["k"], ["v"])
 
-# The ten-employee demo: salaries and departments per key.
-DEMO_SALARY = [50000, 60000, 55000, 70000, 65000, 45000, 80000, 75000, 60000, 85000]
-DEMO_DEPT = [101, 102, 101, 103, 102, 101, 103, 102, 101, 103]
-
 
 def _sync(spark, spec, schema):
     root = f"{tempfile.mkdtemp(prefix='tidemark-test-')}/{uuid.uuid4().hex}"
@@ -33,36 +29,24 @@ def _clean(df, spec):
     return snapshot.one_row_per_key(df, spec.keys)
 
 
-def demo_batches(spark):
-    rows1 = [(i, f"first_{i}", f"last_{i}", s, d) for i, s, d in zip(range(1, 11), DEMO_SALARY, DEMO_DEPT)]
-    rows2 = [r for r in rows1 if r[0] != 2]
-    rows2 = [(1, "first_1", "last_1", 65001, 101) if r[0] == 1 else r for r in rows2]
-    rows2.append((15, "first_15", "last_15", 4000, 101))
-    return spark.createDataFrame(rows1, EMP), spark.createDataFrame(rows2, EMP)
-
-
-def test_demo_scenario(spark):
-    b1, b2 = demo_batches(spark)
+def test_two_snapshots_of_a_staff_table(spark):
+    # Made-up staff: between the snapshots, Ines moves, Odo leaves, Pia joins and Kai stays as he is.
+    first = [(7, "Ines", "Varga", 3100, 4), (8, "Odo", "Lind", 2700, 4), (9, "Kai", "Moreau", 3900, 6)]
+    second = [(7, "Ines", "Varga", 3100, 6), (9, "Kai", "Moreau", 3900, 6), (12, "Pia", "Sorel", 2500, 4)]
     s = _sync(spark, EMP_SPEC, EMP)
-    s.sync(_clean(b1, EMP_SPEC), 1, T1)
-    assert s.current().count() == 10
-    assert s.current().agg(F.sum("salary")).first()[0] == 645000
-    assert s.feed().count() == 10
-    s.sync(_clean(b2, EMP_SPEC), 2, T2)
-    cur = s.current()
-    assert cur.count() == 10
-    assert cur.agg(F.sum("salary")).first()[0] == 604001
-    feed2 = {(r.emp_id, r.salary, r._change_type) for r in s.feed().where("_commit_version = 2").collect()}
-    assert feed2 == {(1, 50000, "update_preimage"), (1, 65001, "update_postimage"), (2, 60000, "delete"), (15, 4000, "insert")}
-    h = s.history()
-    assert h.count() == 12
-    assert h.where("is_current").count() == 10
-    rows = {(r.emp_id, r.salary, r.start_date, r.end_date, r.is_current) for r in h.where("emp_id in (1, 2, 15)").collect()}
+    s.sync(_clean(spark.createDataFrame(first, EMP), EMP_SPEC), 1, T1)
+    assert {tuple(r) for r in s.current().select("emp_id", "dept_id").collect()} == {(7, 4), (8, 4), (9, 6)}
+    s.sync(_clean(spark.createDataFrame(second, EMP), EMP_SPEC), 2, T2)
+    assert {tuple(r) for r in s.current().select("emp_id", "dept_id").collect()} == {(7, 6), (9, 6), (12, 4)}
+    changed = {(r.emp_id, r.dept_id, r._change_type) for r in s.feed().where("_commit_version = 2").collect()}
+    assert changed == {(7, 4, "update_preimage"), (7, 6, "update_postimage"), (8, 4, "delete"), (12, 4, "insert")}
+    rows = {(r.emp_id, r.dept_id, r.start_date, r.end_date, r.is_current) for r in s.history().collect()}
     assert rows == {
-        (1, 50000, T1, T2, False),
-        (1, 65001, T2, None, True),
-        (2, 60000, T1, T2, False),
-        (15, 4000, T2, None, True),
+        (7, 4, T1, T2, False),
+        (7, 6, T2, None, True),
+        (8, 4, T1, T2, False),
+        (9, 6, T1, None, True),
+        (12, 4, T2, None, True),
     }
 
 

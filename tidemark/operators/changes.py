@@ -258,7 +258,7 @@ def late_rows(log: DataFrame, ingested: str = INGESTED) -> DataFrame:
     return matched.where(F.col("overtaken_by") > F.col(VERSION)).select(*log.columns, "overtaken_by")
 
 
-def approx_changed_keys(log: DataFrame, keys: Sequence[str], rsd: float = 0.02) -> DataFrame:
+def approx_changed_keys(log: DataFrame, keys: Sequence[str], rsd: float = 0.01) -> DataFrame:
     """Per month of ``_commit_timestamp``: the exact number of changes after
     removing redeliveries and an estimate (HyperLogLog++, relative standard
     deviation ``rsd``) of the number of distinct keys changed."""

@@ -135,7 +135,7 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- two snapshots (SCD Type 1) -------------------------------------------
 
 def _target(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A target folder tied to the input files and the code version."""
+    """A target folder tied to the input files."""
     inputs = [table_path(data_dir, "employee_extracts")]
     return f"{storage.checkpoint_root(spark)}/tidemark/{LAYOUT}/{name}-{storage.fingerprint(spark, inputs)}"
 
@@ -376,7 +376,10 @@ def attempt_times(spark: SparkSession, data_dir: str, attempts: list[int]) -> li
     started = extract_runs(spark, data_dir).where(F.col(ATTEMPT).isin(attempts)).select(ATTEMPT, "started_at").collect()
     times = {r[ATTEMPT]: r["started_at"] for r in started}
     times.update({r[ATTEMPT]: r["at"] for r in landed})
-    return [(a, times[a]) for a in sorted(attempts) if times.get(a) is not None]
+    unknown = [a for a in sorted(attempts) if times.get(a) is None]
+    if unknown:
+        raise ValueError(f"extract attempts {unknown} succeeded but have neither rows nor a start time")
+    return [(a, times[a]) for a in sorted(attempts)]
 
 
 def usable_attempts(spark: SparkSession, data_dir: str) -> list[tuple[int, object]]:
@@ -386,11 +389,41 @@ def usable_attempts(spark: SparkSession, data_dir: str) -> list[tuple[int, objec
 
 
 def employee_sync(spark: SparkSession, data_dir: str, on_output=None) -> SnapshotSync:
-    """The sync engine for the employee extracts, stored under the checkpoint
-    folder in a place tied to the exact input files."""
+    """The sync engine for the employee extracts of a data folder, stored under
+    the checkpoint folder.  New extracts continue what is stored there."""
+    home = f"{storage.checkpoint_root(spark)}/tidemark/{LAYOUT}/employee-sync-{storage.place_name(data_dir)}"
+    return SnapshotSync(spark, f"{home}/{_generation(spark, data_dir, home)}", EMPLOYEE, EMPLOYEE_SCHEMA, on_output=on_output)
+
+
+def extract_digests(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """A digest of each succeeded attempt's rows, in any order."""
+    rows = extracts(spark, data_dir).select(ATTEMPT, F.xxhash64("*").alias("h"))
+    found = rows.groupBy(ATTEMPT).agg(
+        F.concat_ws("-", F.count("*"), F.bit_xor("h"), F.sum(F.pmod("h", F.lit(2**31)))).alias("digest")
+    )
+    digests = {r[ATTEMPT]: r["digest"] for r in found.collect()}
+    return {str(a): digests.get(a, "no rows") for a in succeeded_attempts(spark, data_dir)}
+
+
+def _generation(spark: SparkSession, data_dir: str, home: str) -> int:
+    """Number of the stored sync that the landed extracts continue.
+
+    Each batch builds on the one before.  So when an extract that was seen
+    before has changed or is gone, or one arrives after later ones, a new
+    sync starts from the first extract, and the results are as if all had
+    come in order.  Rows are read for this only when the files have changed.
+    """
     inputs = [table_path(data_dir, "employee_extracts"), table_path(data_dir, "extract_runs")]
-    root = f"{storage.checkpoint_root(spark)}/tidemark/{LAYOUT}/employee-sync-{storage.fingerprint(spark, inputs)}"
-    return SnapshotSync(spark, root, EMPLOYEE, EMPLOYEE_SCHEMA, on_output=on_output)
+    files = storage.fingerprint(spark, inputs)
+    known = storage.read_json(spark, f"{home}/_extracts.json") or {"files": None, "digests": {}, "generation": 0}
+    if known["files"] == files:
+        return known["generation"]
+    digests, before = extract_digests(spark, data_dir), known["digests"]
+    unchanged = all(digests.get(a) == d for a, d in before.items())
+    in_order = not before or all(int(a) > max(map(int, before)) for a in digests if a not in before)
+    generation = known["generation"] + (0 if unchanged and in_order else 1)
+    storage.write_json(spark, f"{home}/_extracts.json", {"files": files, "digests": digests, "generation": generation})
+    return generation
 
 
 def run_sync(spark: SparkSession, data_dir: str, through: int | None = None, engine: SnapshotSync | None = None) -> SnapshotSync:
@@ -589,7 +622,8 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- from extracts to the change log: the cutover --------------------------
 
-VERSIONS_PER_RANGE = 30
+# Versions applied at once; a smaller number writes the state more often.
+VERSIONS_PER_RANGE = 10_000
 
 
 def _log_versions(spark: SparkSession, data_dir: str) -> list[int]:
@@ -597,23 +631,31 @@ def _log_versions(spark: SparkSession, data_dir: str) -> list[int]:
     return [r[0] for r in change_log(spark, data_dir).select(feedops.VERSION).distinct().orderBy(feedops.VERSION).collect()]
 
 
-def _apply_in_ranges(spark: SparkSession, root: str, versions: list[int], start: DataFrame, schema: str,
+def _log_digest(log: DataFrame, through: int) -> str:
+    """A digest of the log's changes up to a version, in any order."""
+    rows = log.where(F.col(feedops.VERSION) <= through).select(F.xxhash64("*").alias("h"))
+    return rows.agg(F.concat_ws("-", F.count("*"), F.bit_xor("h"))).first()[0]
+
+
+def _apply_in_ranges(spark: SparkSession, root: str, log: DataFrame, versions: list[int], start: DataFrame, schema: str,
                      apply) -> DataFrame:
     """Apply the change log in ranges of versions, writing the state after
     each range and recording the last applied version, so a restart resumes
-    after the last recorded range and no version is applied twice."""
+    after the last recorded range and no version is applied twice.  When
+    changes of applied versions have arrived late, all are applied anew."""
     state_path = None
     record = storage.read_json(spark, f"{root}/_applied.json")
-    last = record["version"] if record else None
-    if last is not None:
-        state_path = record["path"]
+    last = None
+    if record and record["digest"] == _log_digest(log, record["version"]):
+        last, state_path = record["version"], record["path"]
     pending = [v for v in versions if last is None or v > last]
     for i in range(0, len(pending), VERSIONS_PER_RANGE):
         chunk = pending[i:i + VERSIONS_PER_RANGE]
         state = start if state_path is None else spark.read.schema(schema).parquet(state_path)
-        out = f"{root}/through={chunk[-1]}"
+        digest = _log_digest(log, chunk[-1])
+        out = f"{root}/through={chunk[-1]}-{storage.place_name(digest)}"
         apply(state, chunk[0], chunk[-1]).write.mode("overwrite").parquet(out)
-        storage.write_json(spark, f"{root}/_applied.json", {"version": chunk[-1], "path": out})
+        storage.write_json(spark, f"{root}/_applied.json", {"version": chunk[-1], "path": out, "digest": digest})
         state_path = out
     if state_path is None:
         return start
@@ -627,29 +669,27 @@ def cutover_current(spark: SparkSession, data_dir: str) -> DataFrame:
     engine = run_sync(spark, data_dir)
     start = engine.current().select(*LOG_IMAGE_COLUMNS)
     log = log_feed(spark, data_dir)
-    inputs = [table_path(data_dir, "employee_changes")]
-    root = f"{engine.root}/cutover-current-{storage.fingerprint(spark, inputs)}"
+    root = f"{engine.root}/cutover-current-after={engine.batches()[-1]['version']}"
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in start.schema.fields)
 
     def apply(state, lo, hi):
         return scd1.apply_feed(state, feedops.version_range(log, lo, hi), EMPLOYEE_KEYS, columns)
 
-    return _apply_in_ranges(spark, root, _log_versions(spark, data_dir), start, schema, apply)
+    return _apply_in_ranges(spark, root, log, _log_versions(spark, data_dir), start, schema, apply)
 
 
 def history_after_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2024 history continued with every version of the change log."""
     engine = run_sync(spark, data_dir)
     log = log_feed(spark, data_dir)
-    inputs = [table_path(data_dir, "employee_changes")]
-    root = f"{engine.root}/history-cutover-{storage.fingerprint(spark, inputs)}"
+    root = f"{engine.root}/history-cutover-after={engine.batches()[-1]['version']}"
     start = engine.history()
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in start.schema.fields)
 
     def apply(state, lo, hi):
         return scd2.continue_history(state, feedops.version_range(log, lo, hi), EMPLOYEE)
 
-    return _apply_in_ranges(spark, root, _log_versions(spark, data_dir), start, schema, apply)
+    return _apply_in_ranges(spark, root, log, _log_versions(spark, data_dir), start, schema, apply)
 
 
 def salary_change_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

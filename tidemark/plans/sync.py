@@ -48,22 +48,10 @@ from tidemark.spec import TableSpec
 
 # Start of each live key's open history version, kept beside the current row.
 VALID_FROM = "_valid_from"
-def _code_digest() -> str:
-    """A short digest of the library's own source files."""
-    import hashlib
-    import pathlib
-
-    package = pathlib.Path(__file__).resolve().parent.parent
-    h = hashlib.sha1()
-    for path in sorted(package.rglob("*.py")):
-        h.update(path.relative_to(package).as_posix().encode())
-        h.update(path.read_bytes())
-    return h.hexdigest()[:10]
-
-
-# Tag of the stored layout and the code that wrote it; part of every output
-# folder's name, so outputs written by other code are never read back.
-LAYOUT = f"v3-{_code_digest()}"
+
+# Number of the stored layout, part of every output folder's name.  Raise it when outputs
+# written by earlier code can't be continued any more.
+LAYOUT = "v4"
 # Version recorded for the creation of the empty tables, before the first batch.
 INITIAL = 0
 # Partition column separating open and closed rows in a batch's history output.

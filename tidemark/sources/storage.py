@@ -55,6 +55,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder, as a table of several files is."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def place_name(path: str) -> str:
+    """A short name for a data folder.  It stays the same while data arrives there."""
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:16]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, replacing any file of that name."""
     fs, p = _fs(spark, path)

@@ -1,11 +1,11 @@
 """Streaming jobs over the HR change log.
 
-The change log lands as Parquet files in the data folder; each job follows
-it as a stream (only files named like the change log), runs until every
-landed file is processed, and returns what its sink holds.  Sinks and
-checkpoints live under the checkpoint folder, named after a fingerprint of
-the landed files, so running a job again resumes from its checkpoint and
-finds nothing new.
+The change log is a folder that Parquet files land in, or a single file.  Each
+job follows it as a stream, runs until every landed file is processed, and
+returns what its sink holds.  Sinks and checkpoints live under the checkpoint
+folder, named after the data folder, so a later run resumes from its
+checkpoint and reads only files that have landed since.  A log that is a
+single file is replaced as a whole, and starts anew when it is.
 """
 
 from __future__ import annotations
@@ -24,12 +24,16 @@ LOG_FILE = "employee_changes.parquet"
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = table_path(data_dir, "employee_changes")
+    if storage.is_folder(spark, folder):
+        return streams.read_landed(spark, folder, CHANGE_LOG_SCHEMA)
     return streams.read_landed(spark, data_dir, CHANGE_LOG_SCHEMA, file_glob=LOG_FILE)
 
 
 def _home(spark: SparkSession, data_dir: str, name: str) -> str:
-    fp = storage.fingerprint(spark, [table_path(data_dir, "employee_changes")])
-    return f"{storage.checkpoint_root(spark)}/tidemark/{LAYOUT}/streams/{name}-{fp}"
+    log = table_path(data_dir, "employee_changes")
+    place = storage.place_name(data_dir) if storage.is_folder(spark, log) else storage.fingerprint(spark, [log])
+    return f"{storage.checkpoint_root(spark)}/tidemark/{LAYOUT}/streams/{name}-{place}"
 
 
 def _run(query) -> None:
@@ -42,9 +46,8 @@ def publish_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change forwarded once to an append-only sink partitioned by version."""
     home = _home(spark, data_dir, "publish")
     _run(streams.publish(_landed(spark, data_dir), f"{home}/sink", f"{home}/_checkpoint"))
-    schema = CHANGE_LOG_SCHEMA
-    cols = [f.name for f in schema.fields if f.name != INGESTED]
-    return spark.read.parquet(f"{home}/sink").select(*cols)
+    cols = [c for c in CHANGE_LOG_SCHEMA.fieldNames() if c != INGESTED]
+    return spark.read.schema(CHANGE_LOG_SCHEMA).parquet(f"{home}/sink").select(*cols)
 
 
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +55,7 @@ def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     partitioned by version."""
     home = _home(spark, data_dir, "feed")
     _run(streams.ingest_feed(_landed(spark, data_dir), f"{home}/feed", f"{home}/_checkpoint"))
-    return spark.read.parquet(f"{home}/feed").select(*CHANGE_LOG_SCHEMA.fieldNames())
+    return spark.read.schema(CHANGE_LOG_SCHEMA).parquet(f"{home}/feed").select(*CHANGE_LOG_SCHEMA.fieldNames())
 
 
 def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
