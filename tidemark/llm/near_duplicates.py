@@ -144,7 +144,8 @@ def connected(links: DataFrame) -> DataFrame:
     Each turn gives every node the smallest label among its neighbours and then that
     label's own label, so the number of turns grows with the logarithm of the longest chain.
     """
-    both = stored(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = stored(links.select(F.inline(ways)).distinct())
     labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m")).select("node", F.least("node", "m").alias("component")))
     while True:
         near = both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("component").alias("near"))
