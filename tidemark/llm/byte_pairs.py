@@ -23,7 +23,7 @@ from tidemark.llm.tokens import PIECES, WordEncoder
 # Pieces that one recursive query contracts; bounds its memory.
 QUERY_PIECES = 20_000
 # Ids that one query decodes.
-QUERY_IDS = 2_000_000
+QUERY_IDS = 1_000_000
 
 # start has a row for each byte: piece, pos, next (the position after it) and token.  Positions are
 # unique in a query, with a gap between pieces.  merges has, by a pair's number, the token made of it,

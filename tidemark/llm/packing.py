@@ -186,6 +186,7 @@ def pack(
                 placed(packer.add((doc_id, ids), len(ids) // 4, prompt or 0))
                 if len(rows) >= 5000:
                     yield flushed()
+        encoder.forget()
         placed(packer.rest())
         yield flushed()
 

@@ -8,7 +8,9 @@ worker needs to encode a word only the first time it meets it.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
+import pyarrow as pa
 import regex
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, symbols, white space.
@@ -18,10 +20,10 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = regex.compile(SPLIT_PATTERN.replace(r"[^\s", f"[^{_SPACE}").replace(r"\s", f"[{_SPACE}]").replace(r"\S", f"[^{_SPACE}]"))
 _WORDS = regex.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
-# Distinct words that a worker remembers; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 1_000_000
+# Words that a worker remembers at most.  Beyond it, it keeps the first ones only: common words come early.
+REMEMBERED_WORDS, KEPT_WORDS = 700_000, 550_000
 # Characters that are split and looked up at a time.
-PORTION = 4_000_000
+PORTION = 5_000_000
 
 
 def _single_spaced(text: str) -> bool:
@@ -44,6 +46,12 @@ class WordEncoder:
         # By word, for words that follow a space; a word on a new line has that line end before it.
         self._spaced: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        """Free the remembered words; Spark's Python workers live on and do other work."""
+        self._exact.clear()
+        self._spaced.clear()
+        pa.default_memory_pool().release_unused()
+
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text, packed like those of a word."""
         portion, size = [], 0
@@ -63,9 +71,11 @@ class WordEncoder:
                 split.append(([first], rest))
             else:
                 split.append((_WORDS.findall(text), []))
-        if len(self._exact) + len(self._spaced) > REMEMBERED_WORDS:
-            self._exact.clear()
-            self._spaced.clear()
+        for known in (self._exact, self._spaced):
+            if len(known) > REMEMBERED_WORDS:
+                kept = dict(islice(known.items(), KEPT_WORDS))
+                known.clear()
+                known.update(kept)
         exact = list({w for words, _ in split for w in words if w not in self._exact})
         spaced = list(set().union(*(rest for _, rest in split)).difference(self._spaced))
         ids = self._encode_words(exact + [w if w[0] == "\n" else " " + w for w in spaced])

@@ -10,26 +10,12 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-# Words remembered by a Python worker; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 1_000_000
-
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _Numbers(dict):
-    def __missing__(self, word: bytes) -> int:
-        number = self[word] = xxhash.xxh3_64_intdigest(word)
-        return number
-
-
-_numbers = _Numbers()
-
-
 def word_numbers(words: list[bytes]) -> np.ndarray:
     """A 64-bit number for each word; equal words have equal numbers."""
-    if len(_numbers) > REMEMBERED_WORDS:
-        _numbers.clear()
-    return np.fromiter(map(_numbers.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
