@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.common import stored, with_small_side
+
 # Paths of a host that are kept, by votes; a page with none of them uses its own best container.
 HOST_PATHS = 20
 
@@ -144,6 +146,9 @@ class PageParser(HTMLParser):
 
 def parse(html: str) -> PageParser:
     """The containers and text of a page; markup that is cut off at the end is ignored."""
+    last = html.rfind("<")
+    if last > html.rfind(">") and (html[last + 1 : last + 2].isalpha() or html[last + 1 : last + 2] in ("/", "!")):
+        html = html[:last]
     page = PageParser()
     page.feed(html)
     page.close()
@@ -200,7 +205,8 @@ def extract(pages: DataFrame, id_column: str = "page_id", url_column: str = "url
 
     votes = rows.select("host", vote("html").alias("path")).where("path is not null").groupBy("host", "path").count()
     ranked = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("count")).alias("votes"), "path"))), 1, HOST_PATHS)
-    winners = votes.groupBy("host").agg(ranked["path"].alias("paths"))
+    winners = stored(votes.groupBy("host").agg(ranked["path"].alias("paths")))
+    winners = with_small_side(winners, HOST_PATHS * winners.count())
 
     def taken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
