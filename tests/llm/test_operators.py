@@ -98,8 +98,11 @@ def test_byte_pairs_equal_the_library_and_decode_to_the_text(spark, tokenizers_d
         ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, lines)}
     library = tiktoken.Encoding("test", pat_str=tokens.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = [r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").limit(200).collect()] + ODD_TEXTS
-    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", byte_pairs.encode("text", path).alias("ids"))
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(
+        "text", byte_pairs.encode("text", path).alias("ids"), byte_pairs.round_trip("text", path).alias("trip")
+    )
     for r in rows.select("*", byte_pairs.decode("ids", path).alias("decoded")).collect():
+        assert (r.trip.ids, r.trip.decoded) == (r.ids, r.decoded)
         assert np.frombuffer(r.ids, "<u4").tolist() == library.encode_ordinary(r.text or "")
         assert bytes(r.decoded) == (r.text or "").encode()
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 from functools import lru_cache
+from itertools import chain
 
 import duckdb
 import numpy as np
@@ -88,12 +89,13 @@ class BytePairs:
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The packed ids of each word; words are split further where the pattern says so."""
-        split = [[p.encode() for p in PIECES.findall(word)] for word in words]
-        pieces = list({p for parts in split for p in parts})
-        ids = {p: self.ranks[p].to_bytes(4, "little") for p in pieces if p in self.ranks}
-        new = sorted((p for p in pieces if p not in ids), key=len)
-        for k in range(0, len(new), QUERY_PIECES):
-            ids.update(self._contract(new[k : k + QUERY_PIECES]))
+        split = list(map(PIECES.findall, words))
+        ids = {p: self.words.remembered(p) for p in set(chain.from_iterable(split))}
+        new = {p.encode(): p for p, known in ids.items() if known is None}
+        ids.update((p, self.ranks[b].to_bytes(4, "little")) for b, p in new.items() if b in self.ranks)
+        unknown = sorted((b for b in new if b not in self.ranks), key=len)
+        for k in range(0, len(unknown), QUERY_PIECES):
+            ids.update((new[b], found) for b, found in self._contract(unknown[k : k + QUERY_PIECES]).items())
         return [b"".join(map(ids.__getitem__, parts)) for parts in split]
 
     def _contract(self, pieces: list[bytes]) -> dict[bytes, bytes]:
@@ -152,3 +154,19 @@ def decode(ids: Column | str, rank_file: str) -> Column:
         return pa.array(_loaded(rank_file).decode([p.as_py() or b"" for p in packed]), pa.binary())
 
     return decoded(ids)
+
+
+def round_trip(text: Column | str, rank_file: str) -> Column:
+    """A struct of a text's ids, as ``encode`` gives them, and the bytes that they decode to.
+
+    To check a vocabulary on whole tables, this takes one pass; ``decode`` of an ``encode`` column would
+    encode every text twice, because Spark runs chained functions anew for each column.
+    """
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def both(texts: pa.Array) -> pa.Array:
+        pairs = _loaded(rank_file)
+        ids = list(pairs.words.encode(t.as_py() or "" for t in texts))
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(pairs.decode(ids), pa.binary())], ["ids", "decoded"])
+
+    return both(text)

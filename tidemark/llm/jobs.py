@@ -76,12 +76,12 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizers: str | None
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's ids and of the text that they decode to."""
     ranks = _vocabulary(ENCODING_VOCABULARY, tokenizers)
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", byte_pairs.encode("text", ranks).alias("ids"))
-    return encoded.select("doc_id", "ids", byte_pairs.decode("ids", ranks).alias("decoded")).select(
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", byte_pairs.round_trip("text", ranks).alias("trip"))
+    return encoded.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.octet_length("trip.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -52,6 +52,12 @@ class WordEncoder:
         self._spaced.clear()
         pa.default_memory_pool().release_unused()
 
+    def remembered(self, piece: str) -> bytes | None:
+        """The ids of a piece that was a whole word before, such as one that now has a comma after it."""
+        if piece[0] == " " and not piece[1:2].isspace():
+            return self._spaced.get(piece[1:])
+        return self._exact.get(piece)
+
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text, packed like those of a word."""
         portion, size = [], 0
