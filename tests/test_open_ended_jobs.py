@@ -52,6 +52,17 @@ def test_salary_change_scoring_flags_a_planted_outlier(spark):
     assert math.isclose(scored[99].pct_change, 99.0)
 
 
+def test_salary_change_scoring_flags_an_outlier_among_equal_raises_without_department(spark):
+    # Made-up salary histories: nobody has a department, ten employees get the same raise, one a hundredfold jump.
+    t0, t1 = datetime(2024, 1, 1), datetime(2024, 6, 1)
+    raises = [(emp, 1000, 1050) for emp in range(10)] + [(99, 1000, 100000)]
+    rows = [row for emp, old, new in raises for row in ((emp, old, None, t0, t1), (emp, new, None, t1, None))]
+    h = spark.createDataFrame(rows, "emp_id bigint, salary int, dept_id bigint, start_date timestamp_ntz, end_date timestamp_ntz")
+    scored = salary_change_scores(h, ["emp_id"], "salary", "dept_id").collect()
+    assert len(scored) == 11
+    assert [r.emp_id for r in scored if r.flagged] == [99]
+
+
 def test_approx_changed_keys_within_five_percent(spark, sf001):
     got = {r.month: r for r in hr.approx_changed_keys(spark, sf001).collect()}
     log = hr.clean_log(spark, sf001)

@@ -59,6 +59,7 @@ CASES = {
     "scd2_open_inserted": hr_sql.SCD2_OPEN_INSERTED_SQL,
     "scd2_open_versions": hr_sql.SCD2_OPEN_VERSIONS_SQL,
     "history_after_cutover": hr_sql.HISTORY_AFTER_CUTOVER_SQL,
+    "timesheet_department_as_of_submission": hr_sql.TIMESHEET_DEPARTMENT_AS_OF_SUBMISSION_SQL,
     "department_flows": hr_sql.DEPARTMENT_FLOWS_SQL,
 }
 

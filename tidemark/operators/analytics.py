@@ -113,14 +113,16 @@ def approx_quantiles(table: DataFrame, by: Sequence[str], value: str, probabilit
 
 
 def salary_change_scores(history: DataFrame, keys: Sequence[str], value: str, group: str,
-                         threshold: float = 3.5) -> DataFrame:
+                         threshold: float = 3.5, least_deviation: float = 0.02) -> DataFrame:
     """Score each change of ``value`` between consecutive versions of a key.
 
     The change is measured as a log ratio (new / old).  Each change is
     scored by a robust z-score against the changes in the same ``group``
     (at the new version): ``0.6745 * (x - median) / MAD``, with median and
     median absolute deviation estimated by approximate percentiles per
-    group.  ``flagged`` is true when the score's magnitude exceeds
+    group.  Where most changes are alike, ``least_deviation`` stands in for
+    the deviation, so that an outlier among equal raises still scores high.
+    NULL groups are compared among themselves.  ``flagged`` is true when the score's magnitude exceeds
     ``threshold``, or when the value drops to or below zero, which no ratio
     describes.  Groups are small in number, so their statistics are joined
     back without a skewed shuffle of the changes.
@@ -137,12 +139,16 @@ def salary_change_scores(history: DataFrame, keys: Sequence[str], value: str, gr
     )
     ratio = F.when((F.col("old_value") > 0) & (F.col("new_value") > 0), F.log(F.col("new_value") / F.col("old_value")))
     changed = changed.withColumn("log_ratio", ratio)
-    med = changed.groupBy(group).agg(F.percentile_approx("log_ratio", 0.5, 10000).alias("_med"))
-    dev = changed.join(med, group, "left").withColumn("_absdev", F.abs(F.col("log_ratio") - F.col("_med")))
-    mad = dev.groupBy(group).agg(F.percentile_approx("_absdev", 0.5, 10000).alias("_mad"))
-    scored = dev.join(mad, group, "left").withColumn(
-        "score",
-        F.when(F.col("_mad") > 0, F.lit(0.6745) * (F.col("log_ratio") - F.col("_med")) / F.col("_mad")),
+
+    def with_median(rows: DataFrame, column: str, name: str) -> DataFrame:
+        """``rows`` with the median of ``column`` in their group; NULL is a group, too."""
+        medians = rows.groupBy(F.col(group).alias("_group")).agg(F.percentile_approx(column, 0.5, 10000).alias(name))
+        return rows.join(medians, F.col(group).eqNullSafe(F.col("_group")), "left").drop("_group")
+
+    deviation = F.col("log_ratio") - F.col("_med")
+    dev = with_median(changed, "log_ratio", "_med").withColumn("_absdev", F.abs(deviation))
+    scored = with_median(dev, "_absdev", "_mad").withColumn(
+        "score", F.lit(0.6745) * deviation / F.greatest(F.col("_mad"), F.lit(least_deviation))
     )
     flagged = F.coalesce(F.abs(F.col("score")) > threshold, F.lit(False)) | F.col("log_ratio").isNull()
     return scored.select(

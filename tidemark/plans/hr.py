@@ -560,6 +560,22 @@ def hours_by_department_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def timesheet_department_as_of_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each timesheet entry with the department in force when it was submitted and on the day worked.
+
+    ``drifted`` tells whether the two differ, so that hours booked late, after a move, can be
+    measured.  Entries without a version in force at a time have no department then.
+    """
+    facts = scan(spark, data_dir, "timesheets").dropDuplicates(["entry_id"]).select(
+        "entry_id", "emp_id", "work_date", "submitted_at", "hours"
+    )
+    history = history_after_cutover(spark, data_dir)
+    times = {"dept_submitted": F.col("submitted_at"), "dept_worked": F.col("work_date").cast("timestamp_ntz")}
+    for name, at in times.items():
+        facts = analytics.temporal_join(facts, history.withColumnRenamed("dept_id", name), ["emp_id"], ["emp_id"], at, [name])
+    return facts.withColumn("drifted", ~F.col("dept_submitted").eqNullSafe(F.col("dept_worked")))
+
+
 def department_totals(spark: SparkSession, data_dir: str):
     """Per-department headcount and salary totals of the current table,
     maintained from the sync's feed.  The totals after each batch are the

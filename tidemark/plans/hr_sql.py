@@ -658,3 +658,14 @@ SELECT v AS extract_id, dept_id, count(*) FILTER (WHERE d > 0)::BIGINT AS joiner
   count(*) FILTER (WHERE d < 0)::BIGINT AS leavers, sum(d)::BIGINT AS net
 FROM m GROUP BY v, dept_id
 """)
+
+TIMESHEET_DEPARTMENT_AS_OF_SUBMISSION_SQL = f"""
+WITH versions AS ({HISTORY_AFTER_CUTOVER_SQL}),
+entries AS (SELECT DISTINCT ON (entry_id) entry_id, emp_id, work_date, submitted_at, hours FROM timesheets)
+SELECT t.*, s.dept_id AS dept_submitted, w.dept_id AS dept_worked, s.dept_id IS DISTINCT FROM w.dept_id AS drifted
+FROM entries t
+LEFT JOIN versions s ON s.emp_id = t.emp_id AND s.start_date <= t.submitted_at
+  AND (s.end_date IS NULL OR t.submitted_at < s.end_date)
+LEFT JOIN versions w ON w.emp_id = t.emp_id AND w.start_date <= t.work_date::TIMESTAMP
+  AND (w.end_date IS NULL OR t.work_date::TIMESTAMP < w.end_date)
+"""
