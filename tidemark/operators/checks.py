@@ -8,6 +8,8 @@ later step would silently mishandle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,14 +49,14 @@ def feed_consistency(feed: DataFrame, keys: Sequence[str], columns: Sequence[str
     keys = list(keys)
     image = row_struct(columns)
     t = F.col(CHANGE_TYPE)
+    kinds = {"_pre": PRE, "_post": POST, "_ins": INSERT, "_del": DELETE}
     events = feed.groupBy(*keys, VERSION).agg(
-        F.max(F.when(t == PRE, image)).alias("_pre"),
-        F.max(F.when(t == POST, image)).alias("_post"),
-        F.max(F.when(t == INSERT, image)).alias("_ins"),
-        F.max(F.when(t == DELETE, image)).alias("_del"),
-        F.count_distinct(F.struct(t, image)).alias("_distinct"),
-        F.count_distinct(t).alias("_types"),
+        *[F.max(F.when(t == kind, image)).alias(name) for name, kind in kinds.items()],
+        *[F.min(F.when(t == kind, image)).alias(f"{name}_least") for name, kind in kinds.items()],
     )
+    # Rows of one type differ exactly when their least and greatest images do.
+    conflicting = reduce(or_, [~F.col(name).eqNullSafe(F.col(f"{name}_least")) for name in kinds])
+    events = events.withColumn("_conflicting", conflicting).drop(*[f"{name}_least" for name in kinds])
     last_type = (
         F.when(F.col("_post").isNotNull(), F.lit(POST))
         .when(F.col("_ins").isNotNull(), F.lit(INSERT))
@@ -77,7 +79,7 @@ def feed_consistency(feed: DataFrame, keys: Sequence[str], columns: Sequence[str
         | (has["_del"] & images_differ("_del", prev_image, columns))
     )
     checks = [
-        ("conflicting_rows", F.col("_distinct") > F.col("_types")),
+        ("conflicting_rows", F.col("_conflicting")),
         ("unpaired_preimage", has["_pre"] & ~has["_post"]),
         ("unpaired_postimage", has["_post"] & ~has["_pre"]),
         ("insert_while_live", ~first & has["_ins"] & F.col("_prev_type").isin(INSERT, POST)),
