@@ -48,6 +48,12 @@ def test_near_duplicates_equal_brute_force(spark):
     assert found == {i: (len(s), component[i], component[i] == i) for i, s in sets.items()}
 
 
+def test_links_of_a_chain_whose_largest_component_changes():
+    # Only neighbours in the chain are similar.  In this order, both ends of one link are in the largest component for a while.
+    sets = [np.arange(13 * place, 13 * place + 100, dtype=np.uint64) for place in (5, 1, 6, 4, 0, 2, 3)]
+    assert sorted(near_duplicates.linked(np.arange(7), sets)) == [(i, 0) for i in range(1, 7)]
+
+
 def test_near_duplicates_of_no_documents(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

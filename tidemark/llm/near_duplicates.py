@@ -113,8 +113,9 @@ def linked(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Pairs (id, id of its component's first document) that connect all documents with similar sets.
 
     A document's set is compared with all others at once.  Only documents outside the
-    largest component found so far need it, since every link between two components has
-    an end there.
+    largest component need it, since every link between two components has an end there.
+    Another component can become the largest, so documents that were passed over are
+    looked at again until all those outside of the final one have been compared.
     """
     n = len(ids)
     sizes = np.array([len(s) for s in sets])
@@ -123,18 +124,21 @@ def linked(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
     component = np.arange(n)
     marked = np.zeros(numbers.max() + 1, np.int64)
     largest = -1
-    for i in range(n):
-        if component[i] == largest:
-            continue
-        own = numbers[starts[i] : starts[i] + sizes[i]]
-        marked[own] = 1
-        common = np.add.reduceat(marked[numbers], starts)
-        marked[own] = 0
-        similar = 100 * common >= SIMILARITY_PERCENT * (sizes[i] + sizes - common)
-        joined = np.unique(component[similar])
-        if len(joined) > 1:
-            component[np.isin(component, joined)] = joined[0]
-            largest = np.bincount(component).argmax()
+    compared = np.zeros(n, bool)
+    while len(waiting := np.flatnonzero(~compared & (component != largest))):
+        for i in waiting:
+            if component[i] == largest:
+                continue
+            compared[i] = True
+            own = numbers[starts[i] : starts[i] + sizes[i]]
+            marked[own] = 1
+            common = np.add.reduceat(marked[numbers], starts)
+            marked[own] = 0
+            similar = 100 * common >= SIMILARITY_PERCENT * (sizes[i] + sizes - common)
+            joined = np.unique(component[similar])
+            if len(joined) > 1:
+                component[np.isin(component, joined)] = joined[0]
+                largest = np.bincount(component).argmax()
     return [(int(ids[i]), int(ids[c])) for i, c in enumerate(component) if c != i]
 
 
