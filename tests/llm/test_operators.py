@@ -54,6 +54,24 @@ def test_links_of_a_chain_whose_largest_component_changes():
     assert sorted(near_duplicates.linked(np.arange(7), sets)) == [(i, 0) for i in range(1, 7)]
 
 
+def test_near_copies_meet_beside_a_long_document_with_their_passage(spark):
+    pick = random.Random(3)
+    one = pick.choices(WORDS, k=84)
+    two = [*one[:30], "x", *one[31:60], "y", *one[61:]]
+    samples = [near_duplicates.min_hashes(near_duplicates.shingles(" ".join(t).encode())) for t in (one, two)]
+    keys = [near_duplicates.band_keys(s) for s in samples]
+    shared = np.repeat(keys[0] == keys[1], near_duplicates.BAND_SAMPLES)
+    # The long text goes on with words that leave it all the keys that the two copies share.
+    long = list(one)
+    while len(long) < 3000:
+        word = f"v{pick.randrange(10**6)}"
+        added = near_duplicates.min_hashes(near_duplicates.shingles(" ".join([*long[-4:], word]).encode()))
+        if (added >= samples[0])[shared].all():
+            long.append(word)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate((long, one, two))], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == {0: 0, 1: 1, 2: 1}
+
+
 def test_near_duplicates_of_no_documents(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -8,8 +8,10 @@ similarity of at least 0.75.  Linked documents form components.
    bit.  The bits in which two sketches differ estimate how many samples differ,
    precisely so for similar documents.
 2. Documents with equal sets are represented by their smallest id from here on.
-3. In each band, documents with equal keys are compared with the smallest of them
-   by odd sketch.  The pairs that are not clearly dissimilar form rough groups.
+3. In each band, documents with equal keys and like lengths are compared with the
+   smallest of them by odd sketch.  The pairs that are not clearly dissimilar form
+   rough groups.  The lengths keep near copies that are mostly a common passage from
+   meeting only longer documents with that passage.
 4. The documents of a rough group are compared on their full shingle sets.  Large
    groups are cut into blocks, and each pair of blocks is a separate piece of work
    that returns at most one link for each document.
@@ -174,9 +176,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     classes = signatures.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("first_id"))
     classes = stored(classes)
     firsts = classes.select(F.col("first_id").alias("doc_id"))
-    distinct = stored(signatures.select("doc_id", "bands", "sketch").join(firsts, "doc_id", "left_semi"))
+    distinct = stored(signatures.select("doc_id", "n_shingles", "bands", "sketch").join(firsts, "doc_id", "left_semi"))
 
-    keyed = distinct.select("doc_id", F.explode("bands").alias("band"))
+    # Similar sets differ in size by a factor of 4/3 at most, so they share one of their two length classes.
+    length = F.floor(F.log("n_shingles") / float(np.log(100 / SIMILARITY_PERCENT)))
+    classed = [F.transform("bands", lambda band, c=c: band.bitwiseXOR(length + c)) for c in (0, 1)]
+    keyed = distinct.select("doc_id", F.explode(F.concat(*classed)).alias("band"))
     shared = keyed.groupBy("band").agg(F.min("doc_id").alias("center"), F.max("doc_id").alias("last")).where("center < last")
     pairs = keyed.join(shared.select("band", "center"), "band").where("doc_id <> center").select("doc_id", "center").distinct()
     sketches = distinct.select("doc_id", "sketch")
