@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_pairs, chat, near_duplicates, nearest, packing, page_text, quality_classifier, tokens
+from tidemark.llm import byte_pairs, chat, near_duplicates, nearest, packing, page_text, quality_classifier, quality_rules, tokens
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -104,6 +104,17 @@ def test_recall_among_evenly_spread_vectors(spark):
     assert hits >= 0.9 * 400
 
 
+def test_small_languages_get_cutoffs(spark):
+    # Made-up signals: bad documents have a symbol for every second word.
+    rows = [
+        (lang, i >= 30, (100, 500, 0 if i >= 30 else 50, 0, 0, 10, 10)) for lang in ("de", "en", "es", "fr") for i in range(330)
+    ] + [("it", i >= 30, (100, 500, 0 if i >= 30 else 50, 0, 0, 10, 10)) for i in range(130)]
+    fields = ", ".join(f"{s}: long" for s in quality_rules.SIGNALS)
+    labelled = spark.createDataFrame(rows, f"stratum string, good boolean, signals struct<{fields}>")
+    cutoffs = {r.stratum: r.cutoffs for r in quality_rules.learned_cutoffs(labelled).collect()}
+    assert {s: c[0] for s, c in cutoffs.items()} == {"de": 0.48, "en": 0.48, "es": 0.48, "fr": 0.48, "it": None}
+
+
 ODD_TEXTS = [None, "", "a  b\n\n c\t d", "\n x", " lead", "trail ", "it's  'll\r\n\x1c y　z", "日本語のテキスト 123abc!!??", "🙂🙂 a", "ab" * 300]
 
 

@@ -7,11 +7,14 @@ cutoff may be used only if an exact binomial test rules out, at the chosen confi
 than the allowed share of all good documents falls to it.
 
 * Each stratum (a language) has its own cutoffs, so that none pays for another.
-* The allowed share is split among the rules and the error of the tests among rules and strata.
-* In a stratum, a rule's cutoffs are tested from the most lenient on, up to the first that
-  fails, which needs no further correction.
-* Among the certified cutoffs, the one that rejects the most bad documents for the fewest good
-  ones is used.  A rule without one rejects nothing, as with few labels.
+* The rules are tested together: all have the same cutoff, which falls from the most lenient one
+  on until too many good documents may be rejected by any of them.  Stopping at the first failure
+  needs no further correction, so a few hundred good labels are enough.  Each rule may then use
+  any cutoff down to the last certified one.
+* With many labels, rules with low rates can do more on their own.  So each rule is also tested
+  alone, with its part of the allowed share.  Both ways have half of a stratum's error, and the one
+  that rejects the most bad documents for the fewest good ones is used.
+* A rule without a useful cutoff rejects nothing, as with few labels.
 """
 
 from __future__ import annotations
@@ -103,56 +106,78 @@ def binomial_tail(most: int, n: int, share: float) -> float:
     return float(min(1.0, np.exp(logs + k * math.log(share) + (n - k) * math.log1p(-share)).sum()))
 
 
-def certified_cutoff(good: np.ndarray, bad: np.ndarray, share: float, error: float) -> float | None:
-    """The cutoff of one rule in one stratum, or None.
+def certified(good: np.ndarray, share: float, error: float) -> int:
+    """The place in ``CUTOFFS`` of the lowest cutoff that passes its test after all higher ones did (their number: none)."""
+    k = len(CUTOFFS)
+    while k and binomial_tail(int(good[k]), int(good[0]), share) <= error:
+        k -= 1
+    return k
 
-    ``good`` and ``bad`` count the labelled documents with a rate above each of ``CUTOFFS``, after a
-    first entry with all of them.
-    """
+
+def best_cutoff(good: np.ndarray, bad: np.ndarray, lowest: int) -> float | None:
+    """The cutoff of one rule, from place ``lowest`` on, that rejects the most bad documents for the fewest good ones, or None."""
     best, most = None, 0.0
-    for k in range(len(CUTOFFS) - 1, -1, -1):
-        if binomial_tail(int(good[k + 1]), int(good[0]), share) > error:
-            break
+    for k in range(len(CUTOFFS) - 1, lowest - 1, -1):
         gain = bad[k + 1] - 2 * good[k + 1]
         if gain > most:
             best, most = CUTOFFS[k], gain
     return best
 
 
+def certified_cutoff(good: np.ndarray, bad: np.ndarray, share: float, error: float) -> float | None:
+    """The cutoff of one rule in one stratum, tested alone, or None.
+
+    ``good`` and ``bad`` count the labelled documents with a rate above each of ``CUTOFFS``, after a
+    first entry with all of them.
+    """
+    return best_cutoff(good, bad, certified(good, share, error))
+
+
+def _rejected(cutoffs: str) -> Column:
+    """Whether a rate of a document is above its rule's cutoff."""
+    pairs = F.arrays_zip(rates().alias("rate"), F.col(cutoffs).alias("cutoff"))
+    return F.coalesce(F.exists(pairs, lambda x: F.coalesce(x["rate"] > x["cutoff"], F.lit(False))), F.lit(False))
+
+
 def learned_cutoffs(labelled: DataFrame) -> DataFrame:
     """One row per stratum with ``cutoffs``, an array in the order of ``RULES`` (null: no such rule).
 
     ``labelled`` has stratum, good (boolean) and signals.  Documents that fail the fixed limits don't count.
     """
+    usable = labelled.where(~base_failed() & F.col("good").isNotNull())
     reached = F.transform(rates(), lambda rate: F.size(F.filter(F.array(*map(F.lit, CUTOFFS)), lambda c: rate > c)))
+    # After the rules' own counts comes that of documents which any rule rejects at a common cutoff.
     counts = stored(
-        labelled.where(~base_failed() & F.col("good").isNotNull())
-        .select("stratum", "good", F.posexplode(reached).alias("rule", "reached"))
+        usable.select("stratum", "good", reached.alias("each"))
+        .select("stratum", "good", F.posexplode(F.concat("each", F.array(F.array_max("each")))).alias("rule", "reached"))
         .groupBy("stratum", "good", "rule", "reached")
         .count()
     )
-    tests = max(1, counts.select("stratum").distinct().count()) * len(RULES)
+    error = (1 - CONFIDENCE) / max(1, counts.select("stratum").distinct().count()) / 2
 
     def choose(table: pa.Table) -> pa.Table:
-        exact = np.zeros((2, len(RULES), len(CUTOFFS) + 1), np.int64)
+        exact = np.zeros((2, len(RULES) + 1, len(CUTOFFS) + 1), np.int64)
         np.add.at(exact, tuple(table[c].to_numpy().astype(int) for c in ("good", "rule", "reached")), table["count"].to_numpy())
         bad, good = exact[:, :, ::-1].cumsum(axis=2)[:, :, ::-1]
-        found = [
-            certified_cutoff(good[r], bad[r], FALSE_REJECTIONS / len(RULES), (1 - CONFIDENCE) / tests) for r in range(len(RULES))
-        ]
-        return pa.table({"stratum": table["stratum"][:1], "cutoffs": pa.array([found], pa.list_(pa.float64()))})
+        lowest = certified(good[-1], FALSE_REJECTIONS, error)
+        together = [best_cutoff(good[r], bad[r], lowest) for r in range(len(RULES))]
+        alone = [certified_cutoff(good[r], bad[r], FALSE_REJECTIONS / len(RULES), error / len(RULES)) for r in range(len(RULES))]
+        stratum = table["stratum"][0].as_py()
+        return pa.table({"stratum": [stratum] * 2, "together": [True, False], "cutoffs": pa.array([together, alone], pa.list_(pa.float64()))})
 
-    return stored(counts.groupBy("stratum").applyInArrow(choose, "stratum string, cutoffs array<double>"))
+    found = stored(counts.groupBy("stratum").applyInArrow(choose, "stratum string, together boolean, cutoffs array<double>"))
+    gain = F.when(_rejected("cutoffs"), F.when(F.col("good"), -2).otherwise(1)).otherwise(0)
+    gains = usable.join(F.broadcast(found), "stratum").groupBy("stratum", "together", "cutoffs").agg(F.sum(gain).alias("gain"))
+    return stored(gains.groupBy("stratum").agg(F.max_by("cutoffs", F.struct("gain", "together")).alias("cutoffs")))
 
 
 def judged(docs: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
     """``docs``, which have signals, with base_failed and kept: whether neither a fixed limit nor a cutoff rejects them."""
-    above = F.exists(F.arrays_zip(rates().alias("rate"), F.col("_cutoffs").alias("cutoff")), lambda x: F.coalesce(x["rate"] > x["cutoff"], F.lit(False)))
     limits = cutoffs.select(F.col("stratum").alias("_stratum"), F.col("cutoffs").alias("_cutoffs"))
     return (
         docs.join(limits, F.coalesce(F.col(stratum), F.lit("")) == F.col("_stratum"), "left")
         .withColumn("base_failed", base_failed())
-        .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(above, F.lit(False)))
+        .withColumn("kept", ~F.col("base_failed") & ~_rejected("_cutoffs"))
         .drop("_stratum", "_cutoffs")
     )
 
