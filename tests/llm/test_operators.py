@@ -104,6 +104,20 @@ def test_recall_among_evenly_spread_vectors(spark):
     assert hits >= 0.9 * 400
 
 
+def test_queries_with_too_few_vectors_in_their_buckets_get_all(spark):
+    # A few vectors of one length, and a tight cluster of another length with a query on its far side.
+    points = np.random.default_rng(5).normal(size=(6, 64)).tolist()
+    cluster = (np.eye(32)[0] + np.random.default_rng(6).normal(size=(40, 32)) / 1000).tolist()
+    rows = list(enumerate([*points, *cluster, (-np.eye(32)[0]).tolist()]))
+    found = nearest.neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.expr("vec_id in (0, 1, 46)"), tables=1, probes=2)
+    got = {}
+    for r in found.orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    for q, others in ((0, range(6)), (1, range(6)), (46, range(6, 46))):
+        distance = {i: np.linalg.norm(np.subtract(rows[q][1], rows[i][1])) for i in others if i != q}
+        assert got[q] == sorted(distance, key=distance.get)[:10]
+
+
 def test_small_languages_get_cutoffs(spark):
     # Made-up signals: bad documents have a symbol for every second word.
     rows = [

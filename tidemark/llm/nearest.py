@@ -9,6 +9,9 @@ Vectors and queries meet in Spark by table, bucket and block.  Large buckets are
 so that a group of like vectors doesn't end in one task.  Each piece of work returns only the
 nearest few of each query.
 
+A query whose buckets hold too few vectors, as in small tables or far from a tight cluster, is
+compared with all vectors instead.
+
 Recall depends on the data.  The defaults find over 0.97 of the ten nearest even among vectors that
 are spread evenly over 64 dimensions, the hardest case, for which two thirds of all vectors are compared.
 For vectors with nearer neighbours, fewer probes do.
@@ -21,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.common import stored
+
 TABLES = 6
 PROBES = 24
 BLOCK_VECTORS = 2000
@@ -93,6 +98,26 @@ def nearest_in(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
 
+def _nearest_of_buckets(placed: DataFrame, probing: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest vectors in the probed buckets for each query: query_id and found, an array of (score, vec_id).
+
+    ``placed`` has vectors and ``probing`` queries, both with vec_id, vector, size, table and bucket.
+    """
+    # At most one row for each size, table and axis.
+    blocks = F.broadcast(placed.groupBy("size", "table", "bucket").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks")))
+    index = placed.join(blocks, ["size", "table", "bucket"]).withColumn("block", F.expr("cast(pmod(xxhash64(vec_id), blocks) as int)"))
+    probing = probing.join(blocks, ["size", "table", "bucket"]).withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
+    columns = [*_KEYS, "vec_id", "vector"]
+    # Both sides come from one table; new column identities keep them apart.
+    asked = probing.select(*(F.col(c).alias(c) for c in columns))
+    found = (
+        index.select(*columns).groupBy(*_KEYS)
+        .cogroup(asked.groupBy(*_KEYS))
+        .applyInArrow(lambda v, q: nearest_in(v, q, k), "query_id long, vec_id long, score double")
+    )
+    return found.groupBy("query_id").agg(F.slice(F.sort_array(F.collect_set(F.struct("score", "vec_id"))), 1, k).alias("found"))
+
+
 def neighbours(
     vectors: DataFrame, is_query: Column, id_column: str = "vec_id", vector_column: str = "embedding",
     k: int = 10, tables: int = TABLES, probes: int = PROBES,
@@ -110,25 +135,17 @@ def neighbours(
     placed = rows.select("vec_id", "vector", "size", F.posexplode(buckets("vector", tables, 1)).alias("table", "axes")).select(
         "vec_id", "vector", "size", "table", F.col("axes")[0].alias("bucket")
     )
-    # At most one row for each size, table and axis.
-    blocks = F.broadcast(placed.groupBy("size", "table", "bucket").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks")))
-    index = placed.join(blocks, ["size", "table", "bucket"]).withColumn("block", F.expr("cast(pmod(xxhash64(vec_id), blocks) as int)"))
     probing = (
         rows.where("asked")
         .select("vec_id", "vector", "size", F.posexplode(buckets("vector", tables, probes)).alias("table", "axes"))
         .withColumn("bucket", F.explode("axes"))
-        .join(blocks, ["size", "table", "bucket"])
-        .withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
-    )
-    columns = [*_KEYS, "vec_id", "vector"]
-    # Both sides come from one table; new column identities keep them apart.
-    asked = probing.select(*(F.col(c).alias(c) for c in columns))
-    found = (
-        index.select(*columns).groupBy(*_KEYS)
-        .cogroup(asked.groupBy(*_KEYS))
-        .applyInArrow(lambda v, q: nearest_in(v, q, k), "query_id long, vec_id long, score double")
     )
-    ranked = found.groupBy("query_id").agg(F.slice(F.sort_array(F.collect_set(F.struct("score", "vec_id"))), 1, k).alias("found"))
+    ranked = stored(_nearest_of_buckets(placed, probing, k)).where(F.size("found") == k)
+    short = stored(rows.where("asked").join(ranked.select(F.col("query_id").alias("vec_id")), "vec_id", "left_anti").drop("asked"))
+    if not short.isEmpty():
+        one_bucket = {"table": F.lit(0), "bucket": F.lit(0)}
+        everything = rows.drop("asked").join(F.broadcast(short.select("size").distinct()), "size", "left_semi")
+        ranked = ranked.unionByName(_nearest_of_buckets(everything.withColumns(one_bucket), short.withColumns(one_bucket), k))
     return ranked.select("query_id", F.posexplode("found").alias("pos", "near")).select(
         "query_id", (F.col("pos") + 1).alias("rank"), "near.vec_id", "near.score"
     )
