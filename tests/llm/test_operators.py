@@ -205,6 +205,18 @@ def test_pages_use_the_path_their_host_agrees_on(spark):
     assert texts[5] == "brief" and texts[0] == ("long story " * 9).strip() and texts[6] == texts[7] == ""
 
 
+def test_pages_of_a_rare_template_use_the_path_they_agree_on(spark):
+    # A made-up host with 26 templates, the last of which has the fewest pages.
+    def page(template, story, teaser):
+        return f'<body><div class="story-{template}"><p>{story}</p></div><div class="more-{template}"><p>{teaser}</p></div></body>'
+
+    pages = [page(t, "long story " * 9, "short") for t in "abcdefghijklmnopqrstuvwxy" for _ in range(4)]
+    pages += [page("z", "long story " * 9, "short")] * 2 + [page("z", "brief", "teaser " * 50)]
+    rows = [(i, "http://h.example/x", p) for i, p in enumerate(pages)]
+    texts = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert len(texts) == len(pages) and texts[len(pages) - 1] == "brief"
+
+
 def test_classifier_on_held_out_labels(spark):
     # Made-up documents: good ones are prose, bad ones are full of symbols.
     pick = random.Random(9)

@@ -26,9 +26,6 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import stored, with_small_side
 
-# Paths of a host that are kept, by votes; a page with none of them uses its own best container.
-HOST_PATHS = 20
-
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 "
@@ -196,26 +193,43 @@ def extract(pages: DataFrame, id_column: str = "page_id", url_column: str = "url
     rows = pages.select(
         F.col(id_column).alias("page_id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"),
         F.lower(F.regexp_extract(F.coalesce(F.col(url_column), F.lit("")), _HOST, 1)).alias("host"),
+    ).withColumn("page", F.xxhash64("host", "html"))
+
+    @F.arrow_udf("best string, paths array<string>")
+    def seen(html: pa.Array) -> pa.Array:
+        best, paths = [], []
+        for h in html:
+            page = parse(h.as_py() or "")
+            container = best_container(page)
+            best.append(container.path if container else None)
+            paths.append(sorted({n.path for n in page.nodes if n.text}))
+        return pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(paths, pa.list_(pa.string()))], ["best", "paths"])
+
+    found = stored(rows.select("host", "page", seen("html").alias("seen")))
+    votes = stored(found.where("seen.best is not null").groupBy("host", F.col("seen.best").alias("path")).agg(F.count("*").alias("votes")))
+    first = F.min(F.struct((-F.col("votes")).alias("votes"), "path"))["path"]
+    # Most pages voted for the path they get.  Only the others' paths are sent to the pages.
+    winners = stored(
+        found.select("host", "page", "seen.best", F.explode("seen.paths").alias("path"))
+        .join(with_small_side(votes, votes.count()), ["host", "path"])
+        .groupBy("page", "best").agg(first.alias("path"))
+        .where("path <> best").groupBy("page").agg(F.min("path").alias("path"))
     )
 
-    @F.arrow_udf("string")
-    def vote(html: pa.Array) -> pa.Array:
-        best = (best_container(parse(h.as_py() or "")) for h in html)
-        return pa.array([b.path if b else None for b in best], pa.string())
-
-    votes = rows.select("host", vote("html").alias("path")).where("path is not null").groupBy("host", "path").count()
-    ranked = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("count")).alias("votes"), "path"))), 1, HOST_PATHS)
-    winners = stored(votes.groupBy("host").agg(ranked["path"].alias("paths")))
-    winners = with_small_side(winners, HOST_PATHS * winners.count())
+    def text_of(html: str | None, path: str | None) -> tuple[str, str | None]:
+        page = parse(html or "")
+        best = best_container(page)
+        return main_text(page, [path or best.path] if best else [])
 
     def taken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [main_text(parse(h.as_py() or ""), p.as_py() or []) for h, p in zip(batch["html"], batch["paths"])]
-            texts, paths = zip(*found) if found else ((), ())
+            results = [text_of(h.as_py(), p.as_py()) for h, p in zip(batch["html"], batch["path"])]
+            texts, paths = zip(*results) if results else ((), ())
             yield pa.RecordBatch.from_arrays(
                 [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(paths, pa.string())], ["page_id", "url", "text", "path"]
             )
 
     kinds = dict(rows.dtypes)
     schema = f"page_id {kinds['page_id']}, url {kinds['url']}, text string, path string"
-    return rows.join(winners, "host", "left").select("page_id", "url", "html", "paths").mapInArrow(taken, schema)
+    given = rows.join(with_small_side(winners, winners.count()), "page", "left")
+    return given.select("page_id", "url", "html", "path").mapInArrow(taken, schema)
