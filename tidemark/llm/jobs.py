@@ -11,7 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_pairs, filter_audit, nearest, packing, page_text, personal_data, quality_classifier, quality_rules
+from tidemark.llm import (
+    byte_pairs,
+    filter_audit,
+    nearest,
+    packing,
+    page_text,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    similarity_join,
+)
 from tidemark.llm import near_duplicates as near
 from tidemark.llm import secrets as secret_scan
 from tidemark.llm.common import read_table, stored
@@ -103,3 +113,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each quality filter removes from every language, in every order of the filters."""
     return filter_audit.audit(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def similar_document_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of similar documents that every document belongs to, by exact comparison."""
+    return similarity_join.similar_documents(read_table(spark, data_dir, "documents"))

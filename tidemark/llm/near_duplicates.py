@@ -12,9 +12,8 @@ similarity of at least 0.75.  Linked documents form components.
    smallest of them by odd sketch.  The pairs that are not clearly dissimilar form
    rough groups.  The lengths keep near copies that are mostly a common passage from
    meeting only longer documents with that passage.
-4. The documents of a rough group are compared on their full shingle sets.  Large
-   groups are cut into blocks, and each pair of blocks is a separate piece of work
-   that returns at most one link for each document.
+4. The documents of a rough group are compared on their full shingle sets, as
+   ``group_links`` describes.
 5. The links' connected components are the result.
 
 No step emits the pairs of a group, and no document is left out of a comparison
@@ -31,17 +30,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import stored, with_small_side
-from tidemark.llm.words import mixed, windows, word_numbers
+from tidemark.llm.common import stored
+from tidemark.llm.group_links import connected, group_links, shingles
+from tidemark.llm.words import mixed
 
-SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 # With 40 bands of 5 samples, a pair of similarity 0.75 shares a key with probability 0.99998.
 BANDS, BAND_SAMPLES = 40, 5
 SKETCH_BITS = 512
 # Estimates below it (at least 7 standard deviations under 0.75) mean a key shared by chance.
 ROUGH_SIMILARITY = 0.45
-BLOCK_DOCUMENTS = 400
 
 _random = np.random.default_rng(20)
 _SAMPLES = BANDS * BAND_SAMPLES
@@ -52,11 +50,6 @@ _PLACES = _random.integers(0, 2**63, _SAMPLES, dtype=np.uint64)
 _SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>"
 
 
-def shingles(text: bytes | None) -> np.ndarray:
-    """The sorted distinct five-word shingles of a UTF-8 text as 64-bit numbers; A-Z are lower-cased."""
-    return np.unique(windows(word_numbers((text or b"").lower().split()), SHINGLE_WORDS))
-
-
 def min_hashes(values: np.ndarray) -> np.ndarray:
     """The smallest value of a non-empty set under each of the sampling permutations."""
     short = (values >> np.uint64(32)).astype(np.uint32)
@@ -98,35 +91,22 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
 
-def _links(keys: tuple, table: pa.Table) -> pa.Table:
-    """Links that connect the similar documents of one piece of work, at most one for each document."""
-    found: list[tuple[int, int]] = []
-    groups = table["group"].to_numpy()
-    order = np.argsort(groups, kind="stable")
-    for rows in np.split(order, np.flatnonzero(np.diff(groups[order])) + 1):
-        part = table.take(pa.array(rows))
-        ids = part["doc_id"].to_numpy()
-        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in part["shingles"]]
-        found += linked(ids, sets)
-    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
-
-
-def linked(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Pairs (id, id of its component's first document) that connect all documents with similar sets.
+def linked(ids: np.ndarray, sets: list[np.ndarray], component: np.ndarray, asks: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect the documents with similar sets, given the components they are in.
 
-    A document's set is compared with all others at once.  Only documents outside the
-    largest component need it, since every link between two components has an end there.
-    Another component can become the largest, so documents that were passed over are
+    A document's set is compared with all others at once.  If all documents ask for their links, only
+    those outside the largest component need it, since every link between two components has an
+    end there.  Another component can become the largest, so documents that were passed over are
     looked at again until all those outside of the final one have been compared.
     """
-    n = len(ids)
     sizes = np.array([len(s) for s in sets])
     starts = np.concatenate([[0], np.cumsum(sizes)])[:-1]
     _, numbers = np.unique(np.concatenate(sets), return_inverse=True)
-    component = np.arange(n)
+    _, component = np.unique(component, return_inverse=True)
     marked = np.zeros(numbers.max() + 1, np.int64)
-    largest = -1
-    compared = np.zeros(n, bool)
+    links: list[tuple[int, int]] = []
+    passing, largest = bool(asks.all()), -1
+    compared = ~asks
     while len(waiting := np.flatnonzero(~compared & (component != largest))):
         for i in waiting:
             if component[i] == largest:
@@ -136,31 +116,15 @@ def linked(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
             marked[own] = 1
             common = np.add.reduceat(marked[numbers], starts)
             marked[own] = 0
-            similar = 100 * common >= SIMILARITY_PERCENT * (sizes[i] + sizes - common)
-            joined = np.unique(component[similar])
-            if len(joined) > 1:
-                component[np.isin(component, joined)] = joined[0]
-                largest = np.bincount(component).argmax()
-    return [(int(ids[i]), int(ids[c])) for i, c in enumerate(component) if c != i]
-
-
-def connected(links: DataFrame) -> DataFrame:
-    """Connected components of links (a, b): columns node and component, its smallest node.
-
-    Each turn gives every node the smallest label among its neighbours and then that
-    label's own label, so the number of turns grows with the logarithm of the longest chain.
-    """
-    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = stored(links.select(F.inline(ways)).distinct())
-    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m")).select("node", F.least("node", "m").alias("component")))
-    while True:
-        near = both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("component").alias("near"))
-        nearer = labels.join(near, labels.node == near.a).select("node", F.col("component").alias("old"), F.least("component", "near").alias("new"))
-        jump = labels.select(F.col("node").alias("new"), F.col("component").alias("next"))
-        turned = stored(nearer.join(jump, "new").select("node", "old", F.least("new", "next").alias("component")))
-        labels = turned.select("node", "component")
-        if turned.where("old <> component").isEmpty():
-            return labels
+            similar = np.flatnonzero(100 * common >= SIMILARITY_PERCENT * (sizes[i] + sizes - common))
+            joined, firsts = np.unique(component[similar], return_index=True)
+            new = joined != component[i]
+            if new.any():
+                links += [(int(ids[i]), int(ids[similar[k]])) for k in firsts[new]]
+                component[np.isin(component, joined)] = component[i]
+                if passing:
+                    largest = np.bincount(component).argmax()
+    return links
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -198,7 +162,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .select(F.col("doc_id").alias("a"), F.col("center").alias("b"))
     )
     groups = connected(rough)
-    components = connected(_confirmed(texts, groups))
+    members = groups.withColumnRenamed("node", "doc_id").join(distinct.select("doc_id", "n_shingles"), "doc_id")
+    components = connected(group_links(texts, members.withColumnRenamed("component", "group"), linked))
 
     found = classes.join(components, classes.first_id == components.node, "left").select(
         *equal, F.coalesce("component", "first_id").alias("component_id")
@@ -209,37 +174,3 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
         .withColumn("kept", F.expr("doc_id = component_id"))
     )
-
-
-def _confirmed(texts: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links (a, b) between documents of a rough group whose full shingle sets are similar."""
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = pa.array([shingles(t.as_py()).tobytes() for t in batch["text"].cast(pa.binary())], pa.binary())
-            names = [n for n in batch.schema.names if n != "text"]
-            yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), values], [*names, "shingles"])
-
-    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
-    placed = stored(
-        groups.join(sizes, "component").select(
-            F.col("node").alias("doc_id"),
-            F.col("component").alias("group"),
-            F.ceil(F.col("size") / BLOCK_DOCUMENTS).cast("int").alias("blocks"),
-        )
-    )
-    rows = placed.count()
-    bins = max(1, rows // BLOCK_DOCUMENTS)
-    members = (
-        texts.join(with_small_side(placed, rows), "doc_id")
-        .select("doc_id", "group", "blocks", "text")
-        .mapInArrow(sets, "doc_id long, group long, blocks int, shingles binary")
-    )
-    block = F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)")
-    # Groups of one block share pieces of work; a larger group has a piece for each pair of its blocks.
-    work = members.withColumn("block", block).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
-        "doc_id", "group", "shingles",
-        F.when(F.col("blocks") == 1, F.expr(f"-1 - pmod(xxhash64(group), {bins})")).otherwise(F.col("group")).alias("piece"),
-        F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"),
-    )
-    return work.groupBy("piece", "x", "y").applyInArrow(_links, "a long, b long")
