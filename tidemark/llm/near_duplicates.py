@@ -144,8 +144,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     # Similar sets differ in size by a factor of 4/3 at most, so they share one of their two length classes.
     length = F.floor(F.log("n_shingles") / float(np.log(100 / SIMILARITY_PERCENT)))
-    classed = [F.transform("bands", lambda band, c=c: band.bitwiseXOR(length + c)) for c in (0, 1)]
-    keyed = distinct.select("doc_id", F.explode(F.concat(*classed)).alias("band"))
+    classes_of_length = F.array(length, length + 1)
+    keyed = distinct.select("doc_id", F.explode(classes_of_length).alias("length"), "bands").select(
+        "doc_id", F.explode(F.transform("bands", lambda band: band.bitwiseXOR(F.col("length")))).alias("band")
+    )
     shared = keyed.groupBy("band").agg(F.min("doc_id").alias("center"), F.max("doc_id").alias("last")).where("center < last")
     pairs = keyed.join(shared.select("band", "center"), "band").where("doc_id <> center").select("doc_id", "center").distinct()
     sketches = distinct.select("doc_id", "sketch")
