@@ -11,7 +11,9 @@ Pages of one host share their templates, though.  So
 3. each page's text is taken from the containers at the path with the most votes that the page has.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments
-are left out, by tag or by the words in ``class``, ``id`` and ``role``.
+are left out, by tag or by the words in ``class``, ``id`` and ``role``.  Names that tell how a page is laid
+out, such as ``has-sidebar`` or ``comments-open``, don't count, nor does a name on a container that
+holds the page's main heading.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +46,8 @@ BOILERPLATE_WORDS = frozenset(
     "subscribe subscription teaser toolbar widget".split()
 )
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+# Parts of names that describe a layout or a state instead of what an element is.
+STATE_WORDS = frozenset("closed disabled enabled has hide layout no off on open show with without".split())
 # A start tag in a group ends an open tag of the same group: paragraphs, items and cells are often left open.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -52,38 +57,53 @@ _HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
 
 
 class Node:
-    """A container of a page: its path, whether it is boilerplate, and the text it directly and indirectly holds."""
+    """An element of a page: its step of the path, a key of the whole path, and the text it holds."""
 
-    __slots__ = ("tag", "path", "skipped", "parent", "text", "linked", "weight", "depth")
+    __slots__ = ("tag", "step", "key", "named", "skipped", "essential", "inline", "in_article", "parent", "text", "linked", "weight", "depth")
 
-    def __init__(self, tag: str, attributes: dict[str, str | None], parent: Node | None) -> None:
-        names = " ".join(attributes.get(a) or "" for a in ("class", "id", "role")).lower()
-        words = set(_WORD.findall(names))
-        inside_article = parent is not None and ("article" in parent.path or "main" in parent.path)
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, attributes: dict[str, str | None], parent: Node | None, inline: bool = False) -> None:
+        names = " ".join(attributes.get(a) or "" for a in ("class", "id", "role")).lower().split()
+        words = [set(_WORD.findall(n)) for n in names]
+        self.tag, self.parent, self.inline = tag, parent, inline
         self.depth = parent.depth + 1 if parent else 0
-        step = ".".join([tag, *sorted((attributes.get("class") or "").lower().split())])
-        self.path = f"{parent.path}/{_NUMBER.sub('#', step)}" if parent else step
+        self.step = _NUMBER.sub("#", ".".join([tag, *sorted((attributes.get("class") or "").lower().split())]))
+        self.key = xxhash.xxh3_64_intdigest(self.step.encode("utf-8", "replace"), parent.key if parent else 0)
+        self.in_article = tag in ("article", "main") or (parent is not None and parent.in_article)
+        # Boilerplate by its names, unless the main heading turns up inside.
+        self.named = tag not in ("html", "body", "article", "main") and any(
+            not BOILERPLATE_WORDS.isdisjoint(w) and STATE_WORDS.isdisjoint(w) for w in words
+        )
+        self.essential = False
         self.skipped = (
-            (parent is not None and parent.skipped)
-            or tag in BOILERPLATE_TAGS
-            or (tag == "header" and not inside_article)
-            or (tag not in ("html", "body", "article", "main") and not BOILERPLATE_WORDS.isdisjoint(words))
+            tag in BOILERPLATE_TAGS
+            or (tag == "header" and not self.in_article)
             or "hidden" in attributes
             or (attributes.get("aria-hidden") or "") == "true"
         )
         self.text = self.linked = 0
-        self.weight = 1.3 if tag in ("article", "main") else 1.15 if not CONTENT_WORDS.isdisjoint(words) else 1.0
+        self.weight = 1.3 if tag in ("article", "main") else 1.15 if any(not CONTENT_WORDS.isdisjoint(w) for w in words) else 1.0
+
+    @property
+    def path(self) -> str:
+        steps, node = [], self
+        while node is not None:
+            steps.append(node.step)
+            node = node.parent
+        return "/".join(reversed(steps))
 
 
 class PageParser(HTMLParser):
-    """Containers of a page, and its kept text as (container, block number, text) in page order."""
+    """Containers of a page, and its text as (element, block number, text) in page order.
+
+    ``finish`` decides what is skipped and adds up the text of every element.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.nodes: list[Node] = []
         self.parts: list[tuple[Node, int, str]] = []
         self._open = [Node("", {}, None)]
+        self.elements = [self._open[0]]
         self._block = self._links = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -96,16 +116,29 @@ class PageParser(HTMLParser):
             return
         if tag == "a":
             self._links += 1
+        if tag in ("h1", "main"):
+            node = self._open[-1]
+            while node is not None and not node.essential:
+                node.essential = True
+                node = node.parent
         if tag in BLOCK_TAGS or tag in BOILERPLATE_TAGS:
-            node = Node(tag, dict(attrs), self._open[-1])
-            self._open.append(node)
-            if tag in CONTAINER_TAGS and not node.skipped:
-                self.nodes.append(node)
+            self._opened(Node(tag, dict(attrs), self._open[-1]))
+        elif self._open[-1].inline or attrs:
+            node = Node(tag, dict(attrs), self._open[-1], inline=True)
+            if self._open[-1].inline or node.named or node.skipped:
+                self._opened(node)
+
+    def _opened(self, node: Node) -> None:
+        self._open.append(node)
+        self.elements.append(node)
 
     def _close_open(self, tag: str) -> None:
         """End the paragraph, item or cell that this start tag ends."""
-        if self._open[-1].tag == "p":
-            self._open.pop()
+        k = len(self._open) - 1
+        while self._open[k].inline:
+            k -= 1
+        if self._open[k].tag == "p":
+            del self._open[k:]
         closed = CLOSED_BY.get(tag, ())
         for k in range(len(self._open) - 1, 0, -1):
             if self._open[k].tag in closed:
@@ -121,24 +154,31 @@ class PageParser(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._links = max(0, self._links - 1)
+        block = tag in BLOCK_TAGS or tag in BOILERPLATE_TAGS
         if tag in BLOCK_TAGS:
             self._block += 1
-        if tag in BLOCK_TAGS or tag in BOILERPLATE_TAGS:
-            for k in range(len(self._open) - 1, 0, -1):
-                if self._open[k].tag == tag:
-                    del self._open[k:]
-                    break
+        for k in range(len(self._open) - 1, 0, -1):
+            if self._open[k].tag == tag:
+                del self._open[k:]
+                break
+            if not block and not self._open[k].inline:
+                break
 
     def handle_data(self, data: str) -> None:
         node = self._open[-1]
-        if node.skipped:
-            return
         self.parts.append((node, self._block, data))
         length = len(data.strip())
-        while node is not None:
-            node.text += length
-            node.linked += length if self._links else 0
-            node = node.parent
+        node.text += length
+        node.linked += length if self._links else 0
+
+    def finish(self) -> None:
+        for node in self.elements:
+            node.skipped = node.skipped or (node.named and not node.essential) or (node.parent is not None and node.parent.skipped)
+        for node in reversed(self.elements):
+            if node.parent is not None and not node.skipped:
+                node.parent.text += node.text
+                node.parent.linked += node.linked
+        self.nodes = [n for n in self.elements if n.tag in CONTAINER_TAGS and not n.skipped]
 
 
 def parse(html: str) -> PageParser:
@@ -149,6 +189,7 @@ def parse(html: str) -> PageParser:
     page = PageParser()
     page.feed(html)
     page.close()
+    page.finish()
     return page
 
 
@@ -158,31 +199,27 @@ def best_container(page: PageParser) -> Node | None:
     return max(scored, key=lambda s: s[:3])[3] if scored else None
 
 
-def main_text(page: PageParser, paths: list[str]) -> tuple[str, str | None]:
-    """The text at the first of ``paths`` that the page has, or else in its best container, and the path used."""
-    filled = {n.path for n in page.nodes if n.text}
-    path = next((p for p in paths if p in filled), None)
-    if path is None:
+def main_text(page: PageParser, key: int | None = None) -> tuple[str, str | None]:
+    """The text in the containers with the path of this key, or else in the page's best one, and the path used."""
+    chosen = [n for n in page.nodes if n.text and n.key == key]
+    if not chosen:
         best = best_container(page)
-        chosen = {id(best)} if best else None
-        path = best.path if best else None
-    else:
-        chosen = {id(n) for n in page.nodes if n.path == path}
-    inside: dict[int, bool] = {}
-
-    def within(node: Node | None) -> bool:
-        if node is None:
-            return chosen is None
-        if id(node) not in inside:
-            inside[id(node)] = chosen is not None and id(node) in chosen or within(node.parent)
-        return inside[id(node)]
-
+        chosen = [best] if best else page.elements[:1]
+    inside = set(map(id, chosen))
+    for node in page.elements:
+        if id(node.parent) in inside:
+            inside.add(id(node))
     blocks: dict[int, list[str]] = {}
     for node, block, text in page.parts:
-        if not node.skipped and within(node):
+        if not node.skipped and id(node) in inside:
             blocks.setdefault(block, []).append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
-    return "\n".join(line for line in lines if line), path
+    return "\n".join(line for line in lines if line), chosen[0].path or None
+
+
+def _signed(key: int) -> int:
+    """The same 64 bits as a signed number, which Spark's long is."""
+    return key - 2**64 if key >= 2**63 else key
 
 
 def extract(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -195,15 +232,15 @@ def extract(pages: DataFrame, id_column: str = "page_id", url_column: str = "url
         F.lower(F.regexp_extract(F.coalesce(F.col(url_column), F.lit("")), _HOST, 1)).alias("host"),
     ).withColumn("page", F.xxhash64("host", "html"))
 
-    @F.arrow_udf("best string, paths array<string>")
+    @F.arrow_udf("best long, paths array<long>")
     def seen(html: pa.Array) -> pa.Array:
         best, paths = [], []
         for h in html:
             page = parse(h.as_py() or "")
             container = best_container(page)
-            best.append(container.path if container else None)
-            paths.append(sorted({n.path for n in page.nodes if n.text}))
-        return pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(paths, pa.list_(pa.string()))], ["best", "paths"])
+            best.append(_signed(container.key) if container else None)
+            paths.append(sorted({_signed(n.key) for n in page.nodes if n.text}))
+        return pa.StructArray.from_arrays([pa.array(best, pa.int64()), pa.array(paths, pa.list_(pa.int64()))], ["best", "paths"])
 
     found = stored(rows.select("host", "page", seen("html").alias("seen")))
     votes = stored(found.where("seen.best is not null").groupBy("host", F.col("seen.best").alias("path")).agg(F.count("*").alias("votes")))
@@ -216,14 +253,10 @@ def extract(pages: DataFrame, id_column: str = "page_id", url_column: str = "url
         .where("path <> best").groupBy("page").agg(F.min("path").alias("path"))
     )
 
-    def text_of(html: str | None, path: str | None) -> tuple[str, str | None]:
-        page = parse(html or "")
-        best = best_container(page)
-        return main_text(page, [path or best.path] if best else [])
-
     def taken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = [text_of(h.as_py(), p.as_py()) for h, p in zip(batch["html"], batch["path"])]
+            keys = (None if p is None else p % 2**64 for p in batch["path"].to_pylist())
+            results = [main_text(parse(h.as_py() or ""), key) for h, key in zip(batch["html"], keys)]
             texts, paths = zip(*results) if results else ((), ())
             yield pa.RecordBatch.from_arrays(
                 [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(paths, pa.string())], ["page_id", "url", "text", "path"]
