@@ -5,17 +5,23 @@ is also its id.  A new word starts as one row for each byte.  A recursive query
 neighbouring rows with the merge table, contracts the leftmost pair of the lowest rank in
 each word, and ends when no word has a pair left.  Decoding joins ids with the vocabulary
 and concatenates the tokens' bytes in order.
+
+Long words are contracted at all places of their lowest pair at once, a few steps per query, so that
+memory follows a word's length.  That gives the same tokens, since a pair with a new token never ranks below
+the pair just contracted as long as each token of the vocabulary encodes to itself.
 """
 
 from __future__ import annotations
 
 import base64
+from bisect import bisect_right
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain, groupby
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +29,8 @@ from tidemark.llm.tokens import PIECES, WordEncoder
 
 # Pieces that one recursive query contracts; bounds its memory.
 QUERY_PIECES = 20_000
+# Words of more bytes than this are contracted apart, by several steps at a time over about so many bytes.
+LONG_BYTES, LONG_QUERY_BYTES, LONG_QUERY_STEPS = 100, 500_000, 4
 # Ids that one query decodes.
 QUERY_IDS = 1_000_000
 
@@ -56,10 +64,41 @@ FROM state JOIN (SELECT piece, max(step) AS step FROM state GROUP BY piece) USIN
 ORDER BY pos
 """
 
+# As above, but a step contracts every place of a piece's lowest pair.  Where equal tokens follow each other, places
+# overlap, and every other one of such a row is taken from the left on.
+CONTRACT_LONG_SQL = """
+WITH RECURSIVE state(step, piece, pos, next, token) AS (
+    SELECT 0, piece, pos, next, token FROM start
+    UNION ALL
+    (WITH pairs AS (
+        SELECT a.step, a.piece, a.pos, b.pos AS second, b.next, m.made, b.pos - a.pos AS size, a.token = b.token AS equal
+        FROM state a
+        JOIN state b ON a.next = b.pos
+        JOIN merges m ON m.pair = a.token::BIGINT * 4294967296 + b.token
+        WHERE a.step < $steps
+    ), lowest AS (
+        SELECT *, pos - size * row_number() OVER (PARTITION BY piece ORDER BY pos) AS run
+        FROM pairs JOIN (SELECT piece, min(made) AS made FROM pairs GROUP BY piece) USING (piece, made)
+    ), places AS (
+        SELECT *
+        FROM (SELECT *, row_number() OVER (PARTITION BY piece, run ORDER BY pos) AS place FROM lowest)
+        WHERE NOT equal OR place % 2 = 1
+    )
+    SELECT s.step + 1, s.piece, s.pos, coalesce(p.next, s.next), coalesce((p.made >> 44)::INT, s.token)
+    FROM state s
+    SEMI JOIN lowest l ON s.piece = l.piece
+    LEFT JOIN places p ON s.pos = p.pos
+    ANTI JOIN places q ON s.pos = q.second)
+)
+SELECT piece, pos, next, token, step
+FROM state JOIN (SELECT piece, max(step) AS step FROM state GROUP BY piece) USING (piece, step)
+ORDER BY pos
+"""
+
 # Bytes are kept as the characters of the same numbers, since only strings can be concatenated in order.
 DECODE_SQL = """
-SELECT text, string_agg(characters, '') AS characters
-FROM (SELECT text, pos, characters FROM ids JOIN vocabulary USING (id) ORDER BY pos)
+SELECT text, string_agg(characters, '' ORDER BY pos) AS characters
+FROM ids JOIN vocabulary USING (id)
 GROUP BY text
 """
 
@@ -94,21 +133,40 @@ class BytePairs:
         new = {p.encode(): p for p, known in ids.items() if known is None}
         ids.update((p, self.ranks[b].to_bytes(4, "little")) for b, p in new.items() if b in self.ranks)
         unknown = sorted((b for b in new if b not in self.ranks), key=len)
-        for k in range(0, len(unknown), QUERY_PIECES):
-            ids.update((new[b], found) for b, found in self._contract(unknown[k : k + QUERY_PIECES]).items())
+        short = bisect_right(unknown, LONG_BYTES, key=len)
+        for k in range(0, short, QUERY_PIECES):
+            ids.update((new[b], found) for b, found in self._contract(unknown[k : min(short, k + QUERY_PIECES)]).items())
+        for _, few in groupby(zip(accumulate(map(len, unknown[short:])), unknown[short:]), lambda x: x[0] // LONG_QUERY_BYTES):
+            ids.update((new[b], found) for b, found in self._contract([b for _, b in few], long=True).items())
         return [b"".join(map(ids.__getitem__, parts)) for parts in split]
 
-    def _contract(self, pieces: list[bytes]) -> dict[bytes, bytes]:
+    def _contract(self, pieces: list[bytes], long: bool = False) -> dict[bytes, bytes]:
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         flat = np.frombuffer(b"".join(pieces), np.uint8)
         piece = np.repeat(np.arange(len(pieces)), lengths)
         pos = np.arange(len(flat)) + piece
-        self._db.register("start", pa.table({"piece": piece.astype(np.int32), "pos": pos.astype(np.int32), "token": self._bytes[flat]}))
-        found = self._db.sql(CONTRACT_SQL).to_arrow_table()
+        start = pa.table({"piece": piece.astype(np.int32), "pos": pos.astype(np.int32), "token": self._bytes[flat]})
+        if long:
+            found = self._contract_long(start)
+        else:
+            self._db.register("start", start)
+            found = self._db.sql(CONTRACT_SQL).to_arrow_table()
         tokens = found["token"].to_numpy().astype("<u4").tobytes()
         ends = 4 * np.cumsum(np.bincount(found["piece"].to_numpy(), minlength=len(pieces)))
         return {p: tokens[a:b] for p, a, b in zip(pieces, [0, *ends.tolist()], ends.tolist())}
 
+    def _contract_long(self, start: pa.Table) -> pa.Table:
+        """The tokens of long pieces in order; pieces that used up their steps go on in the next query."""
+        waiting = start.append_column("next", pc.add(start["pos"], 1))
+        done = []
+        while len(waiting):
+            self._db.register("start", waiting)
+            found = self._db.sql(CONTRACT_LONG_SQL, params={"steps": LONG_QUERY_STEPS}).to_arrow_table()
+            used_up = pc.equal(found["step"], LONG_QUERY_STEPS)
+            done.append(found.filter(pc.invert(used_up)).select(["piece", "pos", "token"]))
+            waiting = found.filter(used_up).drop_columns("step")
+        return pa.concat_tables(done).sort_by("pos")
+
     def decode(self, packed: list[bytes]) -> list[bytes]:
         """The bytes of each text whose packed ids are given."""
         decoded = [b""] * len(packed)

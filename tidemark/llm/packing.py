@@ -24,12 +24,15 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tidemark.llm.tokens import SPLIT_PATTERN, WordEncoder
 
 SEQUENCE_TOKENS = 2048
 SEQUENCE_SEGMENTS = 512
 END_ID = 1
+# The faster library fails on runs of about a million characters without a break; these go to the slower one.
+LONG_WORD = 100_000
 # Pieces among which a task chooses; bounds its memory and the work for each choice.
 POOL_PIECES = 512
 
@@ -56,7 +59,15 @@ def _encoder(tokenizer_file: str) -> WordEncoder:
     if merged != sorted(merged):
         raise ValueError(f"{tokenizer_file}: ids don't follow the order of the merges")
     encoding = tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return WordEncoder(lambda words: [array("I", encoding.encode_ordinary(w)).tobytes() for w in words])
+
+    def ids(word: str) -> list[int]:
+        if len(word) < LONG_WORD:
+            return encoding.encode_ordinary(word)
+        slow = Tokenizer.from_file(tokenizer_file)
+        slow.encode_special_tokens = True
+        return slow.encode(word, add_special_tokens=False).ids
+
+    return WordEncoder(lambda words: [array("I", ids(w)).tobytes() for w in words])
 
 
 class Packer:
@@ -71,8 +82,7 @@ class Packer:
     def add(self, doc: object, length: int, without_loss: int = 0) -> Iterator[list[tuple]]:
         """Take a document; yields sequences that are complete, each a list of (doc, start, length, loss tokens)."""
         start = 0
-        whole = int(min(self._limits[0], self._limits[2]))
-        while length - start >= whole:
+        while (whole := self._longest(start, without_loss)) <= length - start:
             piece = self._piece(doc, start, whole, without_loss)
             if whole == self._tokens:
                 yield [piece]
@@ -89,6 +99,10 @@ class Packer:
         while self._pieces:
             yield self._sequence()
 
+    def _longest(self, start: int, without_loss: int) -> int:
+        """The length from ``start`` on at which a piece reaches the limit of tokens or of loss-bearing tokens."""
+        return int(min(self._limits[0], max(0, without_loss - start) + self._limits[2]))
+
     @staticmethod
     def _piece(doc: object, start: int, length: int, without_loss: int) -> tuple:
         return doc, start, length, length - min(length, max(0, without_loss - start))
@@ -122,7 +136,8 @@ class Packer:
                 piece = self._take(int(np.where(fits, gain, -1).argmax()))
             else:
                 largest = int(self._sizes[:, 0].argmax())
-                piece = self._cut(self._take(largest), int(min(room[0], room[2])))
+                piece = self._take(largest)
+                piece = self._cut(piece, int(min(room[0], piece[2] - piece[3] + room[2])))
             placed.append(piece)
             room -= (piece[2], 1, piece[3])
         total = sum(p[2] for p in placed)
