@@ -4,6 +4,10 @@
 documents that its predecessor kept and returns those that it keeps, with the same columns.  The
 last one returns the packed pieces.  ``run`` writes each step's result as Parquet and reads it
 back for the next one, so that a failure costs one step only.
+
+Documents need a doc_id; any other column can be null, and a null text counts as an empty one.  Further
+columns stay as they are, whatever their names.  Repeated rows of an id are judged alike, and only one row
+of each id is left after near copies have gone.  Without documents, every step returns none.
 """
 
 from __future__ import annotations
@@ -12,39 +16,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import near_duplicates, packing, personal_data, quality_classifier, quality_rules
-from tidemark.llm.common import read_table, stored
+from tidemark.llm.common import read_table, stored, with_small_side
 from tidemark.llm.jobs import PACKING_VOCABULARY, _vocabulary
 
 
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without those that ``ids`` names; few ids are sent to the documents, which then stay where they are."""
+    ids = stored(ids)
+    return docs.join(with_small_side(ids, ids.count()), "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_by_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that neither a fixed limit nor a learned cutoff rejects."""
-    signals = quality_rules.signals("text").alias("signals")
-    labels = read_table(spark, data_dir, "labels")
-    labelled = quality_rules.labelled_signals(stored(docs.select("doc_id", "lang", signals)), labels)
-    cutoffs = quality_rules.learned_cutoffs(labelled)
-    return quality_rules.judged(docs.select("*", signals), cutoffs).where("kept").select(docs.columns)
+    """Documents that neither a fixed limit nor a learned cutoff rejects.  Empty texts are too short and go."""
+    measured = stored(docs.select("doc_id", "lang", quality_rules.signals("text").alias("signals")))
+    labelled = quality_rules.labelled_signals(measured, read_table(spark, data_dir, "labels"))
+    verdicts = quality_rules.judged(measured, quality_rules.learned_cutoffs(labelled))
+    return _without(docs, verdicts.where("not kept").select("doc_id"))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the classifier, trained on the labelled ones among them, finds good."""
+    """Documents that the classifier, trained on the labelled ones among them, finds good; all if there are few labels."""
     scores = quality_classifier.quality_scores(docs, read_table(spark, data_dir, "labels"))
-    return docs.join(scores.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, scores.where("not kept").select("doc_id"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies, the one with the smallest id, in one row.  Empty texts are no copies."""
+    found = stored(near_duplicates.near_duplicates(docs).select("doc_id", "kept"))
+    kept = _without(docs, found.where("not kept").select("doc_id"))
+    repeated = found.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return _without(kept, repeated).unionByName(once)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with placeholders for personal data."""
+    """All documents, with placeholders for personal data.  A null text stays null."""
     cleaned = docs.withColumn("text", personal_data.without_personal_data("text"))
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' pieces in training sequences."""
+    """The documents' pieces in training sequences; an empty text is packed as its end mark."""
     return packing.pack(docs, _vocabulary(PACKING_VOCABULARY, None))
 
 
