@@ -182,18 +182,21 @@ def opened_by_updates(changes: DataFrame, spec: TableSpec, end_type) -> DataFram
 def build_history(feed: DataFrame, spec: TableSpec) -> DataFrame:
     """Build a full history from a change feed of many versions.
 
-    Per key in version order, an insert or the after image of a counted
-    update opens a version at its commit timestamp; the version ends at the
-    key's next insert, counted update or delete.  Updates that change no
-    tracked column open and close nothing.  Versions of a key never overlap,
-    and arrival order does not matter.
+    Per key in version order, an insert or the after image of an update
+    opens a version at its commit timestamp; the version ends at the key's
+    next insert, update or delete.  Updates whose before image shows that no
+    tracked column changed open and close nothing.  An after image counts
+    even if its before image was lost in delivery, since it still tells the
+    new values; a before image alone changes nothing.  Versions of a key
+    never overlap, and arrival order does not matter.
 
     One aggregation per (key, version) collapses each version's images; a
     window per key then finds the next boundary.  A key's rows are bounded
     by the number of versions, since a key changes at most once per version.
     """
     keys = list(spec.keys)
-    events = version_events(feed, spec, by_version=True)
+    lone = F.col("_pre").isNull() & F.col("_post").isNotNull()
+    events = version_events(feed, spec, by_version=True).withColumn("_counted", F.col("_counted") | lone)
     opens = F.col("_counted") | F.col("_ins").isNotNull()
     boundary = events.where(opens | F.col("_del"))
     w = Window.partitionBy(*keys).orderBy(VERSION)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.compare import changed_columns
-from tidemark.operators import analytics, edits
+from tidemark.operators import analytics, bitemporal, edits
 from tidemark.operators import changes as feedops
 from tidemark.operators import current as scd1
 from tidemark.operators import history as scd2
@@ -841,3 +841,8 @@ def department_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     feed."""
     flows = analytics.group_flows(sync_change_feed(spark, data_dir), EMPLOYEE_KEYS, "dept_id")
     return flows.select(F.col("_commit_version").alias(ATTEMPT), "dept_id", "joiners", "leavers", "net")
+
+
+def history_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history rebuilt from the change log as it was known at the end of each day."""
+    return bitemporal.history_as_known(clean_log(spark, data_dir), EMPLOYEE)

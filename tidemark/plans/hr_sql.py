@@ -240,7 +240,7 @@ _EVENTS = _PAIRS + """
     arg_max({'fname': fname, 'lname': lname, 'salary': salary, 'dept_id': dept_id}, {'fname_n': fname IS NOT NULL, 'fname': fname, 'lname_n': lname IS NOT NULL, 'lname': lname, 'salary_n': salary IS NOT NULL, 'salary': salary, 'dept_id_n': dept_id IS NOT NULL, 'dept_id': dept_id}) FILTER (WHERE _change_type = 'update_postimage') AS post
   FROM log GROUP BY emp_id, _commit_version),
 ev2 AS (
-  SELECT *, (pre IS NOT NULL AND post IS NOT NULL AND (pre.fname IS DISTINCT FROM post.fname
+  SELECT *, (post IS NOT NULL AND (pre IS NULL OR pre.fname IS DISTINCT FROM post.fname
      OR pre.lname IS DISTINCT FROM post.lname OR pre.salary IS DISTINCT FROM post.salary
      OR pre.dept_id IS DISTINCT FROM post.dept_id)) AS counted
   FROM ev)

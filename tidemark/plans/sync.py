@@ -51,7 +51,7 @@ VALID_FROM = "_valid_from"
 
 # Number of the stored layout, part of every output folder's name.  Raise it when outputs
 # written by earlier code can't be continued any more.
-LAYOUT = "v4"
+LAYOUT = "v5"
 # Version recorded for the creation of the empty tables, before the first batch.
 INITIAL = 0
 # Partition column separating open and closed rows in a batch's history output.
