@@ -8,9 +8,21 @@ import random
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_pairs, chat, near_duplicates, nearest, packing, page_text, quality_classifier, quality_rules, tokens
+from tidemark.llm import (
+    byte_pairs,
+    chat,
+    near_duplicates,
+    nearest,
+    packing,
+    page_text,
+    quality_classifier,
+    quality_rules,
+    similarity_join,
+    tokens,
+)
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -30,7 +42,8 @@ def _copies() -> list[tuple]:
     return [(i, t, "extra") for i, t in enumerate(texts)]
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize(("find", "percent"), [(near_duplicates.near_duplicates, 75), (similarity_join.similar_documents, 80)])
+def test_similar_documents_equal_brute_force(spark, find, percent):
     rows = _copies()
     sets = {}
     for i, text, _ in rows:
@@ -40,18 +53,23 @@ def test_near_duplicates_equal_brute_force(spark):
     for i in sets:
         for j in range(i):
             common = len(sets[i] & sets[j])
-            if common and 100 * common >= 75 * len(sets[i] | sets[j]) and component[i] != component[j]:
+            if common and 100 * common >= percent * len(sets[i] | sets[j]) and component[i] != component[j]:
                 low, high = sorted((component[i], component[j]))
                 component = {k: low if c == high else c for k, c in component.items()}
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string").repartition(3)
-    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates.near_duplicates(docs).collect()}
-    assert found == {i: (len(s), component[i], component[i] == i) for i, s in sets.items()}
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in find(docs).collect()}
+    assert found == {i: (len(s), component[i]) for i, s in sets.items()}
 
 
 def test_links_of_a_chain_whose_largest_component_changes():
     # Only neighbours in the chain are similar.  In this order, both ends of one link are in the largest component for a while.
-    sets = [np.arange(13 * place, 13 * place + 100, dtype=np.uint64) for place in (5, 1, 6, 4, 0, 2, 3)]
-    assert sorted(near_duplicates.linked(np.arange(7), sets)) == [(i, 0) for i in range(1, 7)]
+    sets = [np.arange(10 * place, 10 * place + 100, dtype=np.uint64) for place in (5, 1, 6, 4, 0, 2, 3)]
+    for compare in (near_duplicates.linked, similarity_join.tree_links):
+        together = {0}
+        links = compare(np.arange(7), sets, np.arange(7), np.ones(7, bool))
+        for _ in sets:
+            together |= {x for link in links if together & set(link) for x in link}
+        assert len(links) == 6 and together == set(range(7))
 
 
 def test_near_copies_meet_beside_a_long_document_with_their_passage(spark):
@@ -231,3 +249,31 @@ def test_classifier_on_held_out_labels(spark):
     kept = {r.doc_id: r.kept for r in quality_classifier.quality_scores(table, known).collect()}
     assert sum(kept[i] == (i % 3 != 0) for i in range(400, 600)) >= 195 and 1000 in kept
     assert quality_classifier.quality_scores(table, known.limit(0)).where("kept").count() == 601
+
+
+def test_long_words_and_runs_equal_the_library(tokenizers_dir):
+    pairs = byte_pairs.BytePairs(os.path.join(tokenizers_dir, "byte_bpe_multi_50k.tiktoken"))
+    library = tiktoken.Encoding("test", pat_str=tokens.SPLIT_PATTERN, mergeable_ranks=pairs.ranks, special_tokens={})
+    pick = random.Random(6)
+    words = ["a" * n for n in (101, 102, 1000)] + ["é" * 333, "=" * 999] + ["".join(pick.choices(letters, k=700)) for letters in ("aab", "etaoinshr")]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in pairs.words.encode(words)] == list(map(library.encode_ordinary, words))
+    spaces = " " * 2_000_000
+    assert b"".join(pairs.decode(list(pairs.words.encode([spaces])))) == spaces.encode()
+    ids = next(packing._encoder(os.path.join(tokenizers_dir, "byte_bpe_50k.json")).encode([spaces]))
+    assert len(ids) == 4 * len(spaces)
+
+
+def test_packing_keeps_all_limits():
+    pick = random.Random(8)
+    packer, sequences, lengths = packing.Packer(2048, 8, 600), [], {}
+    for doc in range(500):
+        lengths[doc] = pick.randrange(1, 6000)
+        sequences += packer.add(doc, lengths[doc], pick.randrange(1500))
+    sequences += packer.rest()
+    pieces = sorted(piece for sequence in sequences for piece in sequence)
+    for sequence in sequences:
+        total = sum(p[2] for p in sequence)
+        assert total <= 2048 and total & (total - 1) == 0 and len(sequence) <= 8 and sum(p[3] for p in sequence) <= 600
+    for doc, length in lengths.items():
+        own = [p for p in pieces if p[0] == doc]
+        assert [p[1] for p in own] == [0, *np.cumsum([p[2] for p in own])[:-1]] and sum(p[2] for p in own) == length
