@@ -128,8 +128,10 @@ def extract_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed rows a sync must not use, with the reason."""
-    return snap.quarantine(extracts(spark, data_dir), extract_runs(spark, data_dir), EMPLOYEE_KEYS, ATTEMPT)
+    """Landed rows a sync must not use, with the reason, set aside in a table of their own."""
+    rows = snap.quarantine(extracts(spark, data_dir), extract_runs(spark, data_dir), EMPLOYEE_KEYS, ATTEMPT)
+    files = storage.fingerprint(spark, [table_path(data_dir, "employee_extracts"), table_path(data_dir, "extract_runs")])
+    return create_table(spark, f"{storage.checkpoint_root(spark)}/tidemark/{LAYOUT}/quarantine-{files}", rows)
 
 
 # ---- two snapshots (SCD Type 1) -------------------------------------------
@@ -430,8 +432,7 @@ def run_sync(spark: SparkSession, data_dir: str, through: int | None = None, eng
     """Sync every usable extract in attempt order (up to ``through``).
 
     Attempts that did not succeed are never used: only attempts recorded as
-    succeeded are scheduled, and :func:`require_usable` stops the job should
-    one of them fail its check.  Batches already recorded are skipped, so
+    succeeded are scheduled.  Batches already recorded are skipped, so
     calling this again resumes after the last finished batch.
     """
     engine = engine or employee_sync(spark, data_dir)
