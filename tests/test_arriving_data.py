@@ -34,7 +34,7 @@ def test_streams_read_a_log_of_several_files(spark, data_root, tmp_path, job):
         assert dict(several.dtypes)["_commit_version"] == "bigint"
 
 
-def test_sync_continues_with_a_new_extract_and_restarts_for_a_late_one(spark, data_root, tmp_path):
+def test_sync_continues_with_a_new_extract_and_puts_a_late_one_in_its_place(spark, data_root, tmp_path):
     small, tables = os.path.join(data_root, "sf0.001"), ["employee_extracts", "extract_runs"]
     late, *ids = hr.succeeded_attempts(spark, small)[1:5]
 
@@ -51,15 +51,14 @@ def test_sync_continues_with_a_new_extract_and_restarts_for_a_late_one(spark, da
     assert engine.root == first.root and set(written) == {ids[2]}
 
     land(late)
-    restarted = hr.run_sync(spark, str(tmp_path))
-    assert restarted.root != first.root
-    in_order = hr.run_sync(spark, small, through=ids[2], engine=None)
-    first_id = hr.succeeded_attempts(spark, small)[0]
-    want = in_order.current(ids[2]) if ids[2] in {b["version"] for b in in_order.batches()} else None
-    assert [b["version"] for b in restarted.batches()] == [late, *ids] and first_id not in {b["version"] for b in restarted.batches()}
-    # Tracked values equal the newest extract's, whatever the order of arrival.
-    columns = ["emp_id", "fname", "lname", "salary", "dept_id"]
-    assert want is not None and rows_of(restarted.current().select(*columns)) == rows_of(want.select(*columns))
+    corrected = hr.run_sync(spark, str(tmp_path))
+    assert [b["version"] for b in corrected.batches()] == [late, *ids]
+    in_order = tmp_path / "in_order"
+    _copy(spark, tmp_path, in_order, tables)
+    want = hr.run_sync(spark, str(in_order))
+    for table in ("feed", "current", "history", "drift"):
+        assert rows_of(getattr(corrected, table)()) == rows_of(getattr(want, table)())
+    assert hr.run_sync(spark, str(tmp_path)).batches() == corrected.batches()
 
 
 def test_cutover_applies_only_new_versions(spark, data_root, tmp_path):

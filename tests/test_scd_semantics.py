@@ -130,7 +130,7 @@ def test_interrupted_batch_is_redone(spark):
         pass
 
     def stop(name, version):
-        if version == 2 and name == "current":
+        if version == 2 and name == "rows":
             raise Stop()
 
     root = f"{tempfile.mkdtemp(prefix='tidemark-test-')}/run"

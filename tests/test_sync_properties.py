@@ -9,9 +9,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 from datetime import datetime, timedelta
+from functools import reduce
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import TableSpec
@@ -74,3 +76,33 @@ def test_batch_sync_equals_backfill_and_keeps_history_valid(spark, snaps):
     for n, at in enumerate(times, start=1):
         state = hist.as_of(h, F.lit(at).cast("timestamp_ntz")).select("k", "v", "w")
         assert _tuples(state) == _tuples(engine.current(n).select("k", "v", "w"))
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(snaps=st.lists(st.lists(row, max_size=8), min_size=3, max_size=5), late=st.lists(st.integers(1, 5), min_size=1, max_size=2, unique=True))
+def test_late_batches_leave_the_tables_as_if_they_had_come_in_order(spark, snaps, late):
+    schema = spark.createDataFrame([], SCHEMA).schema
+    cleaned = {n: one_row_per_key(spark.createDataFrame(rows, schema), SPEC.keys) for n, rows in enumerate(snaps, start=1)}
+
+    def sync(order):
+        engine = SnapshotSync(spark, f"{tempfile.mkdtemp(prefix='tidemark-prop-')}/{uuid.uuid4().hex}", SPEC, schema)
+        done = []
+        for n in order:
+            at, later = BASE + timedelta(days=10 * n), [m for m in done if m > n]
+            if later:
+                after = [cleaned[m].withColumn("_batch", F.lit(m).cast("bigint")) for m in later]
+                assert engine.insert(cleaned[n], n, at, reduce(DataFrame.unionByName, after))
+                assert not engine.insert(cleaned[n], n, at, after[0])
+            else:
+                engine.sync(cleaned[n], n, at)
+            done.append(n)
+        return SnapshotSync(spark, engine.root, SPEC, schema)
+
+    late = [n for n in late if n < len(snaps)]
+    # One more batch follows the late ones, to show that the sync continues from the corrected tables.
+    *first, last = [n for n in cleaned if n not in late]
+    found, want = sync([*first, *late, last]), sync(sorted(cleaned))
+    for table in ("feed", "current", "history", "drift"):
+        assert _tuples(getattr(found, table)()) == _tuples(getattr(want, table)())
+    for n in cleaned:
+        assert _tuples(found.current(n)) == _tuples(want.current(n))

@@ -27,6 +27,8 @@ from tidemark.operators.changes import CHANGE_TYPE, DELETE, INSERT, POST, PRE, T
 from tidemark.spec import TableSpec
 
 START, END, CURRENT = "start_date", "end_date", "is_current"
+# Start of the history version that a current row or a change belongs to, kept beside it.
+VALID_FROM = "_valid_from"
 
 
 def history_columns(spec: TableSpec) -> list[str]:

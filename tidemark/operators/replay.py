@@ -24,12 +24,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.compare import images_differ, row_struct
+from tidemark.functions.compare import changed_columns, images_differ, row_struct
 from tidemark.operators.changes import CHANGE_TYPE, DELETE, INSERT, POST, PRE, TIMESTAMP, VERSION
-from tidemark.operators.history import CURRENT, END, START
+from tidemark.operators.history import CURRENT, END, START, VALID_FROM
 from tidemark.operators.snapshot import CONFLICT
 from tidemark.spec import TableSpec
 
+# Version given to rows that were there before the first replayed batch.
+BEFORE = -1
+
 
 def replay_snapshots(snapshots: DataFrame, batches: DataFrame, spec: TableSpec, batch: str = "batch"):
     """Replay cleaned snapshots of many batches.
@@ -103,3 +106,53 @@ def replay_snapshots(snapshots: DataFrame, batches: DataFrame, spec: TableSpec,
         F.col(TIMESTAMP).alias(START), end.alias(END), end.isNull().alias(CURRENT),
     )
     return feed, current, history
+
+
+def replay_onto(held: DataFrame, snapshots: DataFrame, batches: DataFrame, spec: TableSpec, batch: str = "batch") -> DataFrame:
+    """Replay cleaned snapshots of many batches, starting from stored rows.
+
+    ``held``: the keys' rows before the first of the ``batches`` with the start of
+    their history version in ``_valid_from``.  The other arguments are those of
+    :func:`replay_snapshots`.  Returns the feed, each row with the start of the
+    history version that it belongs to.  The held rows come first, as inserts
+    of version ``BEFORE``.
+    """
+    keys = list(spec.keys)
+    start = F.lit(BEFORE).cast("bigint")
+    first = held.drop(VALID_FROM).select("*", F.lit(False).alias(CONFLICT), start.alias(batch))
+    before = batches.sparkSession.range(1).select(
+        start.alias(batch), start.alias("version"), F.lit(None).cast(batches.schema["at"].dataType).alias("at")
+    )
+    feed, _, _ = replay_snapshots(snapshots.unionByName(first), batches.unionByName(before), spec, batch)
+    feed = feed.join(held.select(*keys, F.col(VALID_FROM).alias("_held")), keys, "left")
+    t = F.col(CHANGE_TYPE)
+    opened = F.when(F.col(VERSION) == BEFORE, F.col("_held")).when(t.isin(INSERT, POST), F.col(TIMESTAMP))
+    in_order = Window.partitionBy(*keys).orderBy(VERSION, t.isin(INSERT, POST))
+    return feed.withColumn(VALID_FROM, F.last(opened, ignorenulls=True).over(in_order)).drop("_held")
+
+
+def rows_after(changes: DataFrame, keys, values) -> DataFrame:
+    """The live rows that a feed starting from an empty table leads to, each with its ``_valid_from``."""
+    last = F.max_by(F.struct(CHANGE_TYPE, *values, VALID_FROM), VERSION).alias("_last")
+    rows = changes.where(F.col(CHANGE_TYPE) != PRE).groupBy(*keys).agg(last)
+    return rows.where(F.col("_last")[CHANGE_TYPE] != DELETE).select(*keys, *[F.col("_last")[c].alias(c) for c in (*values, VALID_FROM)])
+
+
+def drift_in_replay(changes: DataFrame, snapshots: DataFrame, spec: TableSpec, untracked, batch: str = "batch") -> DataFrame:
+    """Per batch, keys whose row the replay kept although ``untracked`` columns
+    differ from the snapshot, with the names of those ``columns``.
+
+    ``changes`` is the result of :func:`replay_onto`, ``snapshots`` what it replayed.
+    """
+    keys, untracked = list(spec.keys), list(untracked)
+    states = changes.where(F.col(CHANGE_TYPE).isin(INSERT, POST)).select(
+        *keys, VERSION, F.lit(0).alias("_step"), row_struct(untracked).alias("_stored")
+    )
+    seen = snapshots.where(~F.col(CONFLICT)).select(
+        *keys, F.col(batch).alias(VERSION), F.lit(1).alias("_step"), row_struct(untracked).alias("_seen")
+    )
+    in_order = Window.partitionBy(*keys).orderBy(VERSION, "_step")
+    both = states.unionByName(seen, allowMissingColumns=True).withColumn("_stored", F.last("_stored", ignorenulls=True).over(in_order))
+    return both.where(F.col("_seen").isNotNull() & images_differ("_stored", "_seen", untracked)).select(
+        *keys, VERSION, changed_columns("_stored", "_seen", untracked).alias("columns")
+    )

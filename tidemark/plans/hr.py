@@ -411,9 +411,8 @@ def _generation(spark: SparkSession, data_dir: str, home: str) -> int:
     """Number of the stored sync that the landed extracts continue.
 
     Each batch builds on the one before.  So when an extract that was seen
-    before has changed or is gone, or one arrives after later ones, a new
-    sync starts from the first extract, and the results are as if all had
-    come in order.  Rows are read for this only when the files have changed.
+    before has changed or is gone, a new sync starts from the first extract.
+    Rows are read for this only when the files have changed.
     """
     inputs = [table_path(data_dir, "employee_extracts"), table_path(data_dir, "extract_runs")]
     files = storage.fingerprint(spark, inputs)
@@ -422,44 +421,57 @@ def _generation(spark: SparkSession, data_dir: str, home: str) -> int:
         return known["generation"]
     digests, before = extract_digests(spark, data_dir), known["digests"]
     unchanged = all(digests.get(a) == d for a, d in before.items())
-    in_order = not before or all(int(a) > max(map(int, before)) for a in digests if a not in before)
-    generation = known["generation"] + (0 if unchanged and in_order else 1)
+    generation = known["generation"] + (0 if unchanged else 1)
     storage.write_json(spark, f"{home}/_extracts.json", {"files": files, "digests": digests, "generation": generation})
     return generation
 
 
-def run_sync(spark: SparkSession, data_dir: str, through: int | None = None, engine: SnapshotSync | None = None) -> SnapshotSync:
-    """Sync every usable extract in attempt order (up to ``through``).
+def run_sync(spark: SparkSession, data_dir: str, through: int | None = None, engine: SnapshotSync | None = None,
+             leave_out=()) -> SnapshotSync:
+    """Sync every usable extract in attempt order (up to ``through``, without
+    those to ``leave_out``).
 
     Attempts that did not succeed are never used: only attempts recorded as
     succeeded are scheduled.  Batches already recorded are skipped, so
-    calling this again resumes after the last finished batch.
+    calling this again resumes after the last finished batch.  An extract
+    that arrives after later ones were synced is put in its place.
     """
     engine = engine or employee_sync(spark, data_dir)
     engine.create_tables()
     done = {r["version"] for r in engine.batches()}
-    todo = [e for e in succeeded_attempts(spark, data_dir) if e not in done and (through is None or e <= through)]
+    todo = [e for e in succeeded_attempts(spark, data_dir)
+            if e not in done and e not in leave_out and (through is None or e <= through)]
     if not todo:
         return engine
     pending = attempt_times(spark, data_dir, todo)
-    staged = stage_snapshots(spark, data_dir, engine.root, [e for e, _ in pending])
+    folder = engine.root
+    staged = stage_snapshots(spark, data_dir, folder, [e for e, _ in pending])
     for extract_id, at in pending:
-        folder = f"{engine.root}/snapshots/{ATTEMPT}={extract_id}"
-        if storage.exists(spark, folder):
-            snapshot = spark.read.schema(staged.schema).parquet(folder)
+        path = f"{folder}/snapshots/{ATTEMPT}={extract_id}"
+        if storage.exists(spark, path):
+            snapshot = spark.read.schema(staged.schema).parquet(path)
         else:
             # An attempt that read no rows is an empty snapshot: every key goes.
             snapshot = spark.createDataFrame([], staged.schema)
-        engine.sync(snapshot, extract_id, at)
+        later = [e for e in done if e > extract_id]
+        if later:
+            engine.insert(snapshot, extract_id, at, clean_snapshots(spark, data_dir, later).withColumnRenamed(ATTEMPT, "_batch"))
+        else:
+            engine.sync(snapshot, extract_id, at)
     return engine
 
 
+def clean_snapshots(spark: SparkSession, data_dir: str, attempts: list[int]) -> DataFrame:
+    """The given attempts' rows, one for each attempt and key, with conflicting keys marked."""
+    rows = extracts(spark, data_dir).where(F.col(ATTEMPT).isin(attempts)).select(ATTEMPT, *EMPLOYEE_COLUMNS)
+    return snap.one_row_per_key(rows, EMPLOYEE_KEYS, [ATTEMPT])
+
+
 def stage_snapshots(spark: SparkSession, data_dir: str, root: str, attempts: list[int]) -> DataFrame:
     """Clean the pending attempts' snapshots in one pass and store them, one
     folder per attempt, so each batch reads only its own snapshot instead of
     scanning every attempt again.  Returns the staged rows' shape."""
-    rows = extracts(spark, data_dir).where(F.col(ATTEMPT).isin(attempts)).select(ATTEMPT, *EMPLOYEE_COLUMNS)
-    cleaned = snap.one_row_per_key(rows, EMPLOYEE_KEYS, [ATTEMPT])
+    cleaned = clean_snapshots(spark, data_dir, attempts)
     cleaned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(ATTEMPT).parquet(f"{root}/snapshots")
     return cleaned.drop(ATTEMPT)
 

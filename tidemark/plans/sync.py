@@ -1,61 +1,62 @@
 """The snapshot sync: a restartable batch job over Parquet folders.
 
-Each batch takes one full, cleaned snapshot of the source and, starting from
-the stored outputs of the batch before it:
-
-1. diffs the snapshot against the stored current table (one full outer join
-   on the keys) and writes the batch's feed partition
-   ``feed/_commit_version=<v>``;
-2. writes the new current table ``current/version=<v>`` (SCD Type 1), each
-   row with the start of its open history version;
-3. writes the history rows this batch closed and the open rows, in one
-   write (``history/version=<v>/rows=closed`` and ``rows=open``) (SCD Type 2).  Because
-   the current table carries each open version's start, the history is a
-   projection of the same comparison: one join per batch;
-4. writes ``drift/version=<v>``: keys the batch kept although untracked
-   columns differ from the snapshot;
-5. records the batch in ``_commits/<v>.json``.
-
-A batch never writes where it reads, so it can be rerun: outputs of a batch
-that stopped before its commit record are replaced on the rerun, and a batch
-that is already recorded is skipped, so replaying it adds or closes nothing.
-Readers only see recorded batches.  Full history is the open rows of the
-latest batch plus the closed rows of all batches.
-
-Parquet cannot rewrite single rows, so each batch rewrites the live rows of
-the current table and the open history; closed history and the feed are
-written once.  Batches run one after another; within a batch all work is
-distributed.
+Each batch takes one full, cleaned snapshot of the source and compares it
+with the stored current table, in one full outer join on the keys.  All that
+the batch stores are projections of that comparison, written by one job to
+``rows/_commit_version=<v>``, a folder for each kind of row:
+
+* ``_rows=live``: the current table after the batch (SCD Type 1), each row
+  with the start of its open history version;
+* ``_rows=changed``: the change feed, each row image with the start of the
+  history version that it belongs to;
+* ``_rows=drifted``: keys the batch kept although untracked columns differ
+  from the snapshot.
+
+The history (SCD Type 2) needs no files of its own: its open rows are the
+live rows, and a before image or a deleted row tells a closed version's
+values, start and end.
+
+A batch never writes where it reads, and counts once ``_commits/<v>.json``
+records it.  So it can be rerun: what a batch left that stopped before its
+record is replaced on the rerun, and a recorded batch is skipped, so
+replaying it adds or closes nothing.  Readers only see recorded batches.
+
+A snapshot that arrives after later ones were synced is put in its place by
+:meth:`SnapshotSync.insert`, which redoes only the keys it changes.
+
+Parquet cannot rewrite single rows, so each batch writes the live rows anew;
+changes are written once.  Batches run one after another; within a batch all
+work is distributed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.compare import changed_columns, images_differ
 from tidemark.operators import current as scd1
-from tidemark.operators.changes import TIMESTAMP, VERSION, feed_from_comparison
-from tidemark.operators.history import CURRENT, END, START
+from tidemark.operators.changes import CHANGE_TYPE, POST, PRE, TIMESTAMP, VERSION
+from tidemark.operators.history import CURRENT, END, START, VALID_FROM
+from tidemark.operators.replay import drift_in_replay, replay_onto, rows_after
 from tidemark.sources import storage
 from tidemark.spec import TableSpec
 
-
-# Start of each live key's open history version, kept beside the current row.
-VALID_FROM = "_valid_from"
-
 # Number of the stored layout, part of every output folder's name.  Raise it when outputs
 # written by earlier code can't be continued any more.
-LAYOUT = "v5"
+LAYOUT = "v6"
 # Version recorded for the creation of the empty tables, before the first batch.
 INITIAL = 0
-# Partition column separating open and closed rows in a batch's history output.
-PART = "rows"
+# Partition column that separates the kinds of rows a batch stores, and its values.
+PART = "_rows"
+LIVE, CHANGED, DRIFTED = "live", "changed", "drifted"
+# Names of the untracked columns that differ, in drifted rows.
+COLUMNS = "columns"
 
 
 def timestamp_literal(at):
@@ -70,8 +71,8 @@ class SnapshotSync:
     """Maintain current table, change feed and history under ``root``.
 
     ``schema`` is the source table's schema (keys and all value columns).
-    ``on_output`` is called with the name of every output a batch has
-    written, before the batch is recorded; monitoring hooks use it.
+    ``on_output`` is called with ``"rows"`` and the version when a batch's
+    rows are written, before the batch is recorded; monitoring hooks use it.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec, schema: T.StructType,
@@ -84,6 +85,8 @@ class SnapshotSync:
         self.spec = spec
         self.schema = schema
         self.on_output = on_output
+        while moved := storage.read_json(spark, self._path("_moved.json")):
+            self.root = moved["root"]
 
     # ---- layout ---------------------------------------------------------
     def _path(self, *parts) -> str:
@@ -104,23 +107,18 @@ class SnapshotSync:
         done = self.committed()
         return done[-1]["version"] if done else None
 
+    def _record(self, root: str, version: int, at, previous, **more) -> None:
+        storage.write_json(self.spark, f"{root}/_commits/{version:012d}.json",
+                           {"version": version, "timestamp": at if at is None else str(at), "previous": previous, "root": root} | more)
+
     def create_tables(self) -> bool:
-        """Create the empty current table, feed, drift and history (recorded
-        as version 0) unless they exist.  Returns False when they did."""
+        """Create the empty tables (recorded as version 0) unless they exist.
+        Returns False when they did."""
         if storage.exists(self.spark, self._path("_commits", f"{INITIAL:012d}.json")):
             return False
-        self._empty(self._stored_schema()).write.mode("overwrite").parquet(self._path("current", f"version={INITIAL}"))
-        feed = self._empty(T.StructType([f for f in self.feed_schema().fields if f.name != VERSION]))
-        feed.write.mode("overwrite").parquet(self._path("feed", f"{VERSION}={INITIAL}"))
-        drift_schema = T.StructType(
-            [T.StructField(k, self.schema[k].dataType, True) for k in self.spec.keys]
-            + [T.StructField("columns", T.ArrayType(T.StringType()), True)]
-        )
-        self._empty(drift_schema).write.mode("overwrite").parquet(self._path("drift", f"version={INITIAL}"))
-        history = self._empty(self.history_schema()).withColumn(PART, F.lit("open"))
-        history.write.mode("overwrite").partitionBy(PART).parquet(self._path("history", f"version={INITIAL}"))
-        storage.write_json(self.spark, self._path("_commits", f"{INITIAL:012d}.json"),
-                           {"version": INITIAL, "timestamp": None, "previous": None})
+        schema = T.StructType([f for f in self._rows_schema().fields if f.name not in (VERSION, PART)])
+        self._empty(schema).write.mode("overwrite").parquet(self._path("rows", f"{VERSION}={INITIAL}", f"{PART}={LIVE}"))
+        self._record(self.root, INITIAL, None, None)
         return True
 
     # ---- schemas --------------------------------------------------------
@@ -130,7 +128,7 @@ class SnapshotSync:
     def feed_schema(self) -> T.StructType:
         """Schema of the feed: source columns, change type, version and timestamp."""
         return T.StructType(list(self.schema.fields) + [
-            T.StructField("_change_type", T.StringType(), True),
+            T.StructField(CHANGE_TYPE, T.StringType(), True),
             T.StructField(VERSION, T.LongType(), True),
             T.StructField(TIMESTAMP, self._ts_type(), True),
         ])
@@ -140,88 +138,123 @@ class SnapshotSync:
         types = {f.name: f.dataType for f in self.schema.fields}
         fields = [T.StructField(c, types[c], True) for c in (*self.spec.keys, *self.spec.tracked)]
         fields += [
-            T.StructField("start_date", self._ts_type(), True),
-            T.StructField("end_date", self._ts_type(), True),
-            T.StructField("is_current", T.BooleanType(), True),
+            T.StructField(START, self._ts_type(), True),
+            T.StructField(END, self._ts_type(), True),
+            T.StructField(CURRENT, T.BooleanType(), True),
         ]
         return T.StructType(fields)
 
+    def _rows_schema(self) -> T.StructType:
+        return T.StructType(list(self.feed_schema().fields) + [
+            T.StructField(VALID_FROM, self._ts_type(), True),
+            T.StructField(COLUMNS, T.ArrayType(T.StringType()), True),
+            T.StructField(PART, T.StringType(), True),
+        ])
+
     def _empty(self, schema: T.StructType) -> DataFrame:
         return self.spark.createDataFrame([], schema)
 
+    @property
+    def _values(self) -> list[str]:
+        return [c for c in self.schema.fieldNames() if c not in self.spec.keys]
+
+    @property
+    def _untracked(self) -> list[str]:
+        return [c for c in self._values if c not in self.spec.tracked]
+
     # ---- readers --------------------------------------------------------
-    def _stored_schema(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [T.StructField(VALID_FROM, self._ts_type(), True)])
+    def _rows(self, part: str, versions=None) -> DataFrame:
+        """Stored rows of one kind, of the given batches or of all recorded
+        ones.  Partition pruning keeps other files from being read."""
+        places: dict[str, list[int]] = {}
+        for r in self.committed():
+            if versions is None or r["version"] in versions:
+                places.setdefault(r["root"], []).append(r["version"])
+        if not places:
+            return self._empty(self._rows_schema())
+        stored = [
+            self.spark.read.schema(self._rows_schema()).parquet(f"{root}/rows")
+            .where(F.col(VERSION).isin(found) & (F.col(PART) == part))
+            for root, found in places.items()
+        ]
+        return reduce(DataFrame.unionByName, stored)
 
     def _stored_current(self, version) -> DataFrame:
-        if version is None:
-            return self._empty(self._stored_schema())
-        return self.spark.read.schema(self._stored_schema()).parquet(self._path("current", f"version={version}"))
+        """The live rows after ``version``, each with the start of its history version."""
+        columns = [*self.schema.fieldNames(), VALID_FROM]
+        records = {r["version"]: r for r in self.committed()}
+        if version in records and not records[version].get("live", True):
+            changes = self._rows(CHANGED, [v for v in records if v <= version])
+            return rows_after(changes, self.spec.keys, self._values).select(*columns)
+        return self._rows(LIVE, [version]).select(*columns)
 
     def current(self, version=None) -> DataFrame:
         """The current table after ``version`` (default: the latest batch)."""
         version = self.last_version() if version is None else version
         return self._stored_current(version).select(*self.schema.fieldNames())
 
-    def _history_rows(self, versions: list, part: str) -> DataFrame:
-        """History rows of the given batches, ``open`` or ``closed``, read
-        through partition pruning (a batch that closed nothing has no
-        ``closed`` folder)."""
-        if not versions:
-            return self._empty(self.history_schema())
-        schema = T.StructType(list(self.history_schema().fields) + [
-            T.StructField("version", T.LongType(), True), T.StructField(PART, T.StringType(), True)
-        ])
-        df = self.spark.read.schema(schema).parquet(self._path("history"))
-        df = df.where(F.col("version").isin(versions) & (F.col(PART) == part))
-        return df.select(*self.history_schema().fieldNames())
-
     def open_history(self, version=None) -> DataFrame:
         """Open history rows after ``version`` (default: the latest batch)."""
         version = self.last_version() if version is None else version
-        return self._history_rows([] if version is None else [version], "open")
+        return self._stored_current(version).select(
+            *self.spec.keys, *self.spec.tracked, F.col(VALID_FROM).alias(START),
+            F.lit(None).cast(self._ts_type()).alias(END), F.lit(True).alias(CURRENT),
+        )
 
-    def _versions_under(self, *parts) -> tuple[str, list]:
-        done = [r["version"] for r in self.committed()]
-        return self._path(*parts), done
+    def closed_history(self) -> DataFrame:
+        """History rows that a recorded batch closed: the before images and
+        deleted rows of the feed, which end when they were replaced."""
+        return self._rows(CHANGED).where(F.col(CHANGE_TYPE).isin(PRE, scd1.DELETE)).select(
+            *self.spec.keys, *self.spec.tracked, F.col(VALID_FROM).alias(START),
+            F.col(TIMESTAMP).alias(END), F.lit(False).alias(CURRENT),
+        )
 
-    def _read_partitions(self, folder: str, schema: T.StructType, column: str, versions: list) -> DataFrame:
-        if not versions:
-            return self._empty(schema)
-        paths = [f"{folder}/{column}={v}" for v in versions]
-        with_col = T.StructType([f for f in schema.fields if f.name != column] + [T.StructField(column, T.LongType(), True)])
-        df = self.spark.read.schema(with_col).option("basePath", folder).parquet(*paths)
-        return df.select(*schema.fieldNames())
+    def history(self) -> DataFrame:
+        """Full history: open rows of the latest batch plus all closed rows."""
+        return self.open_history().unionByName(self.closed_history())
 
     def feed(self) -> DataFrame:
         """Change feed of all recorded batches."""
-        folder, versions = self._versions_under("feed")
-        return self._read_partitions(folder, self.feed_schema(), VERSION, versions)
-
-    def history(self) -> DataFrame:
-        """Full history: open rows of the latest batch plus all closed rows."""
-        versions = [r["version"] for r in self.committed()]
-        if not versions:
-            return self._empty(self.history_schema())
-        return self.open_history(versions[-1]).unionByName(self._history_rows(versions, "closed"))
+        return self._rows(CHANGED).select(*self.feed_schema().fieldNames())
 
     def drift(self) -> DataFrame:
         """Per batch, keys kept although untracked columns differ from the snapshot."""
-        folder, versions = self._versions_under("drift")
-        schema = T.StructType(
-            [T.StructField(k, self.schema[k].dataType, True) for k in self.spec.keys]
-            + [T.StructField("columns", T.ArrayType(T.StringType()), True), T.StructField("version", T.LongType(), True)]
-        )
-        return self._read_partitions(folder, schema, "version", versions)
+        return self._rows(DRIFTED).select(*self.spec.keys, COLUMNS, F.col(VERSION).alias("version"))
 
     # ---- writing --------------------------------------------------------
-    def _write(self, df: DataFrame, name: str, *parts, version, partition_by: str | None = None) -> None:
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(self._path(*parts))
-        if self.on_output is not None:
-            self.on_output(name, version)
+    def _entries(self, at_lit: Column) -> Column:
+        """The rows to store for one compared key, as an array: its live row,
+        its changes and its drift, as far as it has them."""
+        act, old, new = F.col(scd1.ACTION), F.col(scd1.OLD), F.col(scd1.NEW)
+        held_since = F.col(scd1.CARRY)[VALID_FROM]
+        changed = act.isin(scd1.INSERT, scd1.UPDATE)
+        live = changed | (act.isin(scd1.UNCHANGED, scd1.SKIP) & old.isNotNull())
+
+        def entry(cond: Column, part: str, image: Column, since: Column, kind: str | None = None, columns: Column | None = None):
+            return F.when(cond, F.struct(
+                F.lit(part).alias(PART), image.alias("_image"), since.alias(VALID_FROM),
+                F.lit(kind).cast("string").alias(CHANGE_TYPE),
+                (F.lit(None) if columns is None else columns).cast("array<string>").alias(COLUMNS),
+            ))
+
+        entries = [
+            entry(live, LIVE, F.when(changed, new).otherwise(old), F.when(changed, at_lit).otherwise(held_since)),
+            entry(act == scd1.INSERT, CHANGED, new, at_lit, scd1.INSERT),
+            entry(act == scd1.DELETE, CHANGED, old, held_since, scd1.DELETE),
+            entry(act == scd1.UPDATE, CHANGED, old, held_since, PRE),
+            entry(act == scd1.UPDATE, CHANGED, new, at_lit, POST),
+        ]
+        if self._untracked:
+            differs = (act == scd1.UNCHANGED) & images_differ(scd1.OLD, scd1.NEW, self._untracked)
+            entries.append(entry(differs, DRIFTED, old, held_since, None, changed_columns(scd1.OLD, scd1.NEW, self._untracked)))
+        return F.array_compact(F.array(*entries))
+
+    def _to_store(self, compared: DataFrame, at_lit: Column) -> DataFrame:
+        keys = list(self.spec.keys)
+        return compared.select(*keys, F.explode(self._entries(at_lit)).alias("_e")).select(
+            *keys, *[F.col("_e._image")[c].alias(c) for c in self._values],
+            *[F.col("_e")[c].alias(c) for c in (PART, VALID_FROM, CHANGE_TYPE, COLUMNS)], at_lit.alias(TIMESTAMP),
+        )
 
     def sync(self, snapshot: DataFrame, version: int, at=None) -> bool:
         """Run one batch.  ``snapshot`` is the full source snapshot, already
@@ -238,62 +271,85 @@ class SnapshotSync:
         done = self.committed()
         if any(r["version"] == version for r in done):
             return False
-        if done and done[-1]["version"] > version:
-            raise ValueError(f"batch {version} comes before the recorded batch {done[-1]['version']}")
-        prev = done[-1]["version"] if done else None
-        spec = self.spec
-        keys = list(spec.keys)
-        values = [c for c in self.schema.fieldNames() if c not in keys]
-        untracked = [c for c in values if c not in spec.tracked]
-        at_lit = timestamp_literal(at)
-
-        tracked = list(spec.tracked)
-        current_prev = self._stored_current(prev)
-        compared = scd1.compare(current_prev, snapshot, spec, carry=[VALID_FROM])
-        compared = compared.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            act = F.col(scd1.ACTION)
-            changed = act.isin(scd1.INSERT, scd1.UPDATE)
-            feed = feed_from_comparison(compared, keys, version, at_lit).select(*self.feed_schema().fieldNames())
-
-            valid_from = F.when(changed, at_lit).otherwise(F.col(scd1.CARRY)[VALID_FROM])
-            stored = compared.where(changed | (act.isin(scd1.UNCHANGED, scd1.SKIP) & F.col(scd1.OLD).isNotNull()))
-            image = F.when(changed, F.col(scd1.NEW)).otherwise(F.col(scd1.OLD))
-            current_next = stored.select(*keys, *[image[c].alias(c) for c in values], valid_from.alias(VALID_FROM))
-
-            if untracked:
-                kept = compared.where(act == scd1.UNCHANGED)
-                drift = kept.where(images_differ(scd1.OLD, scd1.NEW, untracked)).select(
-                    *keys, changed_columns(scd1.OLD, scd1.NEW, untracked).alias("columns")
-                )
-            else:
-                drift = compared.limit(0).select(*keys, F.array().cast("array<string>").alias("columns"))
-
-            closed = compared.where(act.isin(scd1.UPDATE, scd1.DELETE)).select(
-                *keys,
-                *[F.col(scd1.OLD)[c].alias(c) for c in tracked],
-                F.col(scd1.CARRY)[VALID_FROM].alias(START),
-                at_lit.alias(END),
-                F.lit(False).alias(CURRENT),
-            )
-            open_rows = stored.select(
-                *keys,
-                *[image[c].alias(c) for c in tracked],
-                valid_from.alias(START),
-                F.lit(None).cast(self._ts_type()).alias(END),
-                F.lit(True).alias(CURRENT),
-            )
-            # Open and closed rows go out in one write, one folder each.
-            both = open_rows.withColumn(PART, F.lit("open")).unionByName(closed.withColumn(PART, F.lit("closed")))
-
-            # The feed write computes the comparison and fills the cache; the
-            # other outputs only project the cached rows.
-            self._write(feed.drop(VERSION), "feed", "feed", f"{VERSION}={version}", version=version)
-            self._write(current_next, "current", "current", f"version={version}", version=version)
-            self._write(drift, "drift", "drift", f"version={version}", version=version)
-            self._write(both, "history", "history", f"version={version}", version=version, partition_by=PART)
-        finally:
-            compared.unpersist()
-        storage.write_json(self.spark, self._path("_commits", f"{version:012d}.json"),
-                           {"version": version, "timestamp": str(at), "previous": prev})
+        prev = done[-1]["version"]
+        if prev > version:
+            raise ValueError(f"batch {version} comes before the recorded batch {prev}")
+        compared = scd1.compare(self._stored_current(prev), snapshot, self.spec, carry=[VALID_FROM])
+        rows = self._to_store(compared, timestamp_literal(at))
+        rows.write.mode("overwrite").partitionBy(PART).parquet(self._path("rows", f"{VERSION}={version}"))
+        if self.on_output is not None:
+            self.on_output("rows", version)
+        self._record(self.root, version, at, prev)
         return True
+
+    def insert(self, snapshot: DataFrame, version: int, at, later: DataFrame) -> bool:
+        """Put a batch in its place among the recorded ones, so that all
+        outputs are as if it had come in time.
+
+        Only keys on which ``snapshot`` disagrees with the state before it can
+        differ from then on.  Their feed is replayed from ``later``: the
+        cleaned snapshots of the recorded batches after ``version``, told
+        apart by a column ``_batch`` that holds their version.  All other rows
+        of those batches are copied.
+
+        The corrected batches go to a folder of their own, which replaces the
+        old one at once when a last small file is written.  Stopped before,
+        the next call starts over and readers have seen no change.  Returns
+        False, with nothing done, when the batch is recorded already.
+        """
+        records = self.committed()
+        if any(r["version"] == version for r in records):
+            return False
+        before = [r for r in records if r["version"] < version]
+        after = [r for r in records if r["version"] > version]
+        if not after:
+            return self.sync(snapshot, version, at)
+        if not self.spec.null_safe:
+            raise ValueError("a late batch needs NULL-safe comparison")
+        keys, root, prev, last = list(self.spec.keys), self._path(f"with={version}"), before[-1]["version"], after[-1]["version"]
+
+        compared = scd1.compare(self._stored_current(prev), snapshot, self.spec, carry=[VALID_FROM])
+        disagrees = F.col(scd1.ACTION).isin(scd1.INSERT, scd1.UPDATE, scd1.DELETE)
+        redone = self._stored(
+            compared.where(disagrees).select(*keys, scd1.OLD, F.col(scd1.CARRY)[VALID_FROM].alias(VALID_FROM)), f"{root}/redone"
+        )
+        held = redone.where(F.col(scd1.OLD).isNotNull()).select(*keys, f"{scd1.OLD}.*", VALID_FROM)
+        arrived = snapshot.withColumn("_batch", F.lit(version).cast("bigint"))
+        seen = later.unionByName(arrived).join(redone.select(*keys), keys, "left_semi")
+        times = self.spark.createDataFrame(
+            [(version, version, str(at)), *[(r["version"], r["version"], r["timestamp"]) for r in after]],
+            "_batch bigint, version bigint, at string",
+        ).withColumn("at", F.col("at").cast("timestamp_ntz"))
+        changes = self._stored(replay_onto(held, seen, times, self.spec, "_batch"), f"{root}/changes")
+
+        versions = [r["version"] for r in after]
+        kept = [self._rows(part, versions) for part in (CHANGED, DRIFTED)]
+        kept.append(self._stored_current(last).withColumn(VERSION, F.lit(last)).withColumn(PART, F.lit(LIVE)))
+        kept = [rows.join(redone.select(*keys), keys, "left_anti") for rows in kept]
+        new = [
+            changes.where(F.col(VERSION) >= version).withColumn(PART, F.lit(CHANGED)),
+            rows_after(changes, keys, self._values).withColumn(VERSION, F.lit(last)).withColumn(PART, F.lit(LIVE)),
+            self._to_store(compared.where(~disagrees), timestamp_literal(at)).where(F.col(PART) == DRIFTED)
+            .withColumn(VERSION, F.lit(version)),
+        ]
+        if self._untracked:
+            new.append(drift_in_replay(changes, seen, self.spec, self._untracked, "_batch").withColumn(PART, F.lit(DRIFTED)))
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [*kept, *new])
+        rows.select(*self._rows_schema().fieldNames()).write.mode("overwrite").partitionBy(VERSION, PART).parquet(f"{root}/rows")
+        if self.on_output is not None:
+            self.on_output("rows", version)
+
+        for r in before:
+            storage.write_json(self.spark, f"{root}/_commits/{r['version']:012d}.json", r)
+        for r in [{"version": version, "timestamp": at}, *after]:
+            # Live rows are stored for the last batch only; earlier states follow from the changes.
+            self._record(root, r["version"], r["timestamp"], prev, live=r["version"] == last)
+            prev = r["version"]
+        storage.write_json(self.spark, self._path("_moved.json"), {"root": root})
+        self.root = root
+        return True
+
+    def _stored(self, rows: DataFrame, path: str) -> DataFrame:
+        """``rows`` written to ``path`` and read from there."""
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
