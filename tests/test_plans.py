@@ -26,11 +26,13 @@ def test_no_python_and_no_cartesian(spark, sf001, name):
 
 
 def test_version_filter_and_columns_reach_the_scan(spark, sf001):
-    df = hr.feed_version_range(spark, sf001).select("emp_id", "_commit_version")
-    plan = _plan(df)
-    assert "PushedFilters: [IsNotNull(_commit_version), GreaterThanOrEqual(_commit_version,40)" in plan or "_commit_version,40" in plan
+    plan = _plan(hr.feed_version_range(spark, sf001).select("emp_id", "_commit_version"))
+    pushed = plan.split("PushedFilters")[1]
+    assert "GreaterThanOrEqual(_commit_version,40)" in pushed and "LessThanOrEqual(_commit_vers" in pushed  # the plan cuts long lists
 
 
-def test_extract_filter_reaches_the_scan(spark, sf001):
-    plan = _plan(hr.scd1_merge(spark, sf001))
-    assert "In(extract_id, [12,13])" in plan or "extract_id" in plan.split("PushedFilters")[1]
+@pytest.mark.parametrize("name", ["scd1_merge", "scd1_update", "scd1_insert", "scd1_delete", "changed_rows", "changed_rows_sql_nulls", "snapshot_diff"])
+def test_two_extracts_are_compared_in_one_scan_and_one_shuffle(spark, sf001, name):
+    plan = _plan(getattr(hr, name)(spark, sf001))
+    assert "In(extract_id, [12,13])" in plan.split("PushedFilters")[1]
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1 and "Join" not in plan

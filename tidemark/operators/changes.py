@@ -27,6 +27,8 @@ TIMESTAMP = "_commit_timestamp"
 INGESTED = "_ingested_at"
 PRE, POST = "update_preimage", "update_postimage"
 CHANGE_TYPES = (INSERT, DELETE, PRE, POST)
+# Up to so many versions, a table with a few numbers for each (some 50 MB) is broadcast.
+BROADCAST_VERSIONS = 1_000_000
 
 
 def feed_from_comparison(compared: DataFrame, keys: Sequence[str], version, timestamp) -> DataFrame:
@@ -244,13 +246,16 @@ def late_rows(log: DataFrame, ingested: str = INGESTED) -> DataFrame:
         F.lead("_f").over(w).alias("_hi"),
         F.max("_v").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("overtaken_by"),
     )
-    last_landing = log.agg(F.max(ingested).alias("_m")).first()["_m"]
+    last_landing, versions = log.agg(F.max(ingested), F.approx_count_distinct(VERSION)).first()
     if last_landing is None:
         return log.limit(0).withColumn("overtaken_by", F.lit(None).cast("bigint"))
     days = steps.select(
         "_lo", "_hi", "overtaken_by",
         F.explode(F.sequence(F.to_date("_lo"), F.to_date(F.coalesce(F.col("_hi"), F.lit(last_landing))))).alias("_day"),
     )
+    if versions <= BROADCAST_VERSIONS:
+        # The log then stays where it is, instead of being shuffled by day.
+        days = F.broadcast(days)
     rows = log.withColumn("_day", F.to_date(ingested))
     matched = rows.join(days, "_day", "inner").where(
         (F.col(ingested) > F.col("_lo")) & (F.col("_hi").isNull() | (F.col(ingested) <= F.col("_hi")))

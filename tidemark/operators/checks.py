@@ -172,17 +172,20 @@ def reconcile_history_with_snapshots(history: DataFrame, snapshots: DataFrame, t
     key): ``missing`` (in the snapshot, no row in force), ``extra`` (a row in
     force, key not in the snapshot) and ``mismatch`` (tracked values differ).
 
-    ``times`` has one row per batch, so pairing it with history rows by a
-    range condition yields one row per (batch, row in force): the size of
-    the snapshots being checked, no more.
+    ``times`` has one row per batch, so it is turned into a constant array.
+    Each history row is repeated for the times at which it was in force, which
+    gives as many rows as the snapshots have, without a join by range.
     """
     keys = list(spec.keys)
     tracked = list(spec.tracked)
-    in_force = history.join(
-        F.broadcast(times),
-        (F.col(START) <= F.col("at")) & (F.col(END).isNull() | (F.col("at") < F.col(END))),
-        "inner",
-    ).select(batch, *keys, row_struct(tracked).alias("_h"))
+    types = {c: times.schema[c].dataType.simpleString() for c in (batch, "at")}
+    moments = times.select(F.col(batch).cast("string"), F.col("at").cast("string")).collect()
+    stamps = F.array(*[F.struct(F.lit(b).cast(types[batch]).alias("b"), F.lit(at).cast(types["at"]).alias("at")) for b, at in moments])
+    stamps = stamps.cast(f"array<struct<b:{types[batch]},at:{types['at']}>>")
+    in_force = history.select(
+        *keys, row_struct(tracked).alias("_h"),
+        F.explode(F.filter(stamps, lambda t: (F.col(START) <= t["at"]) & (F.col(END).isNull() | (t["at"] < F.col(END))))).alias("_t"),
+    ).select(F.col("_t.b").alias(batch), *keys, "_h")
     snap = snapshots.select(batch, *keys, row_struct(tracked).alias("_s"), F.col(CONFLICT).alias("_skip"))
     j = in_force.join(snap, [batch, *keys], "full_outer")
     problem = (

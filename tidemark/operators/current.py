@@ -61,20 +61,39 @@ def compare(current: DataFrame, snapshot: DataFrame, spec: TableSpec, carry=())
         *keys, row_struct(values).alias(NEW), conflict.alias("_skip")
     )
     joined = old.join(new, keys, "full_outer")
-    has_old = F.col(OLD).isNotNull()
-    has_new = F.col(NEW).isNotNull()
-    action = (
-        F.when(F.coalesce(F.col("_skip"), F.lit(False)), F.lit(SKIP))
-        .when(has_old & ~has_new, F.lit(DELETE))
+    action = F.when(F.coalesce(F.col("_skip"), F.lit(False)), F.lit(SKIP)).otherwise(_action(spec))
+    return joined.select(*keys, OLD, NEW, action.alias(ACTION), *([CARRY] if carry else []))
+
+
+def _action(spec: TableSpec) -> Column:
+    """What a sync does with a key, from its stored and its snapshot row."""
+    has_old, has_new = F.col(OLD).isNotNull(), F.col(NEW).isNotNull()
+    return (
+        F.when(has_old & ~has_new, F.lit(DELETE))
         .when(~has_old & has_new, F.lit(INSERT))
         .when(images_differ(OLD, NEW, spec.tracked, spec.null_safe), F.lit(UPDATE))
         .otherwise(F.lit(UNCHANGED))
     )
-    return joined.select(*keys, OLD, NEW, action.alias(ACTION), *([CARRY] if carry else []))
 
 
-def _image(compared: DataFrame, image: str, keys: list[str], values: list[str], where: Column) -> DataFrame:
-    return compared.where(where).select(*keys, *[F.col(image)[c].alias(c) for c in values])
+def compare_within(rows: DataFrame, spec: TableSpec, group: str, first, second) -> DataFrame:
+    """Like :func:`compare`, for two raw snapshots that are stored in one table
+    and told apart by the column ``group``.
+
+    NULL keys are dropped, exact repeats count once, and a key with several
+    distinct rows in either snapshot is left out.  One aggregation by key
+    cleans both snapshots and pairs their rows, so there is one scan, one
+    shuffle and no join.
+    """
+    keys = list(spec.keys)
+    spec.check(rows, "snapshots")
+    image = row_struct([c for c in rows.columns if c not in keys and c != group])
+    old, new = (F.when(F.col(group) == F.lit(g), image) for g in (first, second))
+    pairs = rows.where(keys_not_null(keys) & F.col(group).isin(first, second)).groupBy(*keys).agg(
+        F.min(old).alias(OLD), F.max(old).alias("_old_max"), F.min(new).alias(NEW), F.max(new).alias("_new_max")
+    )
+    single = F.col(OLD).eqNullSafe(F.col("_old_max")) & F.col(NEW).eqNullSafe(F.col("_new_max"))
+    return pairs.where(single).select(*keys, OLD, NEW, _action(spec).alias(ACTION))
 
 
 def _values(compared: DataFrame, keys: list[str]) -> list[str]:
@@ -99,27 +118,10 @@ def merge_current(current: DataFrame, snapshot: DataFrame, spec: TableSpec) -> D
     return out.select(*current.columns)
 
 
-def updated_rows(current: DataFrame, snapshot: DataFrame, spec: TableSpec) -> DataFrame:
-    """Snapshot rows that overwrite a stored row because a tracked column changed."""
-    c = compare(current, snapshot, spec)
-    return _image(c, NEW, list(spec.keys), _values(c, spec.keys), F.col(ACTION) == UPDATE).select(*snapshot_columns(current))
-
-
-def inserted_rows(current: DataFrame, snapshot: DataFrame, spec: TableSpec) -> DataFrame:
-    """Snapshot rows whose keys the current table lacks."""
-    c = compare(current, snapshot, spec)
-    return _image(c, NEW, list(spec.keys), _values(c, spec.keys), F.col(ACTION) == INSERT).select(*snapshot_columns(current))
-
-
-def deleted_rows(current: DataFrame, snapshot: DataFrame, spec: TableSpec) -> DataFrame:
-    """Stored rows whose keys the full snapshot lacks; the sync deletes them."""
-    c = compare(current, snapshot, spec)
-    return _image(c, OLD, list(spec.keys), _values(c, spec.keys), F.col(ACTION) == DELETE).select(*snapshot_columns(current))
-
-
-def snapshot_columns(current: DataFrame) -> list[str]:
-    """Output columns of the row-level operators: those of the current table."""
-    return list(current.columns)
+def rows_with(compared: DataFrame, keys, action: str) -> DataFrame:
+    """Rows of the keys with the given action: the stored row for ``delete``, otherwise the snapshot's."""
+    image = F.col(OLD if action == DELETE else NEW)
+    return compared.where(F.col(ACTION) == action).select(*keys, *[image[c].alias(c) for c in _values(compared, keys)])
 
 
 def initial_current(snapshot: DataFrame, spec: TableSpec) -> DataFrame:

@@ -94,17 +94,11 @@ def clean_extract(spark: SparkSession, data_dir: str, extract_id: int) -> DataFr
     return snap.usable_rows(extract_rows(spark, data_dir, extract_id), EMPLOYEE_KEYS)
 
 
-def snapshot_pair(spark: SparkSession, data_dir: str, a: int = PREVIOUS_EXTRACT, b: int = NEXT_EXTRACT):
-    """Two extracts cleaned together: NULL keys dropped, repeats collapsed,
-    and a key with several distinct rows in either one left out of both.
-    Both are cleaned in one aggregation."""
-    rows = extracts(spark, data_dir).where(F.col(ATTEMPT).isin(a, b)).select(ATTEMPT, *EMPLOYEE_COLUMNS)
-    cleaned = snap.one_row_per_key(rows, EMPLOYEE_KEYS, [ATTEMPT])
-    bad = cleaned.where(F.col(snap.CONFLICT)).select(*EMPLOYEE_KEYS).distinct()
-    good = cleaned.join(bad, EMPLOYEE_KEYS, "left_anti")
-    first = good.where(F.col(ATTEMPT) == a).select(*EMPLOYEE_COLUMNS)
-    second = good.where(F.col(ATTEMPT) == b).select(*EMPLOYEE_COLUMNS)
-    return first, second
+def extract_pair(spark: SparkSession, data_dir: str, spec: TableSpec = EMPLOYEE) -> DataFrame:
+    """The two consecutive extracts compared by key; a key with several
+    distinct rows in either one is left out."""
+    rows = extracts(spark, data_dir).select(ATTEMPT, *EMPLOYEE_COLUMNS)
+    return scd1.compare_within(rows, spec, ATTEMPT, PREVIOUS_EXTRACT, NEXT_EXTRACT)
 
 
 def extract_time(spark: SparkSession, data_dir: str, extract_id: int):
@@ -162,32 +156,27 @@ def scd1_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd1_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract 12 as the current table synced to extract 13: new keys inserted, changed rows
     overwritten, unchanged rows kept as stored, missing keys deleted."""
-    a, b = snapshot_pair(spark, data_dir)
-    return scd1.merge_current(a, b, EMPLOYEE)
+    return scd1.merged(extract_pair(spark, data_dir), EMPLOYEE_KEYS)
 
 
 def scd1_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of extract 13 that overwrite a stored row of extract 12 because a tracked column changed."""
-    a, b = snapshot_pair(spark, data_dir)
-    return scd1.updated_rows(a, b, EMPLOYEE)
+    return scd1.rows_with(extract_pair(spark, data_dir), EMPLOYEE_KEYS, scd1.UPDATE)
 
 
 def scd1_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of extract 13 whose keys extract 12 lacks."""
-    a, b = snapshot_pair(spark, data_dir)
-    return scd1.inserted_rows(a, b, EMPLOYEE)
+    return scd1.rows_with(extract_pair(spark, data_dir), EMPLOYEE_KEYS, scd1.INSERT)
 
 
 def scd1_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of extract 12 whose keys extract 13 lacks; a sync deletes them."""
-    a, b = snapshot_pair(spark, data_dir)
-    return scd1.deleted_rows(a, b, EMPLOYEE)
+    return scd1.rows_with(extract_pair(spark, data_dir), EMPLOYEE_KEYS, scd1.DELETE)
 
 
 def _changed(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Keys of the two-extract comparison whose tracked values changed, with the changed columns."""
-    a, b = snapshot_pair(spark, data_dir)
-    c = scd1.compare(a, b, spec).where(F.col(scd1.ACTION) == scd1.UPDATE)
+    c = extract_pair(spark, data_dir, spec).where(F.col(scd1.ACTION) == scd1.UPDATE)
     return c.select(*EMPLOYEE_KEYS, changed_columns(scd1.OLD, scd1.NEW, spec.tracked, spec.null_safe).alias("changed"))
 
 
@@ -203,9 +192,8 @@ def changed_rows_sql_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change feed of syncing extract 12 to extract 13."""
-    a, b = snapshot_pair(spark, data_dir)
     at = extract_time(spark, data_dir, NEXT_EXTRACT)
-    return feedops.diff(a, b, EMPLOYEE, NEXT_EXTRACT, timestamp_literal(at))
+    return feedops.feed_from_comparison(extract_pair(spark, data_dir), EMPLOYEE_KEYS, NEXT_EXTRACT, timestamp_literal(at))
 
 
 # ---- bulk edits -----------------------------------------------------------
@@ -771,11 +759,15 @@ def extract_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = [table_path(data_dir, "employee_extracts"), table_path(data_dir, "extract_runs")]
     root = f"{storage.checkpoint_root(spark)}/tidemark/{LAYOUT}/landing-{storage.fingerprint(spark, inputs)}"
     done = {r[ATTEMPT] for r in landed_runs(spark, root).select(ATTEMPT).collect()}
-    for a in attempts:
-        if a[ATTEMPT] in done:
-            continue
-        rows = source.where(F.col(ATTEMPT) == a[ATTEMPT])
-        land_attempt(spark, rows, root, a[ATTEMPT], a["started_at"] or a["at"], a["status"] or "unknown")
+    pending = [a for a in attempts if a[ATTEMPT] is not None and a[ATTEMPT] not in done]
+    if pending:
+        rows = source.where(F.col(ATTEMPT).isin([a[ATTEMPT] for a in pending])).select(ATTEMPT, "extracted_at", *EMPLOYEE_COLUMNS)
+        started = [(a[ATTEMPT], SOURCE_TABLE, str(a["started_at"] or a["at"]), a["status"] or "unknown") for a in pending]
+        runs = spark.createDataFrame(started, f"{ATTEMPT} bigint, source_table string, started_at string, status string")
+        runs = runs.withColumn("started_at", F.col("started_at").cast("timestamp_ntz"))
+        # The records come last, so that a stopped landing is repeated.
+        for table, place in ((rows, root), (runs.coalesce(1), f"{root}/_runs")):
+            table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(ATTEMPT).parquet(place)
     schema = EXTRACT_SCHEMA
     return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
 
