@@ -6,6 +6,7 @@ from __future__ import annotations
 import tempfile
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
@@ -14,6 +15,7 @@ from tidemark.plans import hr
 from tidemark.sources.tables import CHANGE_LOG_SCHEMA, LOG_IMAGE_COLUMNS
 from tidemark.streaming import changes as streams
 from tidemark.streaming import hr_streams
+from tidemark.streaming.deltas import DeltaTable
 
 VALUES = [c for c in LOG_IMAGE_COLUMNS if c != "emp_id"]
 
@@ -75,14 +77,42 @@ def test_late_files_and_redeliveries(spark):
 
     q = streams.ingest_feed(stream(), f"{work}/feed", f"{work}/feed_ck")
     q.awaitTermination()
-    feed = spark.read.parquet(f"{work}/feed").select(*log.columns)
+    feed = streams.feed_table(spark, f"{work}/feed", CHANGE_LOG_SCHEMA).read()
     assert rows_of(feed) == rows_of(changes.deduplicate_deliveries(log))
     # A restart from the checkpoint finds nothing new and changes nothing.
     q = streams.ingest_feed(stream(), f"{work}/feed", f"{work}/feed_ck")
     q.awaitTermination()
-    assert rows_of(spark.read.parquet(f"{work}/feed").select(*log.columns)) == rows_of(feed)
+    assert rows_of(streams.feed_table(spark, f"{work}/feed", CHANGE_LOG_SCHEMA).read()) == rows_of(feed)
 
-    q = streams.maintain_current_state(stream(), f"{work}/cur", f"{work}/cur_ck", ["emp_id"], VALUES, buckets=4)
+    q = streams.maintain_current_state(stream(), f"{work}/cur", f"{work}/cur_ck", ["emp_id"], VALUES, compact_every=2)
     q.awaitTermination()
-    live = streams.live_rows(spark, f"{work}/cur", ["emp_id"], VALUES)
+    live = streams.live_rows(spark, f"{work}/cur", CHANGE_LOG_SCHEMA, ["emp_id"], VALUES)
     assert sorted((r.emp_id, r.fname) for r in live.collect()) == [(1, "c"), (2, "x")]
+
+
+@pytest.mark.parametrize("stop_after", ["rows", "content"])
+def test_a_stopped_micro_batch_is_repeated_without_loss_or_doubles(spark, monkeypatch, stop_after):
+    landing, work = tempfile.mkdtemp(prefix="tidemark-landing-"), tempfile.mkdtemp(prefix="tidemark-stream-")
+    # Made-up inserts of one employee each, one file each.
+    for n in range(1, 5):
+        at = datetime(2025, 1, n)
+        _land(spark, landing, str(n), [(n, "a", "L", None, 1000, 10, None, None, None, None, "insert", n, at, at)])
+
+    def run():
+        stream = streams.read_landed(spark, f"{landing}/*", CHANGE_LOG_SCHEMA, files_per_trigger=1)
+        streams.ingest_feed(stream, f"{work}/feed", f"{work}/checkpoint", compact_every=2).awaitTermination()
+
+    write = DeltaTable._write
+
+    def stopping(table, rows, path):
+        write(table, rows, path)
+        if path.endswith("=1" if stop_after == "rows" else "content/1"):
+            raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(DeltaTable, "_write", stopping)
+        with pytest.raises(Exception, match="stopped for the test"):
+            run()
+    run()
+    feed = streams.feed_table(spark, f"{work}/feed", CHANGE_LOG_SCHEMA).read()
+    assert rows_of(feed) == rows_of(spark.read.parquet(f"{landing}/*"))

@@ -18,10 +18,10 @@ order rows arrive in and however often they are delivered:
 * :func:`hourly_counts` counts changes per hour of commit time with a
   lateness limit, dropping rows that land too late.
 
-Upserting sinks are partitioned (by version, or by a hash bucket of the
-key) and written with dynamic partition overwrite, so a micro-batch rewrites
-only the partitions it touches.  Every micro-batch is idempotent, so a
-replay after a restart from the checkpoint neither loses nor doubles rows.
+The feed, the current table and the log behind the history are only ever
+added to (:class:`~tidemark.streaming.deltas.DeltaTable`), so a micro-batch
+that is stopped at any point and repeated neither loses nor doubles rows.
+The history's partitions are derived from that log and can be rewritten.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ from tidemark.operators.changes import CHANGE_TYPE, DELETE, INGESTED, INSERT, PO
 from tidemark.operators.history import build_history
 from tidemark.sources import storage
 from tidemark.spec import TableSpec
+from tidemark.streaming.deltas import DeltaTable
 
 BUCKET = "_bucket"
 
@@ -106,30 +107,29 @@ def publish(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None
     return _start(stream.writeStream.foreachBatch(forward), checkpoint, trigger)
 
 
-def ingest_feed(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Maintain a clean feed table partitioned by version.
+def _earliest_landing(rows: DataFrame) -> DataFrame:
+    """Each change once, with its earliest landing time."""
+    others = [c for c in rows.columns if c != INGESTED]
+    return rows.groupBy(*others).agg(F.min(INGESTED).alias(INGESTED))
 
-    Each micro-batch merges its rows into the partitions of the versions it
-    touches: rows equal in all columns but the landing time count once and
-    keep the earliest landing time.  Only touched partitions are rewritten
-    (dynamic partition overwrite), so a late row costs a rewrite of its
-    version's partition, not of the table.
+
+def feed_table(spark: SparkSession, table: str, schema: T.StructType, compact_every: int = 50) -> DeltaTable:
+    """The clean feed kept by :func:`ingest_feed`, partitioned by version."""
+    return DeltaTable(spark, table, schema, _earliest_landing, [VERSION], compact_every)
+
+
+def ingest_feed(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None, compact_every: int = 50) -> StreamingQuery:
+    """Maintain a clean feed table partitioned by version; read it with :func:`feed_table`.
+
+    Rows equal in all columns but the landing time count once and keep the
+    earliest landing time.  A late row is added to its own version.
     """
-    spark = stream.sparkSession
-    others = [c for c in stream.columns if c != INGESTED]
+    feed = feed_table(stream.sparkSession, table, stream.schema, compact_every)
 
-    def merge(batch: DataFrame, epoch: int) -> None:
-        rows = _without_copies(batch)
-        versions = [r[0] for r in rows.select(VERSION).distinct().collect()]
-        if not versions:
-            return
-        if _exists(spark, table):
-            have = spark.read.schema(rows.schema).parquet(table).where(F.col(VERSION).isin(versions))
-            rows = have.unionByName(rows)
-        merged = rows.groupBy(*others).agg(F.min(INGESTED).alias(INGESTED)).select(*stream.columns)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(VERSION).parquet(table)
+    def add(batch: DataFrame, epoch: int) -> None:
+        feed.append(_earliest_landing(batch), epoch)
 
-    return _start(stream.writeStream.foreachBatch(merge), checkpoint, trigger)
+    return _start(stream.writeStream.foreachBatch(add), checkpoint, trigger)
 
 
 # ---- state maintained from the change log ------------------------------------
@@ -139,81 +139,69 @@ def _order_in_version():
     return F.when(t == DELETE, 1).when(t == INSERT, 2).otherwise(3)
 
 
+def state_table(spark: SparkSession, table: str, schema: T.StructType, keys: Sequence[str], columns: Sequence[str],
+                compact_every: int = 50) -> DeltaTable:
+    """The latest change of each key, kept by :func:`maintain_current_state` from
+    a log with the given ``schema``; deleted keys are marked in ``_deleted``."""
+    state = T.StructType([*[schema[c] for c in (*keys, *columns, VERSION)],
+                          T.StructField("_order", T.IntegerType()), T.StructField("_deleted", T.BooleanType())])
+
+    def latest(rows: DataFrame) -> DataFrame:
+        last = F.max_by(row_struct([*columns, VERSION, "_order", "_deleted"]), F.struct(VERSION, "_order", row_struct(columns)))
+        return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
+
+    return DeltaTable(spark, table, state, latest, (), compact_every)
+
+
 def maintain_current_state(stream: DataFrame, table: str, checkpoint: str, keys: Sequence[str],
-                           columns: Sequence[str], buckets: int = 64, trigger: dict | None = None) -> StreamingQuery:
-    """Upsert each micro-batch into a current table keyed by ``keys``.
+                           columns: Sequence[str], trigger: dict | None = None, compact_every: int = 50) -> StreamingQuery:
+    """Keep a current table keyed by ``keys`` from a change-log stream.
 
     Inserts and after images set a key's row, deletes remove it, before
     images are ignored, and the change with the greatest (version, order in
     version) wins, whatever order changes arrive in.  Deleted keys keep a
-    tombstone with their version, so a late, older insert cannot bring them
-    back.  The table is partitioned by a hash bucket of the key; a
-    micro-batch reads and rewrites only the buckets its keys fall in.
+    mark with their version, so a late, older insert cannot bring them back.
     Read the live rows with :func:`live_rows`.
     """
-    spark = stream.sparkSession
-    keys = list(keys)
-    columns = list(columns)
+    state = state_table(stream.sparkSession, table, stream.schema, keys, columns, compact_every)
+    t = F.col(CHANGE_TYPE)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        t = F.col(CHANGE_TYPE)
-        ev = batch.where(t != PRE).select(
-            *keys, *columns, F.col(VERSION), _order_in_version().alias("_order"), (t == DELETE).alias("_deleted"),
-        )
-        ev = ev.withColumn(BUCKET, key_bucket(keys, buckets))
-        touched = [r[0] for r in ev.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        if _exists(spark, table):
-            have = spark.read.schema(ev.schema).parquet(table).where(F.col(BUCKET).isin(touched))
-            ev = have.unionByName(ev)
-        rank = F.struct(F.col(VERSION), F.col("_order"), row_struct(columns))
-        payload = F.struct(*[F.col(c) for c in (*columns, VERSION, "_order", "_deleted", BUCKET)])
-        latest = ev.groupBy(*keys).agg(F.max_by(payload, rank).alias("_p")).select(*keys, "_p.*")
-        latest.select(*ev.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(BUCKET).parquet(table)
+        changes = batch.where(t != PRE).select(*keys, *columns, VERSION, _order_in_version().alias("_order"), (t == DELETE).alias("_deleted"))
+        state.append(state.content(changes), epoch)
 
     return _start(stream.writeStream.foreachBatch(upsert), checkpoint, trigger)
 
 
-def live_rows(spark: SparkSession, table: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The live rows of a table kept by :func:`maintain_current_state`."""
-    return spark.read.parquet(table).where(~F.col("_deleted")).select(*keys, *columns)
+def live_rows(spark: SparkSession, table: str, schema: T.StructType, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The live rows of a table kept by :func:`maintain_current_state` from a log with the given ``schema``."""
+    return state_table(spark, table, schema, keys, columns).read().where(~F.col("_deleted")).select(*keys, *columns)
 
 
 def maintain_history(stream: DataFrame, root: str, checkpoint: str, spec: TableSpec, buckets: int = 64,
                      trigger: dict | None = None) -> StreamingQuery:
     """Keep an SCD Type 2 history from a change-log stream.
 
-    Each micro-batch appends its new changes to a log store partitioned by
-    key bucket, then rebuilds the history of the touched buckets from their
-    whole log (:func:`tidemark.operators.history.build_history`) and
-    replaces those history partitions.  A late row that lands between two
-    versions therefore re-closes them, and the history always equals a
-    rebuild from the full log.  ``root/log`` holds the log store,
-    ``root/history`` the history.
+    Each micro-batch adds its changes to a log partitioned by key bucket,
+    then rebuilds the history of the touched buckets from their whole log
+    (:func:`tidemark.operators.history.build_history`) and replaces those
+    history partitions.  A late row that lands between two versions therefore
+    re-closes them, and the history always equals a rebuild from the full
+    log.  ``root/log`` holds the log, ``root/history`` the history.
     """
     spark = stream.sparkSession
     keys = list(spec.keys)
-    log_path = f"{root}/log"
-    hist_path = f"{root}/history"
+    bucketed = T.StructType([*stream.schema.fields, T.StructField(BUCKET, T.IntegerType())])
+    log = DeltaTable(spark, f"{root}/log", bucketed, _earliest_landing, [BUCKET])
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        rows = _without_copies(batch).withColumn(BUCKET, key_bucket(keys, buckets))
+        rows = batch.withColumn(BUCKET, key_bucket(keys, buckets))
         touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
         if not touched:
             return
-        if _exists(spark, log_path):
-            have = spark.read.schema(rows.schema).parquet(log_path).where(F.col(BUCKET).isin(touched))
-            merged = have.unionByName(rows)
-        else:
-            merged = rows
-        others = [c for c in rows.columns if c != INGESTED]
-        merged = merged.groupBy(*others).agg(F.min(INGESTED).alias(INGESTED)).select(*rows.columns)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(log_path)
-        log_t = spark.read.schema(rows.schema).parquet(log_path).where(F.col(BUCKET).isin(touched))
-        history = build_history(log_t, spec).withColumn(BUCKET, key_bucket(keys, buckets))
-        history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(hist_path)
+        log.append(_earliest_landing(rows), epoch)
+        history = build_history(log.read().where(F.col(BUCKET).isin(touched)), spec).withColumn(BUCKET, key_bucket(keys, buckets))
+        history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(f"{root}/history")
 
     return _start(stream.writeStream.foreachBatch(apply), checkpoint, trigger)
 

@@ -55,7 +55,7 @@ def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     partitioned by version."""
     home = _home(spark, data_dir, "feed")
     _run(streams.ingest_feed(_landed(spark, data_dir), f"{home}/feed", f"{home}/_checkpoint"))
-    return spark.read.schema(CHANGE_LOG_SCHEMA).parquet(f"{home}/feed").select(*CHANGE_LOG_SCHEMA.fieldNames())
+    return streams.feed_table(spark, f"{home}/feed", CHANGE_LOG_SCHEMA).read()
 
 
 def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = [c for c in LOG_IMAGE_COLUMNS if c not in EMPLOYEE_KEYS]
     _run(streams.maintain_current_state(_landed(spark, data_dir), f"{home}/table", f"{home}/_checkpoint",
                                         EMPLOYEE_KEYS, columns))
-    return streams.live_rows(spark, f"{home}/table", EMPLOYEE_KEYS, columns)
+    return streams.live_rows(spark, f"{home}/table", CHANGE_LOG_SCHEMA, EMPLOYEE_KEYS, columns)
 
 
 def stream_history(spark: SparkSession, data_dir: str) -> DataFrame:
