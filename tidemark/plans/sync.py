@@ -49,7 +49,7 @@ from tidemark.spec import TableSpec
 
 # Number of the stored layout, part of every output folder's name.  Raise it when outputs
 # written by earlier code can't be continued any more.
-LAYOUT = "v6"
+LAYOUT = "v7"
 # Version recorded for the creation of the empty tables, before the first batch.
 INITIAL = 0
 # Partition column that separates the kinds of rows a batch stores, and its values.

@@ -14,33 +14,36 @@ order rows arrive in and however often they are delivered:
 * :func:`maintain_history` keeps an SCD Type 2 history, re-closing versions
   when a late row lands between them.
 * :func:`running_totals` keeps per-group running net counts and sums in
-  Spark's state store.
+  Spark's state store, one row for each group.
 * :func:`hourly_counts` counts changes per hour of commit time with a
   lateness limit, dropping rows that land too late.
 
-The feed, the current table and the log behind the history are only ever
+The feed, the current table, the history and the log behind it are only ever
 added to (:class:`~tidemark.streaming.deltas.DeltaTable`), so a micro-batch
-that is stopped at any point and repeated neither loses nor doubles rows.
-The history's partitions are derived from that log and can be rewritten.
+that is stopped at any point and repeated neither loses nor doubles rows, and
+a small one writes little.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.compare import row_struct
 from tidemark.operators.changes import CHANGE_TYPE, DELETE, INGESTED, INSERT, POST, PRE, TIMESTAMP, VERSION
-from tidemark.operators.history import build_history
+from tidemark.operators.history import CURRENT, END, START, build_history
 from tidemark.sources import storage
 from tidemark.spec import TableSpec
 from tidemark.streaming.deltas import DeltaTable
 
 BUCKET = "_bucket"
+BUILT = "_built"
 
 
 def read_landed(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
@@ -77,6 +80,12 @@ def _without_copies(batch: DataFrame) -> DataFrame:
     return batch.groupBy(*others).agg(F.min(INGESTED).alias(INGESTED)).select(*batch.columns)
 
 
+def _matching(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join on ``columns``, in which NULLs are equal."""
+    others = others.select(*[F.col(c).alias(f"_other_{c}") for c in columns])
+    return rows.join(others, reduce(and_, (F.col(c).eqNullSafe(F.col(f"_other_{c}")) for c in columns)), how)
+
+
 # ---- forwarding -------------------------------------------------------------
 
 def publish(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -92,16 +101,9 @@ def publish(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None
     def forward(batch: DataFrame, epoch: int) -> None:
         rows = _without_copies(batch).drop(INGESTED) if INGESTED in batch.columns else batch.dropDuplicates()
         versions = [r[0] for r in rows.select(VERSION).distinct().collect()]
-        if not versions:
-            return
-        if _exists(spark, sink):
+        if versions and _exists(spark, sink):
             have = spark.read.schema(rows.schema).parquet(sink).where(F.col(VERSION).isin(versions))
-            have = have.select(*[F.col(c).alias(f"_h_{c}") for c in rows.columns])
-            cond = None
-            for c in rows.columns:
-                e = rows[c].eqNullSafe(have[f"_h_{c}"])
-                cond = e if cond is None else (cond & e)
-            rows = rows.join(have, cond, "left_anti")
+            rows = _matching(rows, have, rows.columns, "left_anti")
         rows.write.mode("append").partitionBy(VERSION).parquet(sink)
 
     return _start(stream.writeStream.foreachBatch(forward), checkpoint, trigger)
@@ -178,57 +180,76 @@ def live_rows(spark: SparkSession, table: str, schema: T.StructType, keys: Seque
     return state_table(spark, table, schema, keys, columns).read().where(~F.col("_deleted")).select(*keys, *columns)
 
 
+def history_table(spark: SparkSession, table: str, schema: T.StructType, spec: TableSpec, compact_every: int = 50) -> DeltaTable:
+    """The versions of each key, kept by :func:`maintain_history` from a log with the given ``schema``.
+
+    Each micro-batch adds the whole history of the keys it touched, and a
+    key's latest one counts.  A row without ``_version`` marks the key as
+    touched, since late rows can also leave a key without any version.
+    """
+    moment = schema[TIMESTAMP].dataType
+    columns = T.StructType([*[schema[c] for c in (*spec.keys, *spec.tracked)], T.StructField(START, moment), T.StructField(END, moment),
+                            T.StructField(CURRENT, T.BooleanType()), T.StructField("_version", T.BooleanType()), T.StructField(BUILT, T.LongType())])
+
+    def latest(rows: DataFrame) -> DataFrame:
+        newest = F.max(BUILT).over(Window.partitionBy(*spec.keys))
+        return rows.withColumn("_newest", newest).where(F.col(BUILT) == F.col("_newest")).drop("_newest")
+
+    return DeltaTable(spark, table, columns, latest, (), compact_every)
+
+
 def maintain_history(stream: DataFrame, root: str, checkpoint: str, spec: TableSpec, buckets: int = 64,
-                     trigger: dict | None = None) -> StreamingQuery:
-    """Keep an SCD Type 2 history from a change-log stream.
+                     trigger: dict | None = None, compact_every: int = 50) -> StreamingQuery:
+    """Keep an SCD Type 2 history from a change-log stream; read it with :func:`history_rows`.
 
     Each micro-batch adds its changes to a log partitioned by key bucket,
-    then rebuilds the history of the touched buckets from their whole log
-    (:func:`tidemark.operators.history.build_history`) and replaces those
-    history partitions.  A late row that lands between two versions therefore
-    re-closes them, and the history always equals a rebuild from the full
-    log.  ``root/log`` holds the log, ``root/history`` the history.
+    then builds the history of the keys it touched from all their changes
+    (:func:`tidemark.operators.history.build_history`) and adds it to the
+    table.  A late row that lands between two versions therefore re-closes
+    them, and the history always equals a rebuild from the full log.
+    ``root/log`` holds the log, ``root/history`` the history.
     """
     spark = stream.sparkSession
     keys = list(spec.keys)
     bucketed = T.StructType([*stream.schema.fields, T.StructField(BUCKET, T.IntegerType())])
-    log = DeltaTable(spark, f"{root}/log", bucketed, _earliest_landing, [BUCKET])
+    log = DeltaTable(spark, f"{root}/log", bucketed, _earliest_landing, [BUCKET], compact_every)
+    history = history_table(spark, f"{root}/history", stream.schema, spec, compact_every)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         rows = batch.withColumn(BUCKET, key_bucket(keys, buckets))
         touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
         log.append(_earliest_landing(rows), epoch)
-        history = build_history(log.read().where(F.col(BUCKET).isin(touched)), spec).withColumn(BUCKET, key_bucket(keys, buckets))
-        history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(f"{root}/history")
+        changed = _matching(log.read().where(F.col(BUCKET).isin(touched)), batch, keys, "left_semi")
+        versions = build_history(changed, spec).withColumn("_version", F.lit(True))
+        marks = batch.select(*keys).distinct()
+        history.append(versions.unionByName(marks, allowMissingColumns=True).withColumn(BUILT, F.lit(epoch).cast("long")), epoch)
 
     return _start(stream.writeStream.foreachBatch(apply), checkpoint, trigger)
 
 
-def running_totals(stream: DataFrame, sink: str, checkpoint: str, by: Sequence[str], value: str,
+def history_rows(spark: SparkSession, root: str, schema: T.StructType, spec: TableSpec) -> DataFrame:
+    """The history kept by :func:`maintain_history` from a log with the given ``schema``."""
+    rows = history_table(spark, f"{root}/history", schema, spec).read().where("_version")
+    return rows.select(*spec.keys, *spec.tracked, START, END, CURRENT)
+
+
+def running_totals(changes: DataFrame, sink: str, checkpoint: str, by: Sequence[str], value: str,
                    trigger: dict | None = None) -> StreamingQuery:
     """Running net change per group, kept in Spark's state store.
 
-    Redeliveries are dropped by a stateful deduplication on a digest of all
-    columns but the landing time.  Inserts and after images weigh +1,
-    deletes and before images -1; per group ``net_employees`` sums the
-    weights and ``net_<value>`` the weighted values (0 when there are none).
-    The totals (one row per group) are written after every micro-batch.
+    ``changes`` is a stream that holds each change once, such as one over the
+    sink of :func:`publish`.  The state is then one row for each group, however
+    long the stream runs and however late a change is delivered again.
+    Inserts and after images weigh +1, deletes and before images -1; per group
+    ``net_employees`` sums the weights and ``net_<value>`` the weighted values
+    (0 when there are none).  The totals are written after every micro-batch.
     """
-    others = [c for c in stream.columns if c != INGESTED]
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in others])), 256)
     t = F.col(CHANGE_TYPE)
     weight = F.when(t.isin(INSERT, POST), 1).when(t.isin(DELETE, PRE), -1).otherwise(0)
-    totals = (
-        stream.withColumn("_digest", digest)
-        .dropDuplicates(["_digest"])
-        .groupBy(*by)
-        .agg(
-            F.sum(weight).cast("bigint").alias("net_employees"),
-            F.coalesce(F.sum(F.when(F.col(value).isNotNull(), weight * F.col(value).cast("bigint"))), F.lit(0))
-            .cast("bigint").alias(f"net_{value}"),
-        )
+    totals = changes.groupBy(*by).agg(
+        F.sum(weight).cast("bigint").alias("net_employees"),
+        F.coalesce(F.sum(F.when(F.col(value).isNotNull(), weight * F.col(value).cast("bigint"))), F.lit(0))
+        .cast("bigint").alias(f"net_{value}"),
     )
 
     def write(batch: DataFrame, epoch: int) -> None:
@@ -241,17 +262,22 @@ def hourly_counts(stream: DataFrame, sink: str, checkpoint: str, lateness: str =
                   trigger: dict | None = None) -> StreamingQuery:
     """Changes per hour of commit time, as a monitoring stream.
 
-    The watermark trails the greatest commit time seen by ``lateness``;
-    rows whose hour is already behind the watermark when they land are
-    dropped, which keeps the state bounded.  Each micro-batch writes the
-    windows it updated into its own epoch partition; :func:`latest_counts`
-    reads the newest count of each window.
+    A row that landed more than ``lateness`` after its commit is dropped,
+    also when a backlog of many days is read in one micro-batch.  The
+    watermark trails the greatest commit time seen by as much, so state is
+    kept for the last hours only, and files that are read in the order of
+    their landing lose no other rows.  Rows without a landing time count as
+    punctual.  Each micro-batch writes the windows it updated into its own
+    epoch partition; :func:`latest_counts` reads the newest count of each
+    window.
     """
     t = F.col(CHANGE_TYPE)
+    late = F.col(INGESTED) > F.col(TIMESTAMP) + F.expr(f"INTERVAL {lateness}")
     # Watermarks need a zoned timestamp; commit times carry no zone, so they
     # are read as session-zone times and converted back on output.
     counts = (
-        stream.withColumn("_event_time", F.col(TIMESTAMP).cast("timestamp"))
+        stream.where(~F.coalesce(late, F.lit(False)))
+        .withColumn("_event_time", F.col(TIMESTAMP).cast("timestamp"))
         .withWatermark("_event_time", lateness)
         .groupBy(F.window("_event_time", "1 hour").alias("w"))
         .agg(

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.operators.changes import INGESTED
 from tidemark.plans.hr import EMPLOYEE, EMPLOYEE_KEYS
@@ -21,6 +22,7 @@ from tidemark.sources.tables import CHANGE_LOG_SCHEMA, LOG_IMAGE_COLUMNS, table_
 from tidemark.streaming import changes as streams
 
 LOG_FILE = "employee_changes.parquet"
+PUBLISHED_SCHEMA = T.StructType([f for f in CHANGE_LOG_SCHEMA if f.name != INGESTED])
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +44,16 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def publish_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change forwarded once to an append-only sink partitioned by version."""
+def _published(spark: SparkSession, data_dir: str) -> str:
+    """The sink of published changes, brought up to date."""
     home = _home(spark, data_dir, "publish")
     _run(streams.publish(_landed(spark, data_dir), f"{home}/sink", f"{home}/_checkpoint"))
-    cols = [c for c in CHANGE_LOG_SCHEMA.fieldNames() if c != INGESTED]
-    return spark.read.schema(CHANGE_LOG_SCHEMA).parquet(f"{home}/sink").select(*cols)
+    return f"{home}/sink"
+
+
+def publish_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change forwarded once to an append-only sink partitioned by version."""
+    return spark.read.schema(PUBLISHED_SCHEMA).parquet(_published(spark, data_dir)).select(*PUBLISHED_SCHEMA.fieldNames())
 
 
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,19 +77,19 @@ def stream_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history (SCD Type 2) maintained from the change-log stream."""
     home = _home(spark, data_dir, "history")
     _run(streams.maintain_history(_landed(spark, data_dir), home, f"{home}/_checkpoint", EMPLOYEE))
-    cols = [*EMPLOYEE.keys, *EMPLOYEE.tracked, "start_date", "end_date", "is_current"]
-    return spark.read.parquet(f"{home}/history").select(*cols)
+    return streams.history_rows(spark, home, CHANGE_LOG_SCHEMA, EMPLOYEE)
 
 
 def stream_department_net_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running net change in headcount and salary per department."""
+    """Running net change in headcount and salary per department, from the published changes."""
+    changes = streams.read_landed(spark, _published(spark, data_dir), PUBLISHED_SCHEMA)
     home = _home(spark, data_dir, "department-net")
-    _run(streams.running_totals(_landed(spark, data_dir), f"{home}/totals", f"{home}/_checkpoint", ["dept_id"], "salary"))
+    _run(streams.running_totals(changes, f"{home}/totals", f"{home}/_checkpoint", ["dept_id"], "salary"))
     return spark.read.parquet(f"{home}/totals").select("dept_id", "net_employees", "net_salary")
 
 
 def stream_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes per hour of commit time, rows landing too late dropped."""
+    """Changes per hour of commit time, without rows that landed over six hours after their commit."""
     home = _home(spark, data_dir, "hourly")
     _run(streams.hourly_counts(_landed(spark, data_dir), f"{home}/counts", f"{home}/_checkpoint"))
     return streams.latest_counts(spark, f"{home}/counts").orderBy(F.col("hour_start"))
