@@ -99,7 +99,7 @@ def test_nearest_vectors_equal_brute_force_when_all_buckets_are_probed(spark):
     points[10:20] = points[10]
     odd = [(900, None), (901, [0.0] * 6), (902, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (903, [float("nan")] * 6)]
     rows = [(i, p.tolist()) for i, p in enumerate(points)] + odd
-    found = nearest.neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.expr("vec_id % 10 = 0"), k=4, tables=1, probes=16)
+    found = nearest.neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.expr("vec_id % 10 = 0"), k=4, tables=1, effort=100)
     got = {}
     for r in found.orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append((r.vec_id, round(r.score, 9)))
@@ -122,12 +122,41 @@ def test_recall_among_evenly_spread_vectors(spark):
     assert hits >= 0.9 * 400
 
 
+def test_comparisons_grow_more_slowly_than_pairs_at_equal_recall():
+    shares = []
+    for count in (3000, 30000):
+        points = np.random.default_rng(7).normal(size=(count, 64))
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        asked = points[:50]
+        axes, probed = nearest.hash_axes(count, 64), nearest.probes(count, 64, nearest.EFFORT)
+        compared = np.zeros((50, count), bool)
+        for table in range(nearest.TABLES):
+            own = nearest.nearest_buckets(points, table, axes, 1)[:, 0]
+            for query, found in enumerate(nearest.nearest_buckets(asked, table, axes, probed)):
+                compared[query] |= np.isin(own, found)
+        nearest_ten = np.argsort(-asked @ points.T, axis=1)[:, 1:11]
+        assert np.take_along_axis(compared, nearest_ten, axis=1).mean() >= 0.9
+        shares.append(compared.mean())
+    assert shares[1] < 0.65 * shares[0]
+
+
+def test_copies_of_a_vector_and_repeated_rows(spark):
+    # Half of all rows are copies of one vector, and every row comes twice.
+    points = np.random.default_rng(8).normal(size=(300, 16))
+    points[::2] = points[0]
+    rows = [(i, p.tolist(), "extra") for i, p in enumerate(points)] * 2
+    found = nearest.neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>, size string"), F.expr("vec_id in (0, 4, 298)"), k=3)
+    got = [(r.query_id, r.rank, r.vec_id, r.score) for r in found.orderBy("query_id", "rank").collect()]
+    near = {0: (2, 4, 6), 4: (0, 2, 6), 298: (0, 2, 4)}
+    assert got == [(q, rank, i, 0.0) for q, ids in near.items() for rank, i in enumerate(ids, 1)]
+
+
 def test_queries_with_too_few_vectors_in_their_buckets_get_all(spark):
     # A few vectors of one length, and a tight cluster of another length with a query on its far side.
     points = np.random.default_rng(5).normal(size=(6, 64)).tolist()
     cluster = (np.eye(32)[0] + np.random.default_rng(6).normal(size=(40, 32)) / 1000).tolist()
     rows = list(enumerate([*points, *cluster, (-np.eye(32)[0]).tolist()]))
-    found = nearest.neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.expr("vec_id in (0, 1, 46)"), tables=1, probes=2)
+    found = nearest.neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.expr("vec_id in (0, 1, 46)"), tables=1, effort=0.1)
     got = {}
     for r in found.orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append(r.vec_id)
