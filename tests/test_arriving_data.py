@@ -61,6 +61,23 @@ def test_sync_continues_with_a_new_extract_and_puts_a_late_one_in_its_place(spar
     assert hr.run_sync(spark, str(tmp_path)).batches() == corrected.batches()
 
 
+def test_only_new_and_changed_files_are_read_to_find_changed_extracts(spark, data_root, tmp_path):
+    small, tables = os.path.join(data_root, "sf0.001"), ["employee_extracts"]
+    for attempts in ("extract_id <= 2", "extract_id = 3 and emp_id % 2 = 0", "extract_id = 3 and not emp_id % 2 <=> 0"):
+        _copy(spark, small, tmp_path, tables, employee_extracts=attempts)
+    at_once = hr._landings(spark, str(tmp_path), [])
+    first = {"files": {}, "digests": {"1": [-1, 0, 0]}}
+    first["files"] = dict(list(at_once[0]["files"].items())[:1])
+    # What is known of a file is used as it is; the digest of -1 rows is made up to show that.
+    later = hr._landings(spark, str(tmp_path), [first])
+    assert later[0] == first and not first["files"].keys() & later[1]["files"].keys()
+    assert hr._landings(spark, str(tmp_path), later) == later
+    changed = {"files": dict.fromkeys(first["files"], "another size"), "digests": first["digests"]}
+    assert hr._landings(spark, str(tmp_path), [changed]) == at_once
+    one_file = hr._landings(spark, small, [])
+    assert hr._digest(at_once, 3) == hr._digest(one_file, 3) and hr._digest(one_file, 99) == [0, 0, 0]
+
+
 def test_cutover_applies_only_new_versions(spark, data_root, tmp_path):
     small = os.path.join(data_root, "sf0.001")
     _copy(spark, small, tmp_path, ["employee_extracts", "extract_runs"])

@@ -10,6 +10,9 @@ recorded there.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import xor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -385,14 +388,28 @@ def employee_sync(spark: SparkSession, data_dir: str, on_output=None) -> Snapsho
     return SnapshotSync(spark, f"{home}/{_generation(spark, data_dir, home)}", EMPLOYEE, EMPLOYEE_SCHEMA, on_output=on_output)
 
 
-def extract_digests(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """A digest of each succeeded attempt's rows, in any order."""
-    rows = extracts(spark, data_dir).select(ATTEMPT, F.xxhash64("*").alias("h"))
-    found = rows.groupBy(ATTEMPT).agg(
-        F.concat_ws("-", F.count("*"), F.bit_xor("h"), F.sum(F.pmod("h", F.lit(2**31)))).alias("digest")
+def _landings(spark: SparkSession, data_dir: str, known: list[dict]) -> list[dict]:
+    """The extracts' files, in groups that landed together, each with a digest of every attempt's rows in it.
+
+    ``known`` has the groups found before.  Only new files are read, and groups in which a file has changed or is gone.
+    """
+    table = table_path(data_dir, "employee_extracts")
+    files = storage.data_files(spark, table)
+    kept = [g for g in known if all(files.get(f) == mark for f, mark in g["files"].items())]
+    new = {f: mark for f, mark in files.items() if not any(f in g["files"] for g in kept)}
+    if not new:
+        return kept
+    reader = spark.read.option("basePath", table) if storage.is_folder(spark, table) else spark.read
+    found = reader.parquet(*new).select(ATTEMPT, F.xxhash64("*").alias("h")).groupBy(ATTEMPT).agg(
+        F.count("*").alias("n"), F.bit_xor("h").alias("xor"), F.sum(F.pmod("h", F.lit(2**31))).alias("sum")
     )
-    digests = {r[ATTEMPT]: r["digest"] for r in found.collect()}
-    return {str(a): digests.get(a, "no rows") for a in succeeded_attempts(spark, data_dir)}
+    return [*kept, {"files": new, "digests": {str(r[ATTEMPT]): [r["n"], r["xor"], r["sum"]] for r in found.collect()}}]
+
+
+def _digest(landings: list[dict], attempt: int) -> list[int]:
+    """A digest of an attempt's rows, however they are spread over files."""
+    parts = [g["digests"][str(attempt)] for g in landings if str(attempt) in g["digests"]]
+    return [sum(p[0] for p in parts), reduce(xor, (p[1] for p in parts), 0), sum(p[2] for p in parts)]
 
 
 def _generation(spark: SparkSession, data_dir: str, home: str) -> int:
@@ -400,17 +417,18 @@ def _generation(spark: SparkSession, data_dir: str, home: str) -> int:
 
     Each batch builds on the one before.  So when an extract that was seen
     before has changed or is gone, a new sync starts from the first extract.
-    Rows are read for this only when the files have changed.
+    Of the extracts' files, only new and changed ones are read for this.
     """
     inputs = [table_path(data_dir, "employee_extracts"), table_path(data_dir, "extract_runs")]
     files = storage.fingerprint(spark, inputs)
-    known = storage.read_json(spark, f"{home}/_extracts.json") or {"files": None, "digests": {}, "generation": 0}
+    known = storage.read_json(spark, f"{home}/_extracts.json") or {"files": None, "landings": [], "digests": {}, "generation": 0}
     if known["files"] == files:
         return known["generation"]
-    digests, before = extract_digests(spark, data_dir), known["digests"]
-    unchanged = all(digests.get(a) == d for a, d in before.items())
+    landings = _landings(spark, data_dir, known["landings"])
+    digests = {str(a): _digest(landings, a) for a in succeeded_attempts(spark, data_dir)}
+    unchanged = all(digests.get(a) == d for a, d in known["digests"].items())
     generation = known["generation"] + (0 if unchanged else 1)
-    storage.write_json(spark, f"{home}/_extracts.json", {"files": files, "digests": digests, "generation": generation})
+    storage.write_json(spark, f"{home}/_extracts.json", {"files": files, "landings": landings, "digests": digests, "generation": generation})
     return generation
 
 

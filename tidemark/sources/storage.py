@@ -114,6 +114,17 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The files of the table stored in ``path``, each with its size and modification time."""
+    fs, p = _fs(spark, path)
+    found, files = {}, fs.listFiles(p, True)
+    while files.hasNext():
+        f = files.next()
+        if not f.getPath().getName().startswith(("_", ".")):
+            found[f.getPath().toString()] = f"{f.getLen()}|{f.getModificationTime()}"
+    return found
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short hash of the names, sizes and modification times of ``paths``,
     used to tie stored outputs to the exact inputs they were built from."""
