@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from tests.conftest import rows_of
 from tidemark.plans import hr
+from tidemark.sources import storage
 from tidemark.sources import jdbc
 from tidemark.sources.tables import CHANGE_LOG_SCHEMA, EMPLOYEE_SCHEMA, load_typed
 
@@ -41,3 +42,12 @@ def test_landing_from_a_database_keeps_every_row(spark, sf001):
     assert rows_of(landed.select(*EMPLOYEE_SCHEMA.fieldNames())) == rows_of(source)
     runs = hr.landed_runs(spark, root).collect()
     assert [(r.extract_id, r.status) for r in runs] == [(13, "succeeded")]
+
+
+def test_only_intermediate_tables_of_this_process_are_removed(spark, monkeypatch):
+    monkeypatch.setattr(storage, "_intermediate", set())
+    ours, other = storage.intermediate_folder(spark), f"{storage.checkpoint_root(spark)}/stored-elsewhere"
+    for path in (ours, other):
+        spark.range(3).write.mode("overwrite").parquet(path)
+    storage.remove_intermediate(spark)
+    assert not storage.exists(spark, ours) and storage.exists(spark, other)

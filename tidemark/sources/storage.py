@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +50,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+# Folders for intermediate tables that this process has named.
+_intermediate: set[str] = set()
+
+
+def intermediate_folder(spark: SparkSession) -> str:
+    """A new folder's path for a table that is needed until the results built on it are saved."""
+    path = f"{checkpoint_root(spark)}/stored-{uuid.uuid4().hex}"
+    _intermediate.add(path)
+    return path
+
+
+def remove_intermediate(spark: SparkSession) -> None:
+    """Delete all intermediate tables of this process.  Results that are not saved yet can't be read any more."""
+    while _intermediate:
+        fs, p = _fs(spark, _intermediate.pop())
+        fs.delete(p, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists."""
     fs, p = _fs(spark, path)
