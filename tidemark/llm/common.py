@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sources.storage import checkpoint_root
+from tidemark.sources.storage import intermediate_folder
 
 # A table is only sent whole to every executor when it has at most this many
 # (narrow) rows; a larger one is joined by a shuffle.
@@ -23,10 +21,11 @@ def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back.
 
     Cuts the lineage, so that a lost executor costs its own tasks only, and keeps
-    several readers from computing ``df`` again.
+    several readers from computing ``df`` again.  ``storage.remove_intermediate`` frees
+    the space once the results are saved.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/stored-{uuid.uuid4().hex}"
+    path = intermediate_folder(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

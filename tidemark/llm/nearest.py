@@ -8,7 +8,7 @@ into its own bucket, but into the nearest ones, in several tables.  All vectors
 compared exactly.
 
 The larger the vectors' number, the nearer are the nearest ones, and the smaller is the share of
-buckets that a query needs.  So ten times the vectors and queries take about fifty times the
+buckets that a query needs.  So ten times the vectors and queries take about sixty times the
 comparisons rather than a hundred times, with the same recall.
 
 Vectors and queries meet in Spark by table, bucket and block.  Large buckets are cut into blocks of
@@ -38,7 +38,7 @@ from tidemark.llm.common import stored
 TABLES = 6
 # A query looks into the share EFFORT * n ** -DECLINE of each table's buckets, for n vectors.  Fitted to evenly
 # spread vectors, from 2,000 to 500,000 of them.
-EFFORT, DECLINE = 4.0, 0.37
+EFFORT, DECLINE = 3.0, 0.33
 BLOCK_VECTORS = BLOCK_QUERIES = 2000
 
 _BUCKET = ["size", "table", "bucket"]
