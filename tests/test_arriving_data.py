@@ -86,3 +86,12 @@ def test_cutover_applies_only_new_versions(spark, data_root, tmp_path):
     _copy(spark, small, tmp_path, ["employee_changes"], employee_changes="_commit_version > 100")
     assert rows_of(hr.cutover_current(spark, str(tmp_path))) == rows_of(hr.cutover_current(spark, small))
     assert hr.change_log(spark, str(tmp_path)).agg(F.max("_commit_version")).first()[0] > 100
+
+
+def test_extracts_are_shuffled_before_they_are_sorted(spark, data_root):
+    small = os.path.join(data_root, "sf0.001")
+    cleaned = hr.clean_snapshots(spark, small, hr.succeeded_attempts(spark, small))
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    after, exchange, before = plan.partition("Exchange")
+    assert exchange and "Aggregate" in after
+    assert "Exchange" not in before and "Sort" not in before and "Aggregate" not in before

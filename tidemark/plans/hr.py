@@ -16,7 +16,7 @@ from operator import xor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.compare import changed_columns
+from tidemark.functions.compare import changed_columns, keys_not_null
 from tidemark.operators import analytics, bitemporal, edits
 from tidemark.operators import changes as feedops
 from tidemark.operators import current as scd1
@@ -468,9 +468,14 @@ def run_sync(spark: SparkSession, data_dir: str, through: int | None = None, eng
 
 
 def clean_snapshots(spark: SparkSession, data_dir: str, attempts: list[int]) -> DataFrame:
-    """The given attempts' rows, one for each attempt and key, with conflicting keys marked."""
+    """The given attempts' rows, one for each attempt and key, with conflicting keys marked.
+
+    Rows are brought together by key before they are compared.  Comparing them first within each part of
+    the input would sort all of it once more and shuffle every row twice, since few keys repeat.
+    """
     rows = extracts(spark, data_dir).where(F.col(ATTEMPT).isin(attempts)).select(ATTEMPT, *EMPLOYEE_COLUMNS)
-    return snap.one_row_per_key(rows, EMPLOYEE_KEYS, [ATTEMPT])
+    keyed = rows.where(keys_not_null(EMPLOYEE_KEYS)).repartition(ATTEMPT, *EMPLOYEE_KEYS)
+    return snap.one_row_per_key(keyed, EMPLOYEE_KEYS, [ATTEMPT])
 
 
 def stage_snapshots(spark: SparkSession, data_dir: str, root: str, attempts: list[int]) -> DataFrame:
@@ -553,8 +558,7 @@ def history_snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataF
     """The synced history as of each batch time against that batch's extract."""
     engine = run_sync(spark, data_dir)
     versions = [r["version"] for r in engine.batches()]
-    rows = extracts(spark, data_dir).where(F.col(ATTEMPT).isin(versions)).select(ATTEMPT, *EMPLOYEE_COLUMNS)
-    cleaned = snap.one_row_per_key(rows, EMPLOYEE_KEYS, [ATTEMPT])
+    cleaned = clean_snapshots(spark, data_dir, versions)
     times = spark.createDataFrame(
         [(r["version"], r["timestamp"]) for r in engine.batches()], f"{ATTEMPT} bigint, at string"
     ).select(ATTEMPT, F.col("at").cast("timestamp_ntz").alias("at"))
@@ -848,8 +852,7 @@ def employee_backfill(spark: SparkSession, data_dir: str):
     batches = spark.createDataFrame(
         [(e, e, str(at)) for e, at in attempts], f"{ATTEMPT} bigint, version bigint, at string"
     ).select(ATTEMPT, "version", F.col("at").cast("timestamp_ntz").alias("at"))
-    rows = extracts(spark, data_dir).where(F.col(ATTEMPT).isin([e for e, _ in attempts])).select(ATTEMPT, *EMPLOYEE_COLUMNS)
-    cleaned = snap.one_row_per_key(rows, EMPLOYEE_KEYS, [ATTEMPT])
+    cleaned = clean_snapshots(spark, data_dir, [e for e, _ in attempts])
     return replay_snapshots(cleaned, batches, EMPLOYEE, batch=ATTEMPT)
 
 
