@@ -292,6 +292,24 @@ def test_long_words_and_runs_equal_the_library(tokenizers_dir):
     assert len(ids) == 4 * len(spaces)
 
 
+def test_decoding_looks_up_each_distinct_id_once(tokenizers_dir, monkeypatch):
+    pairs = byte_pairs.BytePairs(os.path.join(tokenizers_dir, "byte_bpe_multi_50k.tiktoken"))
+    asked, database = [], pairs._db
+
+    class Watched:
+        def register(self, name, table):
+            asked.append(len(table))
+            database.register(name, table)
+
+        def sql(self, *args, **more):
+            return database.sql(*args, **more)
+
+    ids = np.array([pairs.ranks[b"a"], pairs.ranks[b"b"]] * 500, "<u4").tobytes()
+    monkeypatch.setattr(pairs, "_db", Watched())
+    assert pairs.decode([ids, b"", ids[:4]]) == [b"ab" * 500, b"", b"a"]
+    assert pairs.decode([b""]) == [b""] and asked == [2, 0]
+
+
 def test_packing_keeps_all_limits():
     pick = random.Random(8)
     packer, sequences, lengths = packing.Packer(2048, 8, 600), [], {}

@@ -3,8 +3,8 @@
 The vocabulary is a rank file: each line has a token's bytes in base64 and its rank, which
 is also its id.  A new word starts as one row for each byte.  A recursive query joins
 neighbouring rows with the merge table, contracts the leftmost pair of the lowest rank in
-each word, and ends when no word has a pair left.  Decoding joins ids with the vocabulary
-and concatenates the tokens' bytes in order.
+each word, and ends when no word has a pair left.  Decoding joins the distinct
+ids with the vocabulary and concatenates the tokens' bytes in order.
 
 Long words are contracted at all places of their lowest pair at once, a few steps per query, so that
 memory follows a word's length.  That gives the same tokens, since a pair with a new token never ranks below
@@ -95,12 +95,7 @@ FROM state JOIN (SELECT piece, max(step) AS step FROM state GROUP BY piece) USIN
 ORDER BY pos
 """
 
-# Bytes are kept as the characters of the same numbers, since only strings can be concatenated in order.
-DECODE_SQL = """
-SELECT text, string_agg(characters, '' ORDER BY pos) AS characters
-FROM ids JOIN vocabulary USING (id)
-GROUP BY text
-"""
+DECODE_SQL = "SELECT id, bytes FROM ids JOIN vocabulary USING (id)"
 
 
 class BytePairs:
@@ -118,7 +113,7 @@ class BytePairs:
         ]
         self._db = duckdb.connect(config={"threads": 1})
         self._load("merges", dict(zip(("pair", "made"), np.array(merges, np.int64).reshape(-1, 2).T)))
-        self._load("vocabulary", {"id": np.array([*self.ranks.values()], np.int32), "characters": [t.decode("latin-1") for t in self.ranks]})
+        self._load("vocabulary", {"id": np.array([*self.ranks.values()], np.int32), "bytes": pa.array(self.ranks, pa.binary())})
         self.words = WordEncoder(self.encode_words)
 
     def _load(self, name: str, columns: dict) -> None:
@@ -169,19 +164,18 @@ class BytePairs:
 
     def decode(self, packed: list[bytes]) -> list[bytes]:
         """The bytes of each text whose packed ids are given."""
-        decoded = [b""] * len(packed)
+        decoded = []
         begin = 0
         while begin < len(packed):
             end, size = begin, 0
             while end < len(packed) and (end == begin or size + len(packed[end]) <= 4 * QUERY_IDS):
                 size += len(packed[end])
                 end += 1
-            ids = np.frombuffer(b"".join(packed[begin:end]), "<u4").astype(np.int32)
-            text = np.repeat(np.arange(begin, end, dtype=np.int32), [len(p) // 4 for p in packed[begin:end]])
-            self._db.register("ids", pa.table({"text": text, "pos": np.arange(len(ids)), "id": ids}))
+            texts = [np.frombuffer(p, "<u4") for p in packed[begin:end]]
+            self._db.register("ids", pa.table({"id": np.unique(np.concatenate(texts))}))
             found = self._db.sql(DECODE_SQL).to_arrow_table()
-            for k, characters in zip(found["text"].to_pylist(), found["characters"].to_pylist()):
-                decoded[k] = characters.encode("latin-1")
+            tokens = dict(zip(found["id"].to_pylist(), found["bytes"].to_pylist()))
+            decoded += [b"".join([tokens.get(i, b"") for i in ids.tolist()]) for ids in texts]
             begin = end
         return decoded
 
